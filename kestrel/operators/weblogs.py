@@ -207,8 +207,8 @@ def access_log_report(lines: DataFrame, code: str = "401") -> DataFrame:
     Each line contributes one (dimension, value) row for client, method and
     status (unparsed lines under "", "" and "0"); a single grouped count gives
     all three breakdowns.  The ('unauthorized', code) row is read off the
-    aggregated status counts (a handful of rows), and is present with 0 when
-    no line has that status.
+    aggregated status counts, and is present with 0 when no line has that
+    status.
     """
     parsed = _with(lines, ["client", "method", "status"], keep=())
     dims = F.array(
@@ -221,11 +221,13 @@ def access_log_report(lines: DataFrame, code: str = "401") -> DataFrame:
         .groupBy("dimension", "value")
         .agg(F.count(F.lit(1)).alias("requests"))
     )
-    unauthorized = (
-        counted.where((F.col("dimension") == "status") & (F.col("value") == F.lit(code)))
-        .agg(F.coalesce(F.sum("requests"), F.lit(0)).cast("long").alias("requests"))
-        .select(F.lit("unauthorized").alias("dimension"), F.lit(code).alias("value"), "requests")
-    )
+    # A global conditional sum over the grouped counts: it always yields one
+    # row (0 on empty input) and, having no filter to push down, shares the
+    # grouped counts' shuffle instead of parsing the lines a second time.
+    is_code = (F.col("dimension") == "status") & (F.col("value") == F.lit(code))
+    unauthorized = counted.agg(
+        F.coalesce(F.sum(F.when(is_code, F.col("requests"))), F.lit(0)).cast("long").alias("requests")
+    ).select(F.lit("unauthorized").alias("dimension"), F.lit(code).alias("value"), "requests")
     return counted.unionByName(unauthorized)
 
 
