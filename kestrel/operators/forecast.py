@@ -125,25 +125,31 @@ def one_hot_layout(training: DataFrame, model: PipelineModel) -> DataFrame:
     return out
 
 
-def sparse_parts(vector_column: str = "features") -> list:
-    """size, indices and values of a vector column as plain SQL columns."""
-    arr = vector_to_array(F.col(vector_column))
-    entries = F.filter(
-        F.transform(arr, lambda x, i: F.struct(i.alias("i"), x.alias("x"))), lambda e: e["x"] != 0.0
+def with_sparse_parts(df: DataFrame, keep, vector_column: str = "features") -> DataFrame:
+    """``keep`` columns plus size, indices and values of a vector column.
+
+    The vector is turned into an array once (its own projection), then the
+    non-zero positions are listed and their values looked up.
+    """
+    dense = df.select(*keep, vector_to_array(F.col(vector_column)).alias("_dense"))
+    arr = F.col("_dense")
+    nonzero = dense.select(
+        *keep,
+        "_dense",
+        F.filter(F.sequence(F.lit(0), F.size(arr) - 1), lambda i: F.element_at(arr, i + 1) != 0.0).alias("indices"),
     )
-    return [
+    return nonzero.select(
+        *keep,
         F.size(arr).alias("size"),
-        F.transform(entries, lambda e: e["i"]).alias("indices"),
-        F.transform(entries, lambda e: e["x"]).alias("values"),
-    ]
+        "indices",
+        F.transform(F.col("indices"), lambda i: F.element_at(arr, i + 1)).alias("values"),
+    )
 
 
 def feature_vectors(training: DataFrame, model: PipelineModel) -> DataFrame:
     """The assembled vector of each distinct combination of the six inputs."""
     combos = training.select(*ASSEMBLY_ORDER).distinct()
-    return model.transform(combos).select(
-        "Store", "DayOfWeek", "Open", "DayOfMonth", "StateHoliday", "SchoolHoliday", *sparse_parts()
-    )
+    return with_sparse_parts(model.transform(combos), list(ASSEMBLY_ORDER))
 
 
 def fit_plain_linear(vectors: DataFrame) -> DataFrame:

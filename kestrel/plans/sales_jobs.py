@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import forecast, sales
-from kestrel.session import read_table
+from kestrel.session import read_table, spread_small_input
 from kestrel.sources.csv import read_csv_text, write_csv_single
 
 log = logging.getLogger(__name__)
@@ -88,7 +88,7 @@ def sales_feature_vectors(spark, tables_dir):
 def sales_feature_model(spark, tables_dir):
     _, model = _features(spark, tables_dir)
     scoring = sales.prepare_scoring(raw_test(spark, tables_dir))
-    return model.transform(scoring).select("Id", *forecast.sparse_parts())
+    return forecast.with_sparse_parts(model.transform(scoring), ["Id"])
 
 
 def fit_sales_linear(spark, tables_dir):
@@ -107,16 +107,25 @@ class SalesModelInputs:
         self.vectors.unpersist()
 
 
-def model_inputs(train_raw: DataFrame) -> SalesModelInputs:
-    """Prepared rows with their split side, encoded by an encoding fitted on all of them."""
+def model_inputs(train_raw: DataFrame, spread: bool = False) -> SalesModelInputs:
+    """Prepared rows with their split side, encoded by an encoding fitted on all of them.
+
+    The vectors are cached once (memory, spilling to disk) and reused by every
+    fit and evaluation.  With ``spread`` a training table stored in fewer
+    splits than cores is spread first: tree learners make many heavy passes
+    (one per level) that then use every core, while a least-squares fit makes
+    one light pass where extra tasks only add scheduling.
+    """
     split_rows = sales.split_training(train_raw)
+    if spread:
+        split_rows = spread_small_input(split_rows)
     encoding = forecast.fit_features(split_rows)
     vectors = forecast.with_split_side(split_rows, encoding).persist(StorageLevel.MEMORY_AND_DISK)
     return SalesModelInputs(encoding=encoding, vectors=vectors)
 
 
 def fit_sales_forest(spark, tables_dir, num_trees: int = 20, max_depth: int = 5):
-    inputs = model_inputs(raw_train(spark, tables_dir))
+    inputs = model_inputs(raw_train(spark, tables_dir), spread=True)
     model = forecast.forest_candidate({"numTrees": num_trees, "maxDepth": max_depth}).fit(
         forecast.train_side(inputs.vectors)
     )
@@ -142,7 +151,7 @@ def tune_sales_linear(spark, tables_dir):
 
 
 def tune_sales_forest(spark, tables_dir):
-    inputs = model_inputs(raw_train(spark, tables_dir))
+    inputs = model_inputs(raw_train(spark, tables_dir), spread=True)
     tuning = _tune(inputs, "forest")
     return forecast.tuning_table(spark, tuning, forecast.FOREST_GRID, FOREST_TYPES)
 
@@ -187,7 +196,7 @@ def forecast_sales(train_raw: DataFrame, test_raw: DataFrame, kind: str = "linea
     raw scoring Id, 0 for Ids lost in cleaning) are written as one CSV file
     with a header; an existing folder is an error.
     """
-    inputs = model_inputs(train_raw)
+    inputs = model_inputs(train_raw, spread=(kind == "forest"))
     tuning = _tune(inputs, kind, parallelism)
     model = _refit(inputs, kind, tuning)
     metrics = forecast.holdout_metrics(model.transform(forecast.holdout_side(inputs.vectors)))

@@ -159,7 +159,9 @@ def ingest_access_log(lines: DataFrame, table_dir: str, quarantine_dir: str) ->
     same input replaces its rows instead of appending a second copy.  There is
     no shuffle: each task writes one file per log_date found in its split (log
     files are per day, so that is usually one), which keeps a busy day spread
-    over many writers instead of one.
+    over many writers instead of one.  The quarantine is a second streaming
+    pass that only needs the match flag; caching the typed rows instead would
+    hold a copy of the whole input on executor disks.
     """
     typed = typed_access_rows(lines)
     (
