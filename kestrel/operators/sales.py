@@ -170,13 +170,25 @@ def rows_dropped(raw_train: DataFrame, raw_test: DataFrame) -> DataFrame:
 def complete_predictions(raw_scoring: DataFrame, predictions: DataFrame) -> DataFrame:
     """Every distinct raw Id with its predictions, or Sales 0 when it has none.
 
-    A full outer equi-join of the distinct raw Ids with (PredId, Sales): an Id
-    matched by several predictions gets one row each, and a prediction without
-    a raw Id keeps its Sales with a null Id.  The distinct step already hash
-    partitions the Ids, so the join reuses that partitioning for that side.
+    The result of a full outer equi-join of the distinct raw Ids with
+    (PredId, Sales): an Id matched by several predictions gets one row each,
+    an Id without a prediction gets Sales 0, and a prediction without a raw Id
+    keeps its Sales with a null Id.  It is computed as two skew-tolerant
+    halves instead of one full outer join (which adaptive execution cannot
+    split when one Id carries a large share of the predictions):
+
+    * predictions LEFT JOIN distinct Ids: the prediction side streams, so a
+      hot PredId partition can be split by adaptive skew handling;
+    * distinct Ids LEFT ANTI JOIN distinct PredIds: both sides are
+      de-duplicated first, so a hot key shrinks to one row before the shuffle.
     """
-    ids = distinct_ids(raw_scoring)
-    joined = ids.join(predictions, ids["Id"] == predictions["PredId"], "full_outer")
-    return joined.select(
-        ids["Id"].alias("Id"), F.coalesce(predictions["Sales"].cast("double"), F.lit(0.0)).alias("Sales")
+    ids = distinct_ids(raw_scoring).select(F.col("Id").alias("_raw_id"))
+    preds = predictions.select(F.col("PredId").alias("_pred_id"), F.col("Sales").cast("double").alias("_sales"))
+    matched = preds.join(ids, F.col("_pred_id") == F.col("_raw_id"), "left").select(
+        F.col("_raw_id").alias("Id"), F.coalesce(F.col("_sales"), F.lit(0.0)).alias("Sales")
     )
+    predicted = preds.select("_pred_id").where(F.col("_pred_id").isNotNull()).distinct()
+    unmatched = ids.join(predicted, F.col("_raw_id") == F.col("_pred_id"), "left_anti").select(
+        F.col("_raw_id").alias("Id"), F.lit(0.0).alias("Sales")
+    )
+    return matched.unionByName(unmatched)

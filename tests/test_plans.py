@@ -31,11 +31,12 @@ def test_document_query_is_pushed_into_the_scan(spark, medium_dir):
     assert "full_message" not in plan.split("ReadSchema:")[1]
 
 
-def test_complete_predictions_reuses_distinct_partitioning(spark, medium_dir):
+def test_complete_predictions_has_no_full_outer_join(spark, medium_dir):
     from kestrel.operators import sales
 
     raw = sales_jobs.raw_test(spark, medium_dir)
     preds = sales.prepare_scoring(raw).selectExpr("Id AS PredId", "Store * 10 AS Sales")
     plan = _executed(sales.complete_predictions(raw, preds))
-    assert plan.count("Exchange hashpartitioning") == 2
+    assert "FullOuter" not in plan
+    assert "LeftOuter" in plan or "BroadcastHashJoin" in plan
     assert "EvalPython" not in plan
