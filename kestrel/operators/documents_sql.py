@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the document and accounts-JSON queries.
+"""Expected-result SQL (DuckDB dialect) for the document and accounts-JSON queries.
 
 Views: ``log_messages``, ``account_docs`` (nested address list) and
 ``account_json`` (line_id, body).  JSON is checked with DuckDB's own JSON

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the store-sales cleaning and encoding queries.
+"""Expected-result SQL (DuckDB dialect) for the store-sales cleaning and encoding queries.
 
 Views: ``store_train`` and ``store_test`` with every column as text.  An INT
 cast only accepts an optionally signed run of digits (so '1.0' is null), as

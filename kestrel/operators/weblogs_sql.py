@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the access-log queries return.
+"""Expected-result SQL (DuckDB dialect) stating what the access-log queries return.
 
 Each constant is a standalone query over a view named ``access_log``
 (line_id, log_file, line).  The test suite runs them in DuckDB, whose RE2

@@ -36,7 +36,7 @@ CASES = [
 
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0] for c in CASES])
-def test_jobs_match_reference_sql(spark, tables, job, sql):
+def test_jobs_match_expected_sql(spark, tables, job, sql):
     folder = os.path.join(data_root(), tables)
     if not os.path.exists(folder):
         pytest.skip("tables missing")

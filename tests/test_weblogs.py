@@ -146,7 +146,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0] for c in CASES])
-def test_jobs_match_reference_sql(spark, medium_dir, job, sql):
+def test_jobs_match_expected_sql(spark, medium_dir, job, sql):
     df = getattr(J, job)(spark, medium_dir)
     if "event_time" in df.columns or "hour_start" in df.columns:
         ts = "event_time" if "event_time" in df.columns else "hour_start"
