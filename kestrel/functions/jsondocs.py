@@ -6,18 +6,25 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# A JSON string appended after the text under test; it must come back as the
+# array's second element, which proves nothing followed the first value.
+_END_MARK = "\u0001end"
+
+
 def is_one_json_object(body: Column) -> Column:
     """True when the text is exactly one JSON object (it may span lines).
 
-    Wrapping the text in brackets and asking Jackson for the array length
-    rejects truncated text, stray characters after the object and two objects
-    in a row; the first non-blank character must open an object, which rules
-    out bare arrays, scalars and empty text.  Never null.
+    The text is placed in an array followed by an end marker: Jackson must
+    read exactly two elements and find the marker second, which rejects
+    truncated text, stray characters (or a closing bracket) after the object
+    and several values in a row.  The first non-blank character must open an
+    object, which rules out bare arrays, scalars and empty text.  Never null.
     """
-    wrapped = F.concat(F.lit("["), body, F.lit("]"))
-    single = F.coalesce(F.json_array_length(wrapped) == 1, F.lit(False))
+    wrapped = F.concat(F.lit("["), body, F.lit(',"\\u0001end"]'))
+    two = F.coalesce(F.json_array_length(wrapped) == 2, F.lit(False))
+    marker_second = F.coalesce(F.get_json_object(wrapped, "$[1]") == F.lit(_END_MARK), F.lit(False))
     opens_object = F.coalesce(body.rlike(r"^\s*\{"), F.lit(False))
-    return single & opens_object
+    return two & marker_second & opens_object
 
 
 def json_value_type(value: Column) -> Column:

@@ -56,6 +56,9 @@ BODIES = [
     (8, "", False),
     (9, '  {"name": "caf\\u00e9", "phone": "555"}  ', True),
     (10, '{"a": 1}, {"b": 2}', False),
+    (11, '{"a": 1}]', False),
+    (12, '{"a": 1}] [{"b": 1}', False),
+    (13, '{"a": "x\\"}"}\n', True),
 ]
 
 
