@@ -202,13 +202,16 @@ def tune(
     grid: dict,
     fit_share: float,
     seed: int = 12345,
-    parallelism: int = 4,
+    parallelism: int | None = None,
 ) -> Tuning:
     """Fit every candidate on one inner split and score it on the rest.
 
     The inner split is keyed by the row's raw Store and Date text, so it is
     the same for all candidates and for any partitioning.  The split's rows are
-    cached for the duration of the search and released afterwards.
+    cached for the duration of the search and released afterwards.  Up to
+    ``parallelism`` candidates are fitted at once (default: as many as the
+    cluster has cores, at most one per candidate); each fit is itself a set of
+    distributed Spark jobs.
     """
     side = keyed_fraction(seed + 1, F.col("raw_Store"), F.col("raw_Date")) < F.lit(fit_share)
     marked = vectors.select("features", "label", side.alias("_fit")).persist(StorageLevel.MEMORY_AND_DISK)
@@ -216,12 +219,13 @@ def tune(
         fitting = marked.where("_fit").select("features", "label")
         validation = marked.where("NOT _fit").select("features", "label")
         candidates = _grid(grid)
+        workers = parallelism or min(len(candidates), vectors.sparkSession.sparkContext.defaultParallelism)
 
         def evaluate(params):
             model = make_estimator(params).fit(fitting)
             return params, rmse(model.transform(validation))
 
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
             results = list(pool.map(evaluate, candidates))
     finally:
         marked.unpersist()

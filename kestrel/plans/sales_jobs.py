@@ -135,7 +135,7 @@ def fit_sales_forest(spark, tables_dir, num_trees: int = 20, max_depth: int = 5)
     )
 
 
-def _tune(inputs: SalesModelInputs, kind: str, parallelism: int = 4) -> forecast.Tuning:
+def _tune(inputs: SalesModelInputs, kind: str, parallelism: int | None = None) -> forecast.Tuning:
     train_rows = forecast.train_side(inputs.vectors)
     if kind == "linear":
         return forecast.tune(train_rows, forecast.linear_candidate, forecast.LINEAR_GRID,
@@ -187,7 +187,7 @@ class ForecastResult:
 
 
 def forecast_sales(train_raw: DataFrame, test_raw: DataFrame, kind: str = "linear",
-                   out: str | None = None, parallelism: int = 4) -> ForecastResult:
+                   out: str | None = None, parallelism: int | None = None) -> ForecastResult:
     """Clean both tables, tune the regressor, report holdout metrics, export.
 
     ``kind`` is 'linear' (20 elastic-net settings) or 'forest' (27 forest
