@@ -63,3 +63,14 @@ def scan_documents(spark: SparkSession, path: str, where: Column | None = None)
     else:
         docs = raw.select(ID, *fields)
     return docs if where is None else docs.where(where)
+
+
+def compact_documents(spark: SparkSession, path: str, out: str) -> None:
+    """Write the current version of every document of ``path`` to ``out``.
+
+    A collection that received many keyed rewrites holds every version until
+    it is compacted; the compacted copy holds one row per id (keeping the
+    ids), so its scans need no resolution step.  ``out`` must not exist yet.
+    """
+    current = scan_documents(spark, path)
+    current.withColumn(WRITTEN, F.lit(time.time_ns() // 1000)).write.mode("errorifexists").parquet(out)

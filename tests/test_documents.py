@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kestrel.operators import accounts, documents
 from kestrel.operators import documents_sql as S
 from kestrel.plans import document_jobs as J
-from kestrel.sources.documents import scan_documents, write_documents
+from kestrel.sources.documents import compact_documents, scan_documents, write_documents
 
 from .conftest import assert_same_rows, data_root
 
@@ -150,3 +150,12 @@ def test_city_export_writes_pairs_and_refuses_existing(spark, scratch):
 def test_first_document_is_smallest_id(spark):
     df = spark.createDataFrame([("b", 1), ("a", 2), ("c", 3)], "_id string, n int").repartition(3)
     assert documents.first_document(df).collect()[0]._id == "a"
+
+
+def test_compaction_keeps_latest_versions(spark, scratch):
+    target, out = os.path.join(scratch, "k"), os.path.join(scratch, "compact")
+    write_documents(spark.createDataFrame([("1", 5), ("2", 6)], "_id string, n int"), target, id_column="_id")
+    write_documents(spark.createDataFrame([("2", 7)], "_id string, n int"), target, id_column="_id")
+    compact_documents(spark, target, out)
+    assert "_keyed" not in spark.read.parquet(out).columns
+    assert {r._id: r.n for r in scan_documents(spark, out).collect()} == {"1": 5, "2": 7}
