@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import forecast, sales
 from kestrel.session import read_table, spread_small_input
-from kestrel.sources.csv import read_csv_text, write_csv_single
+from kestrel.sources.csv import read_csv_text, write_csv
 
 log = logging.getLogger(__name__)
 
@@ -193,8 +193,8 @@ def forecast_sales(train_raw: DataFrame, test_raw: DataFrame, kind: str = "linea
     ``kind`` is 'linear' (20 elastic-net settings) or 'forest' (27 forest
     settings).  The chosen setting is refit on the training side; the holdout
     side is only ever scored.  With ``out`` the complete predictions (every
-    raw scoring Id, 0 for Ids lost in cleaning) are written as one CSV file
-    with a header; an existing folder is an error.
+    raw scoring Id, 0 for Ids lost in cleaning) are written as one CSV folder
+    (a header in every part file); an existing folder is an error.
     """
     inputs = model_inputs(train_raw, spread=(kind == "forest"))
     tuning = _tune(inputs, kind, parallelism)
@@ -205,7 +205,7 @@ def forecast_sales(train_raw: DataFrame, test_raw: DataFrame, kind: str = "linea
     scored = score_rows(inputs.encoding, model, sales.prepare_scoring(test_raw))
     complete = sales.complete_predictions(test_raw, scored)
     if out is not None:
-        write_csv_single(complete, out)
+        write_csv(complete, out)
     return ForecastResult(tuning=tuning, metrics=metrics, predictions=complete)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kestrel.functions.accesslog import ACCESS_FIELDS, log_time_columns, with_access_fields
 from kestrel.operators import weblogs
 from kestrel.session import fresh_folder, read_table, spread_small_input
+from kestrel.sources.snapshots import latest_snapshot, new_snapshot
 
 
 def access_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -152,39 +153,55 @@ def typed_access_rows(lines: DataFrame) -> DataFrame:
     )
 
 
-def ingest_access_log(lines: DataFrame, table_dir: str, quarantine_dir: str) -> None:
+def ingest_access_log(lines: DataFrame, table_dir: str, quarantine_dir: str) -> str:
     """Batch ingest into a typed table partitioned by log_date plus a quarantine.
 
-    Both outputs are written in overwrite mode, so rerunning the job on the
-    same input replaces its rows instead of appending a second copy.  There is
-    no shuffle: each task writes one file per log_date found in its split (log
-    files are per day, so that is usually one), which keeps a busy day spread
-    over many writers instead of one.  The quarantine is a second streaming
-    pass that only needs the match flag; caching the typed rows instead would
-    hold a copy of the whole input on executor disks.
+    Each run writes a new snapshot of both outputs (see
+    :mod:`kestrel.sources.snapshots`) and readers take the latest, so running
+    the job again on the same input leaves the same rows, not twice as many,
+    without deleting anything.  There is no shuffle: each task writes one file
+    per log_date found in its split (log files are per day, so that is usually
+    one), which keeps a busy day spread over many writers instead of one.  The
+    quarantine is a second pass that only needs the match flag; caching the
+    typed rows instead would hold a copy of the whole input on executor disks.
+    Returns the snapshot name.
     """
     typed = typed_access_rows(lines)
+    table_snapshot = new_snapshot(table_dir)
+    name = table_snapshot.rsplit("/", 1)[1]
     (
         typed.where(F.col("parsed"))
         .select(*TYPED_ACCESS_COLUMNS)
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("log_date")
-        .parquet(table_dir)
+        .parquet(table_snapshot)
     )
     (
         typed.where(~F.col("parsed"))
         .select("line_id", "log_file", weblogs.strip_one_cr(F.col("line")).alias("line"))
-        .write.mode("overwrite")
-        .parquet(quarantine_dir)
+        .write.mode("errorifexists")
+        .parquet(f"{quarantine_dir.rstrip('/')}/{name}")
     )
+    return name
 
 
 def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The typed access table in its declared column order."""
-    table = spark.read.parquet(table_dir).withColumn("log_date", F.col("log_date").cast("date"))
+    """The latest typed access table, in its declared column order."""
+    snapshot = latest_snapshot(spark, table_dir)
+    if snapshot is None:
+        raise FileNotFoundError(f"no completed ingest under {table_dir}")
+    table = spark.read.parquet(snapshot).withColumn("log_date", F.col("log_date").cast("date"))
     return table.select(*TYPED_ACCESS_COLUMNS)
 
 
+def read_quarantine(spark: SparkSession, quarantine_dir: str) -> DataFrame:
+    """The latest quarantine of unparsed lines."""
+    snapshot = latest_snapshot(spark, quarantine_dir)
+    if snapshot is None:
+        raise FileNotFoundError(f"no completed ingest under {quarantine_dir}")
+    return spark.read.parquet(snapshot).select("line_id", "log_file", "line")
+
+
 def access_log_ingest(spark, tables_dir):
     """Ingest the line table and read the typed table back."""
     out = fresh_folder(spark, "access_log_ingest")

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from kestrel.functions.accesslog import strip_one_cr
 from kestrel.operators import weblogs
 from kestrel.plans.weblog_jobs import TYPED_ACCESS_COLUMNS, typed_access_rows
+from kestrel.sources.snapshots import latest_snapshot, new_snapshot
 
 LINE_SCHEMA = "line_id BIGINT, log_file STRING, line STRING"
 
@@ -34,59 +35,58 @@ def _start(writer, trigger_once: bool) -> StreamingQuery:
 
 def ingest_access_stream(
     lines: DataFrame,
-    table_dir: str,
-    quarantine_dir: str,
+    output_dir: str,
     checkpoint_dir: str,
     trigger_once: bool = True,
 ) -> StreamingQuery:
-    """Parse each micro-batch once and append it to the typed table and quarantine.
-
-    Every micro-batch is written under its own ``batch=<id>`` folder (the
-    typed rows further partitioned by log_date) in overwrite mode.  A batch
-    replayed after a failure or restart therefore rewrites exactly its own
-    folder: the result is exactly-once without any cross-batch bookkeeping.
-    Late lines are kept; nothing here depends on event-time order.
+    """Parse each micro-batch once; append typed rows and quarantined lines.
+
+    Both kinds of rows go to one file sink partitioned by ``kind`` ('typed' or
+    'quarantine') and ``log_date``.  The sink commits each micro-batch through
+    its metadata log, so a batch replayed after a failure or restart is never
+    visible twice and nothing is rewritten; readers go through
+    :func:`read_streamed_table` / :func:`read_streamed_quarantine`, which prune
+    to one kind.  Late lines are kept; nothing depends on event-time order.
     """
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        typed = typed_access_rows(batch).persist()
-        try:
-            (
-                typed.where(F.col("parsed"))
-                .select(*TYPED_ACCESS_COLUMNS)
-                .write.mode("overwrite")
-                .partitionBy("log_date")
-                .parquet(f"{table_dir}/batch={batch_id}")
-            )
-            (
-                typed.where(~F.col("parsed"))
-                .select("line_id", "log_file", strip_one_cr(F.col("line")).alias("line"))
-                .write.mode("overwrite")
-                .parquet(f"{quarantine_dir}/batch={batch_id}")
-            )
-        finally:
-            typed.unpersist()
-
-    writer = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
+    typed = typed_access_rows(lines)
+    rows = typed.select(
+        F.when(F.col("parsed"), F.lit("typed")).otherwise(F.lit("quarantine")).alias("kind"),
+        *TYPED_ACCESS_COLUMNS,
+        F.when(~F.col("parsed"), strip_one_cr(F.col("line"))).alias("line"),
+    )
+    writer = (
+        rows.writeStream.format("parquet")
+        .partitionBy("kind", "log_date")
+        .option("path", output_dir)
+        .option("checkpointLocation", checkpoint_dir)
+        .outputMode("append")
+    )
     return _start(writer, trigger_once)
 
 
-def read_streamed_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The typed table written by :func:`ingest_access_stream` (all batches)."""
-    table = spark.read.parquet(table_dir).withColumn("log_date", F.col("log_date").cast("date"))
-    return table.select(*TYPED_ACCESS_COLUMNS)
+def read_streamed_table(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The typed rows written by :func:`ingest_access_stream`."""
+    table = spark.read.parquet(output_dir).where(F.col("kind") == "typed")
+    return table.withColumn("log_date", F.col("log_date").cast("date")).select(*TYPED_ACCESS_COLUMNS)
+
+
+def read_streamed_quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The unparsed lines written by :func:`ingest_access_stream`."""
+    table = spark.read.parquet(output_dir).where(F.col("kind") == "quarantine")
+    return table.select("line_id", "log_file", "line")
 
 
 def _complete_to_table(counts: DataFrame, result_dir: str, checkpoint_dir: str, trigger_once: bool) -> StreamingQuery:
-    """Run an aggregation in complete mode, replacing ``result_dir`` each batch.
+    """Run an aggregation in complete mode, writing a snapshot per micro-batch.
 
-    The aggregation state lives in the checkpoint (restored on restart); the
-    result holds one row per group, so rewriting it per batch is cheap and
-    idempotent.
+    The aggregation state lives in the checkpoint (restored on restart).  Each
+    micro-batch writes the full result (one row per group) as a new snapshot
+    ordered by batch id; a replayed batch writes an identical snapshot, and
+    :func:`read_counts` takes the newest completed one.  Nothing is deleted.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_dir)
+        batch.write.mode("errorifexists").parquet(new_snapshot(result_dir, order=batch_id))
 
     writer = (
         counts.writeStream.outputMode("complete")
@@ -96,6 +96,14 @@ def _complete_to_table(counts: DataFrame, result_dir: str, checkpoint_dir: str,
     return _start(writer, trigger_once)
 
 
+def read_counts(spark: SparkSession, result_dir: str) -> DataFrame:
+    """The latest result written by a running-count stream."""
+    snapshot = latest_snapshot(spark, result_dir)
+    if snapshot is None:
+        raise FileNotFoundError(f"no completed result under {result_dir}")
+    return spark.read.parquet(snapshot)
+
+
 def status_counts_stream(lines: DataFrame, result_dir: str, checkpoint_dir: str, trigger_once: bool = True) -> StreamingQuery:
     """Running requests per status (unparsed lines under "0")."""
     return _complete_to_table(weblogs.requests_by_status(lines), result_dir, checkpoint_dir, trigger_once)
@@ -113,4 +121,4 @@ def hourly_status_stream(lines: DataFrame, result_dir: str, checkpoint_dir: str,
 
 
 def read_hourly(spark: SparkSession, result_dir: str) -> DataFrame:
-    return spark.read.parquet(result_dir).select("hour_start", "status", "requests")
+    return read_counts(spark, result_dir).select("hour_start", "status", "requests")

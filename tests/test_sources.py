@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from kestrel.sources.csv import read_csv_text, write_csv_single
+from kestrel.sources.csv import read_csv_text, write_csv
 from kestrel.sources.json import read_json_documents, read_json_lines
 from kestrel.sources.text import read_text_folder, write_pairs_text
 from kestrel.sources.views import query_view, records_frame
@@ -28,13 +28,16 @@ def test_text_folder_strips_lf_and_crlf(spark, scratch):
 def test_csv_round_trip_keeps_text_and_nulls(spark, scratch):
     df = spark.createDataFrame([("1", None, 'a "q", b'), ("2", "", "plain")], "Id string, x string, y string")
     out = os.path.join(scratch, "csv")
-    write_csv_single(df, out)
+    write_csv(df, out, single_file=True)
     back = sorted(tuple(r) for r in read_csv_text(spark, out).collect())
     # Empty text and null both come back as null: an empty cell means "missing".
     assert back == [("1", None, 'a "q", b'), ("2", None, "plain")]
     assert len([p for p in os.listdir(out) if p.startswith("part-")]) == 1
     with pytest.raises(Exception):
-        write_csv_single(df, out)
+        write_csv(df, out)
+    parts = os.path.join(scratch, "parts")
+    write_csv(df.repartition(2), parts)
+    assert sorted(tuple(r) for r in read_csv_text(spark, parts).collect()) == back
 
 
 def test_pairs_text(spark, scratch):

@@ -30,7 +30,7 @@ def test_status_counts_survive_restart(spark, scratch):
     second = _lines(spark, 100, 3, 401)
     second.coalesce(1).write.parquet(os.path.join(source, "b"))
     run()
-    got = {r.status: r.requests for r in spark.read.parquet(result).collect()}
+    got = {r.status: r.requests for r in access_stream.read_counts(spark, result).collect()}
     want = {r.status: r.requests for r in weblogs.requests_by_status(first.unionByName(second)).collect()}
     assert got == want == {"200": 5, "401": 3, "0": 2}
 

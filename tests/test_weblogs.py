@@ -170,3 +170,18 @@ def test_distinct_clients_estimate_within_five_percent(spark, medium_dir):
     est = J.distinct_clients_approx(spark, medium_dir).collect()[0].clients
     exact = J.requests_by_client(spark, medium_dir).where("client != ''").count()
     assert abs(est - exact) / exact <= 0.05
+
+
+def test_ingest_rerun_replaces_instead_of_appending(spark, scratch):
+    rows = [(i, "f/access_log.1", line) for i, (line, _) in enumerate(EDGE_LINES)]
+    lines = spark.createDataFrame(rows, "line_id long, log_file string, line string")
+    table, quarantine = f"{scratch}/typed", f"{scratch}/quarantine"
+    J.ingest_access_log(lines, table, quarantine)
+    J.ingest_access_log(lines, table, quarantine)
+    typed = J.read_ingested(spark, table)
+    bad = J.read_quarantine(spark, quarantine)
+    assert typed.count() == sum(ok for _, ok in EDGE_LINES)
+    assert bad.count() == sum(not ok for _, ok in EDGE_LINES)
+    got = {r.line_id: r for r in typed.collect()}
+    assert got[1].status == 304 and got[1].bytes_sent is None and got[0].bytes_sent == 12
+    assert str(got[0].log_date) == "2024-01-05"
