@@ -98,31 +98,31 @@ def holiday_indexes(spark: SparkSession, model: PipelineModel) -> DataFrame:
 
 
 def one_hot_layout(training: DataFrame, model: PipelineModel) -> DataFrame:
-    """(column, value, width, slot) of every value seen in the training rows."""
+    """(column, value, width, slot) of every value seen in the training rows.
+
+    The positional columns' distinct values come from one scan (each row
+    contributes three (column, value) pairs); holiday codes come from the
+    fitted indexer's labels.
+    """
     indexer, encoder = _stages(model)
     sizes = dict(zip(POSITION_COLUMNS + HOLIDAY_COLUMNS, encoder.categorySizes))
-    parts = []
-    for c in POSITION_COLUMNS:
-        width = sizes[c] - 1
-        values = training.select(F.col(c).cast("int").alias("v")).distinct()
-        parts.append(
-            values.select(
-                F.lit(c).alias("column"),
-                F.col("v").cast("string").alias("value"),
-                F.lit(width).alias("width"),
-                F.when(F.col("v") < width, F.col("v")).alias("slot"),
-            )
-        )
+    width = F.create_map(*[x for c in POSITION_COLUMNS for x in (F.lit(c), F.lit(sizes[c] - 1))])
+    pairs = training.select(
+        F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("int").alias("v")) for c in POSITION_COLUMNS]))
+    ).distinct()
+    positions = pairs.select(
+        "column",
+        F.col("v").cast("string").alias("value"),
+        width[F.col("column")].cast("int").alias("width"),
+        F.when(F.col("v") < width[F.col("column")], F.col("v")).cast("int").alias("slot"),
+    )
     spark = training.sparkSession
     rows = []
     for c, labels in zip(HOLIDAY_COLUMNS, indexer.labelsArray):
         width = sizes[c] - 1
         rows += [(c, v, width, i if i < width else None) for i, v in enumerate(labels)]
-    parts.append(spark.createDataFrame(rows, "column string, value string, width int, slot int"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    holidays = spark.createDataFrame(rows, "column string, value string, width int, slot int")
+    return positions.unionByName(holidays)
 
 
 def with_sparse_parts(df: DataFrame, keep, vector_column: str = "features") -> DataFrame:

@@ -146,13 +146,19 @@ def _tune(inputs: SalesModelInputs, kind: str, parallelism: int | None = None) -
 
 def tune_sales_linear(spark, tables_dir):
     inputs = model_inputs(raw_train(spark, tables_dir))
-    tuning = _tune(inputs, "linear")
+    try:
+        tuning = _tune(inputs, "linear")
+    finally:
+        inputs.release()
     return forecast.tuning_table(spark, tuning, forecast.LINEAR_GRID, LINEAR_TYPES)
 
 
 def tune_sales_forest(spark, tables_dir):
     inputs = model_inputs(raw_train(spark, tables_dir), spread=True)
-    tuning = _tune(inputs, "forest")
+    try:
+        tuning = _tune(inputs, "forest")
+    finally:
+        inputs.release()
     return forecast.tuning_table(spark, tuning, forecast.FOREST_GRID, FOREST_TYPES)
 
 
@@ -175,7 +181,10 @@ def score_rows(encoding, model, scoring: DataFrame) -> DataFrame:
 
 def score_sales(spark, tables_dir):
     inputs = model_inputs(raw_train(spark, tables_dir))
-    model = _refit(inputs, "linear", _tune(inputs, "linear"))
+    try:
+        model = _refit(inputs, "linear", _tune(inputs, "linear"))
+    finally:
+        inputs.release()
     return score_rows(inputs.encoding, model, sales.prepare_scoring(raw_test(spark, tables_dir)))
 
 
@@ -197,10 +206,15 @@ def forecast_sales(train_raw: DataFrame, test_raw: DataFrame, kind: str = "linea
     (a header in every part file); an existing folder is an error.
     """
     inputs = model_inputs(train_raw, spread=(kind == "forest"))
-    tuning = _tune(inputs, kind, parallelism)
-    model = _refit(inputs, kind, tuning)
-    metrics = forecast.holdout_metrics(model.transform(forecast.holdout_side(inputs.vectors)))
-    for row in metrics.collect():
+    try:
+        tuning = _tune(inputs, kind, parallelism)
+        model = _refit(inputs, kind, tuning)
+        held = model.transform(forecast.holdout_side(inputs.vectors))
+        metric_rows = forecast.holdout_metrics(held).collect()
+    finally:
+        inputs.release()
+    metrics = train_raw.sparkSession.createDataFrame(metric_rows, forecast.holdout_metrics(held).schema)
+    for row in metric_rows:
         log.info("holdout metrics %s", row.asDict())
     scored = score_rows(inputs.encoding, model, sales.prepare_scoring(test_raw))
     complete = sales.complete_predictions(test_raw, scored)
