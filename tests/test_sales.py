@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from kestrel.operators import forecast, sales
 from kestrel.operators import sales_sql as S
 from kestrel.plans import sales_jobs as J
+from kestrel.sources.csv import read_csv_text
 
 from .conftest import assert_same_rows, data_root
 
@@ -145,3 +146,29 @@ def test_scores_cover_prepared_rows(spark, medium_dir):
     prepared = J.prepare_sales_scoring(spark, medium_dir)
     assert scored.count() == prepared.count()
     assert scored.where(F.isnan("Sales") | F.col("Sales").isNull()).count() == 0
+
+
+def test_tuned_forest_laws(spark, medium_dir):
+    table = J.tune_sales_forest(spark, medium_dir).collect()
+    assert len(table) == 27 and sum(r.chosen for r in table) == 1
+    chosen = [r for r in table if r.chosen][0]
+    assert chosen.validation_rmse == min(r.validation_rmse for r in table)
+    label_sd = sales.prepare_training(J.raw_train(spark, medium_dir)).agg(F.stddev("label")).collect()[0][0]
+    assert chosen.validation_rmse < label_sd
+
+
+def test_forecast_exports_every_raw_id(spark, medium_dir, scratch):
+    train, test = J.raw_train(spark, medium_dir), J.raw_test(spark, medium_dir)
+    out = os.path.join(scratch, "forecast")
+    result = J.forecast_sales(train, test, "linear", out)
+    assert result.metrics.collect()[0].r2 >= 0.75
+    exported = read_csv_text(spark, out).collect()
+    ids = {r.Id for r in sales.distinct_ids(test).collect()}
+    assert {r.Id for r in exported} == ids and all(r.Id is not None for r in exported)
+    prepared = sales.prepare_scoring(test)
+    kept = {r.Id for r in prepared.select("Id").distinct().collect()}
+    assert len(exported) == prepared.count() + len(ids - kept)
+    zero_filled = [r for r in exported if r.Id not in kept]
+    assert all(float(r.Sales) == 0.0 for r in zero_filled)
+    with pytest.raises(Exception):
+        J.forecast_sales(train, test, "linear", out)
