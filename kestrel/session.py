@@ -69,3 +69,22 @@ def spread_small_input(df):
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
+
+
+def scale_settings(input_bytes: int, cores: int, target_partition_bytes: int = 128 << 20) -> dict:
+    """Session settings sized for an input of ``input_bytes`` on ``cores`` cores.
+
+    Shuffle partitions are sized so each holds about ``target_partition_bytes``
+    of input (at least one wave of tasks over all cores); adaptive execution
+    then coalesces small partitions and splits skewed join partitions at run
+    time.  Apply the result when building the session.
+    """
+    partitions = max(cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+    }

@@ -65,3 +65,12 @@ def test_view_query_and_records(spark):
     df = records_frame(spark, [("kim", 30), ("lee", 41)], "name string, age int")
     out = query_view(df, "people", "SELECT name FROM people WHERE age > 35").collect()
     assert [r.name for r in out] == ["lee"]
+
+
+def test_scale_settings_size_partitions_by_input():
+    from kestrel.session import scale_settings
+
+    big = scale_settings(100 << 40, 8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (128 << 20)
+    small = scale_settings(1 << 20, 8)
+    assert small["spark.sql.shuffle.partitions"] == "8"
