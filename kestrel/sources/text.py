@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.accesslog import strip_one_cr
 
+# Scheme and authority of a file URI ("file:", "file://", "hdfs://host:port").
+_SCHEME_AUTHORITY = r"^[A-Za-z][A-Za-z0-9+.\-]*:(//[^/]*)?"
+
 
-def qualified_path(spark: SparkSession, path: str) -> str:
-    """Fully qualified URI of ``path`` on its file system (file:, hdfs:, s3a: ...)."""
+def qualified_uri(spark: SparkSession, path: str) -> str:
+    """Fully qualified, percent-encoded URI of ``path`` on its file system.
+
+    This is the form in which Spark reports the files it reads
+    (``_metadata.file_path``), so it can be used to cut their paths.
+    """
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.makeQualified(hpath).toString()
+    return fs.makeQualified(hpath).toUri().toString()
 
 
 def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,17 +33,19 @@ def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
     its CR, which is then removed; empty lines are rows.  Files are split into
     ranges by Spark's text reader, so one large file is read by many tasks.
     """
-    prefix = qualified_path(spark, folder).rstrip("/") + "/"
+    prefix = re.sub(_SCHEME_AUTHORITY, "", qualified_uri(spark, folder)).rstrip("/") + "/"
     raw = (
         spark.read.option("recursiveFileLookup", "true")
         .option("lineSep", "\n")
         .text(folder)
         .select(F.col("value"), F.col("_metadata.file_path").alias("file_path"))
     )
-    relative = F.when(
-        F.startswith(F.col("file_path"), F.lit(prefix)),
-        F.expr(f"substr(file_path, {len(prefix) + 1})"),
-    ).otherwise(F.col("file_path"))
+    raw_path = F.regexp_replace(F.col("file_path"), _SCHEME_AUTHORITY, "")
+    encoded = F.when(
+        F.startswith(raw_path, F.lit(prefix)), raw_path.substr(F.lit(len(prefix) + 1), F.length(raw_path))
+    ).otherwise(raw_path)
+    # Paths arrive percent-encoded; a literal '+' is kept as such.
+    relative = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
     return raw.select(relative.alias("log_file"), strip_one_cr(F.col("value")).alias("line"))
 
 

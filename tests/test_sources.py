@@ -74,3 +74,12 @@ def test_scale_settings_size_partitions_by_input():
     assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (128 << 20)
     small = scale_settings(1 << 20, 8)
     assert small["spark.sql.shuffle.partitions"] == "8"
+
+
+def test_text_folder_names_with_spaces_and_plus(spark, scratch):
+    root = os.path.join(scratch, "logs dir+1")
+    os.makedirs(os.path.join(root, "web 1"))
+    with open(os.path.join(root, "web 1", "access+log%2.txt"), "wb") as f:
+        f.write(b"line one\r\n")
+    rows = [(r.log_file, r.line) for r in read_text_folder(spark, root).collect()]
+    assert rows == [("web 1/access+log%2.txt", "line one")]
