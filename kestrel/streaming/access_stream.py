@@ -28,6 +28,22 @@ def read_line_stream(spark: SparkSession, source_dir: str, files_per_batch: int
     )
 
 
+def read_text_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+    """Stream of (log_file, line) rows from raw log text files arriving in ``folder``.
+
+    Lines are split on LF only and lose one trailing CR (CRLF files); log_file
+    is the file's path as Spark reports it.  Suits the running counts, which
+    need no line position.
+    """
+    raw = (
+        spark.readStream.option("lineSep", "\n")
+        .option("maxFilesPerTrigger", files_per_batch)
+        .text(folder)
+        .select(F.col("value"), F.col("_metadata.file_path").alias("log_file"))
+    )
+    return raw.select("log_file", strip_one_cr(F.col("value")).alias("line"))
+
+
 def _start(writer, trigger_once: bool) -> StreamingQuery:
     writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="10 seconds")
     return writer.start()

@@ -77,3 +77,22 @@ def test_message_ingest_drops_replayed_ids(spark, scratch):
     assert sorted(got) == ["a", "b", "c", "d"]
     assert got["c"] is None
     assert got["b"].microsecond == 250000 and got["a"].hour == 10
+
+
+def test_status_counts_from_arriving_text_files(spark, scratch):
+    source = os.path.join(scratch, "incoming")
+    os.makedirs(source)
+    result, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    with open(os.path.join(source, "a.log"), "wb") as f:
+        f.write(f'1.2.3.4 - - {T} "GET / HTTP/1.1" 200 5\r\n\r\njunk\r\n'.encode())
+
+    def run():
+        lines = access_stream.read_text_stream(spark, source)
+        access_stream.status_counts_stream(lines, result, ckpt).awaitTermination()
+
+    run()
+    with open(os.path.join(source, "b.log"), "wb") as f:
+        f.write(f'1.2.3.4 - - {T} "GET / HTTP/1.1" 404 5\n'.encode())
+    run()
+    got = {r.status: r.requests for r in access_stream.read_counts(spark, result).collect()}
+    assert got == {"200": 1, "0": 2, "404": 1}
