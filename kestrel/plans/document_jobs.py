@@ -40,33 +40,33 @@ def account_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, "account_json")).select("line_id", "body")
 
 
-def scan_log_messages(spark, tables_dir):
+def scan_log_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return log_messages(spark, tables_dir).select(*LOG_MESSAGE_COLUMNS)
 
 
-def scan_account_documents(spark, tables_dir):
+def scan_account_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return account_docs(spark, tables_dir).select(*ACCOUNT_DOC_COLUMNS)
 
 
-def query_log_messages(spark, tables_dir, where=None):
+def query_log_messages(spark: SparkSession, tables_dir: str, where=None) -> DataFrame:
     predicate = documents.error_messages() if where is None else where
     return log_messages(spark, tables_dir, predicate).select("_id", "timestamp", "level", "facility", "message")
 
 
-def count_error_messages(spark, tables_dir, where=None):
+def count_error_messages(spark: SparkSession, tables_dir: str, where=None) -> DataFrame:
     predicate = documents.error_messages() if where is None else where
     return documents.count_documents(log_messages(spark, tables_dir, predicate), "matching")
 
 
-def first_log_message(spark, tables_dir):
+def first_log_message(spark: SparkSession, tables_dir: str) -> DataFrame:
     return documents.first_document(scan_log_messages(spark, tables_dir))
 
 
-def log_message_census(spark, tables_dir):
+def log_message_census(spark: SparkSession, tables_dir: str) -> DataFrame:
     return documents.census_with_first(log_messages(spark, tables_dir).select("_id"))
 
 
-def document_census(spark, tables_dir):
+def document_census(spark: SparkSession, tables_dir: str) -> DataFrame:
     keyed = documents.key_documents_by_id(account_docs(spark, tables_dir))
     accounts_count = documents.count_documents(keyed).select(F.lit("account_docs").alias("collection"), "documents")
     messages = documents.count_documents(log_messages(spark, tables_dir).select("_id"))
@@ -74,7 +74,7 @@ def document_census(spark, tables_dir):
     return accounts_count.unionByName(messages_count)
 
 
-def first_address_city(spark, tables_dir):
+def first_address_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     return documents.first_address_city(account_docs(spark, tables_dir))
 
 
@@ -93,28 +93,28 @@ def export_city_counts(docs: DataFrame, out: str) -> DataFrame:
     return counts
 
 
-def city_counts_export(spark, tables_dir):
+def city_counts_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = fresh_folder(spark, "city_counts")
     return export_city_counts(account_docs(spark, tables_dir), out)
 
 
-def accounts_as_strings(spark, tables_dir, names: str = documents.ACCOUNT_STRING_FIELDS):
+def accounts_as_strings(spark: SparkSession, tables_dir: str, names: str = documents.ACCOUNT_STRING_FIELDS) -> DataFrame:
     return documents.project_string_fields(account_json(spark, tables_dir), names)
 
 
-def parse_account_json_strings(spark, tables_dir):
+def parse_account_json_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return accounts.parse_account_json_strings(account_json(spark, tables_dir))
 
 
-def account_json_quarantine(spark, tables_dir):
+def account_json_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return accounts.account_json_quarantine(account_json(spark, tables_dir))
 
 
-def infer_account_json_schema(spark, tables_dir):
+def infer_account_json_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     return accounts.infer_json_schema(account_json(spark, tables_dir))
 
 
-def account_json_profile(spark, tables_dir):
+def account_json_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     profile = accounts.profile_account_json(account_json(spark, tables_dir))
     for row in profile.schema.orderBy("field").collect():
         log.info("inferred field %s: %s", row.field, row.type)
@@ -122,7 +122,7 @@ def account_json_profile(spark, tables_dir):
     return profile.records
 
 
-def account_write_readback(spark, tables_dir):
+def account_write_readback(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append every account (without its id) to a new collection; count it back."""
     target = fresh_folder(spark, "accounts_collection")
     records = account_docs(spark, tables_dir).drop("_id")
@@ -130,7 +130,7 @@ def account_write_readback(spark, tables_dir):
     return documents.count_documents(scan_documents(spark, target))
 
 
-def append_account_documents(spark, tables_dir):
+def append_account_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every account twice without an id field: each write adds copies."""
     target = fresh_folder(spark, "accounts_appended")
     records = account_docs(spark, tables_dir).withColumnRenamed("_id", "source_id")
@@ -140,7 +140,7 @@ def append_account_documents(spark, tables_dir):
     return docs.select("write_id", "source_id", *ACCOUNT_DOC_COLUMNS[1:])
 
 
-def upsert_account_documents(spark, tables_dir):
+def upsert_account_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write accounts keyed by _id, then rewrite them with a balance change."""
     target = fresh_folder(spark, "accounts_keyed")
     records = account_docs(spark, tables_dir)

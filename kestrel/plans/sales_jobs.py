@@ -29,69 +29,69 @@ def raw_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "store_test").select(*TEST_COLUMNS)
 
 
-def lenient_sales_casts(spark, tables_dir):
+def lenient_sales_casts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.lenient_sales_casts(raw_train(spark, tables_dir))
 
 
-def sales_day_of_month(spark, tables_dir):
+def sales_day_of_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.dates_with_day_of_month(raw_train(spark, tables_dir), raw_test(spark, tables_dir))
 
 
-def prepare_sales_training(spark, tables_dir):
+def prepare_sales_training(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.prepare_training(raw_train(spark, tables_dir))
 
 
-def prepare_sales_scoring(spark, tables_dir):
+def prepare_sales_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.prepare_scoring(raw_test(spark, tables_dir))
 
 
-def scoring_required_rows(spark, tables_dir):
+def scoring_required_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.scoring_required_rows(raw_test(spark, tables_dir))
 
 
-def drop_incomplete_rows(spark, tables_dir):
+def drop_incomplete_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.drop_incomplete_rows(raw_train(spark, tables_dir))
 
 
-def distinct_scoring_ids(spark, tables_dir):
+def distinct_scoring_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.distinct_ids(raw_test(spark, tables_dir))
 
 
-def sales_holdout_split(spark, tables_dir):
+def sales_holdout_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.sales_holdout_split(raw_train(spark, tables_dir))
 
 
-def sales_rows_dropped(spark, tables_dir):
+def sales_rows_dropped(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.rows_dropped(raw_train(spark, tables_dir), raw_test(spark, tables_dir))
 
 
-def _features(spark, tables_dir):
+def _features(spark: SparkSession, tables_dir: str) -> DataFrame:
     training = sales.prepare_training(raw_train(spark, tables_dir))
     return training, forecast.fit_features(training)
 
 
-def holiday_indexes(spark, tables_dir):
+def holiday_indexes(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, model = _features(spark, tables_dir)
     return forecast.holiday_indexes(spark, model)
 
 
-def one_hot_sales_features(spark, tables_dir):
+def one_hot_sales_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     training, model = _features(spark, tables_dir)
     return forecast.one_hot_layout(training, model)
 
 
-def sales_feature_vectors(spark, tables_dir):
+def sales_feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     training, model = _features(spark, tables_dir)
     return forecast.feature_vectors(training, model)
 
 
-def sales_feature_model(spark, tables_dir):
+def sales_feature_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, model = _features(spark, tables_dir)
     scoring = sales.prepare_scoring(raw_test(spark, tables_dir))
     return forecast.with_sparse_parts(model.transform(scoring), ["Id"])
 
 
-def fit_sales_linear(spark, tables_dir):
+def fit_sales_linear(spark: SparkSession, tables_dir: str) -> DataFrame:
     training, model = _features(spark, tables_dir)
     return forecast.fit_plain_linear(model.transform(training).select("features", "label"))
 
@@ -124,7 +124,7 @@ def model_inputs(train_raw: DataFrame, spread: bool = False) -> SalesModelInputs
     return SalesModelInputs(encoding=encoding, vectors=vectors)
 
 
-def fit_sales_forest(spark, tables_dir, num_trees: int = 20, max_depth: int = 5):
+def fit_sales_forest(spark: SparkSession, tables_dir: str, num_trees: int = 20, max_depth: int = 5) -> DataFrame:
     inputs = model_inputs(raw_train(spark, tables_dir), spread=True)
     model = forecast.forest_candidate({"numTrees": num_trees, "maxDepth": max_depth}).fit(
         forecast.train_side(inputs.vectors)
@@ -144,7 +144,7 @@ def _tune(inputs: SalesModelInputs, kind: str, parallelism: int | None = None) -
                          forecast.FOREST_FIT_SHARE, parallelism=parallelism)
 
 
-def tune_sales_linear(spark, tables_dir):
+def tune_sales_linear(spark: SparkSession, tables_dir: str) -> DataFrame:
     inputs = model_inputs(raw_train(spark, tables_dir))
     try:
         tuning = _tune(inputs, "linear")
@@ -153,7 +153,7 @@ def tune_sales_linear(spark, tables_dir):
     return forecast.tuning_table(spark, tuning, forecast.LINEAR_GRID, LINEAR_TYPES)
 
 
-def tune_sales_forest(spark, tables_dir):
+def tune_sales_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     inputs = model_inputs(raw_train(spark, tables_dir), spread=True)
     try:
         tuning = _tune(inputs, "forest")
@@ -167,7 +167,7 @@ def _refit(inputs: SalesModelInputs, kind: str, tuning: forecast.Tuning):
     return make(tuning.best).fit(forecast.train_side(inputs.vectors).select("features", "label"))
 
 
-def sales_holdout_metrics(spark, tables_dir):
+def sales_holdout_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     inputs = model_inputs(raw_train(spark, tables_dir))
     model = _refit(inputs, "linear", _tune(inputs, "linear"))
     return forecast.holdout_metrics(model.transform(forecast.holdout_side(inputs.vectors)))
@@ -179,7 +179,7 @@ def score_rows(encoding, model, scoring: DataFrame) -> DataFrame:
     return scored.select(F.col("Id").alias("PredId"), F.col("prediction").alias("Sales"))
 
 
-def score_sales(spark, tables_dir):
+def score_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     inputs = model_inputs(raw_train(spark, tables_dir))
     try:
         model = _refit(inputs, "linear", _tune(inputs, "linear"))

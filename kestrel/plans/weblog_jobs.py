@@ -21,91 +21,91 @@ def access_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread_small_input(lines)
 
 
-def parse_access_lines(spark, tables_dir):
+def parse_access_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weblogs.parse_access_lines(access_lines(spark, tables_dir))
 
 
-def parse_access_lines_blank(spark, tables_dir):
+def parse_access_lines_blank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weblogs.parse_access_lines_blank(access_lines(spark, tables_dir))
 
 
-def status_per_line(spark, tables_dir):
+def status_per_line(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weblogs.status_per_line(access_lines(spark, tables_dir))
 
 
-def client_per_line(spark, tables_dir):
+def client_per_line(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weblogs.client_per_line(access_lines(spark, tables_dir))
 
 
-def method_per_line(spark, tables_dir):
+def method_per_line(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weblogs.method_per_line(access_lines(spark, tables_dir))
 
 
-def method_or_null_per_line(spark, tables_dir):
+def method_or_null_per_line(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weblogs.method_or_null_per_line(access_lines(spark, tables_dir))
 
 
-def requests_by_status(spark, tables_dir):
+def requests_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weblogs.requests_by_status(access_lines(spark, tables_dir))
 
 
-def requests_by_client(spark, tables_dir):
+def requests_by_client(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weblogs.requests_by_client(access_lines(spark, tables_dir))
 
 
-def requests_by_method(spark, tables_dir):
+def requests_by_method(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weblogs.requests_by_method(access_lines(spark, tables_dir))
 
 
-def count_unauthorized(spark, tables_dir, code: str = "401"):
+def count_unauthorized(spark: SparkSession, tables_dir: str, code: str = "401") -> DataFrame:
     return weblogs.count_status(access_lines(spark, tables_dir), code)
 
 
-def unauthorized_lines(spark, tables_dir, code: str = "401"):
+def unauthorized_lines(spark: SparkSession, tables_dir: str, code: str = "401") -> DataFrame:
     return weblogs.lines_with_status(access_lines(spark, tables_dir), code)
 
 
-def methods_for_unauthorized(spark, tables_dir, code: str = "401", field: str = "method"):
+def methods_for_unauthorized(spark: SparkSession, tables_dir: str, code: str = "401", field: str = "method") -> DataFrame:
     return weblogs.distinct_values_for_status(access_lines(spark, tables_dir), code, field)
 
 
-def unauthorized_by_client(spark, tables_dir, code: str = "401"):
+def unauthorized_by_client(spark: SparkSession, tables_dir: str, code: str = "401") -> DataFrame:
     return weblogs.status_by_client(access_lines(spark, tables_dir), code)
 
 
-def bad_access_lines(spark, tables_dir):
+def bad_access_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weblogs.bad_access_lines(access_lines(spark, tables_dir))
 
 
-def duplicate_access_lines(spark, tables_dir):
+def duplicate_access_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weblogs.duplicate_access_lines(access_lines(spark, tables_dir))
 
 
-def split_request_lines(spark, tables_dir):
+def split_request_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weblogs.split_request_lines(access_lines(spark, tables_dir))
 
 
-def parse_access_times(spark, tables_dir):
+def parse_access_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weblogs.parse_access_times(access_lines(spark, tables_dir))
 
 
-def hourly_requests_by_status(spark, tables_dir):
+def hourly_requests_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weblogs.hourly_requests_by_status(access_lines(spark, tables_dir))
 
 
-def daily_requests_by_client(spark, tables_dir):
+def daily_requests_by_client(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weblogs.daily_requests_by_client(access_lines(spark, tables_dir))
 
 
-def access_log_report_of_table(spark, tables_dir):
+def access_log_report_of_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weblogs.access_log_report(access_lines(spark, tables_dir))
 
 
-def distinct_clients_approx(spark, tables_dir):
+def distinct_clients_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weblogs.distinct_clients_approx(access_lines(spark, tables_dir))
 
 
-def heavy_hitter_clients(spark, tables_dir):
+def heavy_hitter_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weblogs.heavy_hitter_clients(access_lines(spark, tables_dir))
 
 
@@ -202,7 +202,7 @@ def read_quarantine(spark: SparkSession, quarantine_dir: str) -> DataFrame:
     return spark.read.parquet(snapshot).select("line_id", "log_file", "line")
 
 
-def access_log_ingest(spark, tables_dir):
+def access_log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the line table and read the typed table back."""
     out = fresh_folder(spark, "access_log_ingest")
     table_dir, quarantine_dir = f"{out}/typed", f"{out}/quarantine"
