@@ -27,12 +27,25 @@ WRITTEN = "_written"
 KEYED = "_keyed"
 
 
-def write_documents(df: DataFrame, path: str, id_column: str | None = None) -> None:
+def write_documents(
+    df: DataFrame,
+    path: str,
+    id_column: str | None = None,
+    fmt: str = "parquet",
+    options: dict | None = None,
+) -> None:
     """Append ``df`` to the collection at ``path``, creating it when missing.
 
     With ``id_column`` the value becomes the document id and a later write of
     the same id replaces the document; without it every row gets a new id.
+    Another data source ``fmt`` (a document-store connector) receives the rows
+    with ``_id`` and its ``options`` unchanged, and applies its own id rules;
+    that path is not exercised by the tests here.
     """
+    if fmt != "parquet":
+        docs = df if id_column is None else df.withColumnRenamed(id_column, ID)
+        docs.write.format(fmt).options(**(options or {})).mode("append").save(path)
+        return
     sequence = time.time_ns() // 1000
     if id_column is None:
         docs = df.select(F.expr("uuid()").alias(ID), *[c for c in df.columns if c != ID])
@@ -45,14 +58,24 @@ def write_documents(df: DataFrame, path: str, id_column: str | None = None) -> N
     docs.write.mode("append").parquet(path)
 
 
-def scan_documents(spark: SparkSession, path: str, where: Column | None = None) -> DataFrame:
+def scan_documents(
+    spark: SparkSession,
+    path: str,
+    where: Column | None = None,
+    fmt: str = "parquet",
+    options: dict | None = None,
+) -> DataFrame:
     """Every current document of the collection: ``_id`` and its fields.
 
     ``where`` is an optional predicate over the fields (no predicate means all
-    documents).  For collections that received keyed writes, the latest
-    version of each id wins; the resolution is a grouped ``max_by`` combined
-    partially inside each task.
+    documents); it is pushed into the scan.  For collections that received
+    keyed writes, the latest version of each id wins; the resolution is a
+    grouped ``max_by`` combined partially inside each task.  Another data
+    source ``fmt`` is read with its ``options`` as is.
     """
+    if fmt != "parquet":
+        docs = spark.read.format(fmt).options(**(options or {})).load(path)
+        return docs if where is None else docs.where(where)
     raw = spark.read.option("mergeSchema", "true").parquet(path)
     fields = [c for c in raw.columns if c not in (ID, WRITTEN, KEYED)]
     if KEYED in raw.columns:

@@ -159,3 +159,11 @@ def test_compaction_keeps_latest_versions(spark, scratch):
     compact_documents(spark, target, out)
     assert "_keyed" not in spark.read.parquet(out).columns
     assert {r._id: r.n for r in scan_documents(spark, out).collect()} == {"1": 5, "2": 7}
+
+
+def test_collections_in_another_format(spark, scratch):
+    target = os.path.join(scratch, "json_collection")
+    recs = spark.createDataFrame([("1", 5), ("2", 6)], "_id string, n int")
+    write_documents(recs, target, fmt="json")
+    got = sorted((r._id, r.n) for r in scan_documents(spark, target, F.col("n") > 5, fmt="json").collect())
+    assert got == [("2", 6)]
