@@ -23,7 +23,6 @@ import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -51,6 +50,8 @@ FOREST_GRID = {
 }
 LINEAR_FIT_SHARE = 0.75
 FOREST_FIT_SHARE = 0.55
+DEFAULT_SEED = 12345
+INNER_FRACTION = "inner_fraction"
 
 
 def feature_pipeline() -> Pipeline:
@@ -201,34 +202,35 @@ def tune(
     make_estimator,
     grid: dict,
     fit_share: float,
-    seed: int = 12345,
+    seed: int = DEFAULT_SEED,
     parallelism: int | None = None,
 ) -> Tuning:
     """Fit every candidate on one inner split and score it on the rest.
 
     The inner split is keyed by the row's raw Store and Date text, so it is
-    the same for all candidates and for any partitioning.  The split's rows are
-    cached for the duration of the search and released afterwards.  Up to
+    the same for all candidates and for any partitioning; its key fraction is
+    normally computed once with the vectors (see :func:`with_split_side`), so
+    the cached rows serve every candidate without a second copy.  Up to
     ``parallelism`` candidates are fitted at once (default: as many as the
     cluster has cores, at most one per candidate); each fit is itself a set of
     distributed Spark jobs.
     """
-    side = keyed_fraction(seed + 1, F.col("raw_Store"), F.col("raw_Date")) < F.lit(fit_share)
-    marked = vectors.select("features", "label", side.alias("_fit")).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        fitting = marked.where("_fit").select("features", "label")
-        validation = marked.where("NOT _fit").select("features", "label")
-        candidates = _grid(grid)
-        workers = parallelism or min(len(candidates), vectors.sparkSession.sparkContext.defaultParallelism)
-
-        def evaluate(params):
-            model = make_estimator(params).fit(fitting)
-            return params, rmse(model.transform(validation))
-
-        with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
-            results = list(pool.map(evaluate, candidates))
-    finally:
-        marked.unpersist()
+    if INNER_FRACTION in vectors.columns and seed == DEFAULT_SEED:
+        fraction = F.col(INNER_FRACTION)
+    else:
+        fraction = inner_fraction(seed)
+    side = fraction < F.lit(fit_share)
+    fitting = vectors.where(side).select("features", "label")
+    validation = vectors.where(~side).select("features", "label")
+    candidates = _grid(grid)
+    workers = parallelism or min(len(candidates), vectors.sparkSession.sparkContext.defaultParallelism)
+
+    def evaluate(params):
+        model = make_estimator(params).fit(fitting)
+        return params, rmse(model.transform(validation))
+
+    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
+        results = list(pool.map(evaluate, candidates))
     best = min(results, key=lambda r: (math.isnan(r[1]), r[1]))[0]
     return Tuning(results=results, best=best)
 
@@ -265,9 +267,15 @@ def holdout_metrics(predictions: DataFrame) -> DataFrame:
     )
 
 
+def inner_fraction(seed: int = DEFAULT_SEED):
+    """Key fraction of the inner (tuning) split, independent of the outer one."""
+    return keyed_fraction(seed + 1, F.col("raw_Store"), F.col("raw_Date"))
+
+
 def with_split_side(split_rows: DataFrame, model: PipelineModel) -> DataFrame:
-    """Vectorise split training rows (keeps label, side and raw keys)."""
-    return model.transform(split_rows).select("features", "label", "side", "raw_Store", "raw_Date")
+    """Vectorise split training rows (keeps label, side, raw keys and the inner fraction)."""
+    vectors = model.transform(split_rows).select("features", "label", "side", "raw_Store", "raw_Date")
+    return vectors.withColumn(INNER_FRACTION, inner_fraction())
 
 
 def train_side(vectors: DataFrame) -> DataFrame:
