@@ -83,3 +83,12 @@ def test_text_folder_names_with_spaces_and_plus(spark, scratch):
         f.write(b"line one\r\n")
     rows = [(r.log_file, r.line) for r in read_text_folder(spark, root).collect()]
     assert rows == [("web 1/access+log%2.txt", "line one")]
+
+
+def test_command_line_runner_writes_parquet(spark, small_dir, scratch):
+    from kestrel.__main__ import main
+
+    out = os.path.join(scratch, "cli_out")
+    main(["weblog_jobs.requests_by_status", small_dir, "--out", out])
+    rows = spark.read.parquet(out).collect()
+    assert sum(r.requests for r in rows) == spark.read.parquet(os.path.join(small_dir, "access_log.parquet")).count()
