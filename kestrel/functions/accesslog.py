@@ -134,7 +134,7 @@ def log_time_columns(time_text: Column) -> dict[str, Column]:
     ok = time_text.rlike(TIME_SHAPE)
 
     def num(start: int, length: int) -> Column:
-        return time_text.substr(start, length).cast("int")
+        return time_text.substr(start, length).try_cast("int")
 
     day, year = num(1, 2), num(8, 4)
     month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), time_text.substr(4, 3)).cast(

@@ -19,7 +19,7 @@ def message_event_time(text: Column) -> Column:
     iso = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$")
 
     def num(start: int, length: int) -> Column:
-        return text.substr(start, length).cast("int")
+        return text.substr(start, length).try_cast("int")
 
     millis = F.when(plain, num(21, 3)).otherwise(F.lit(0))
     seconds = (num(18, 2) + millis / F.lit(1000.0)).cast("decimal(8,6)")
