@@ -116,7 +116,7 @@ def with_access_fields(
 # Bracketed log time, exactly: dd/MMM/yyyy:HH:mm:ss, a space, +hhmm or -hhmm.
 TIME_SHAPE = (
     r"^[0-9]{2}/(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/[0-9]{4}:"
-    r"[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{2}[0-9]{2}$"
+    r"[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{2}[0-9]{2}\z"
 )
 
 # English month abbreviations as written in log times, January first.

@@ -15,8 +15,8 @@ def message_event_time(text: Column) -> Column:
     'yyyy-MM-dd HH:mm:ss.SSS', or 'yyyy-MM-ddTHH:mm:ssZ' read as UTC; any
     other text gives null.
     """
-    plain = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}$")
-    iso = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$")
+    plain = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}\z")
+    iso = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z")
 
     def num(start: int, length: int) -> Column:
         return text.substr(start, length).try_cast("int")

@@ -93,13 +93,14 @@ def test_log_times(spark):
         (4, '1.2.3.4 - - [05/jan/2024:16:05:49 -0800] "GET / HTTP/1.1" 200 1'),
         (5, '1.2.3.4 - - [05/Jan/2024:23:59:60 +0530] "GET / HTTP/1.1" 200 1'),
         (6, '1.2.3.4 - - [05/Jan/2024:23:30:00 +0530] "GET / HTTP/1.1" 200 1'),
+        (7, '1.2.3.4 - - [05/Jan/2024:23:30:00 +0530\r] "GET / HTTP/1.1" 200 1'),
     ]
     df = spark.createDataFrame(rows, "line_id long, line string")
     got = {r.line_id: r for r in weblogs.parse_access_times(df).collect()}
     assert got[1].local_time == datetime.datetime(2024, 1, 5, 16, 5, 49)
     utc = got[1].event_time.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     assert utc == datetime.datetime(2024, 1, 6, 0, 5, 49)
-    for i in (2, 3, 4, 5):
+    for i in (2, 3, 4, 5, 7):
         assert got[i].local_time is None and got[i].event_time is None
     utc6 = got[6].event_time.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     assert utc6 == datetime.datetime(2024, 1, 5, 18, 0, 0)
