@@ -172,3 +172,28 @@ def test_forecast_exports_every_raw_id(spark, medium_dir, scratch):
     assert all(float(r.Sales) == 0.0 for r in zero_filled)
     with pytest.raises(Exception):
         J.forecast_sales(train, test, "linear", out)
+
+
+def test_rows_dropped_lists_failed_columns_in_order(spark):
+    train = spark.createDataFrame(
+        [("1", "2", "2015-07-09", "100", "5", "1", "0", "0", "0"),
+         ("1", "x", "09/07/2015", None, "5", "1.0", "0", "0", "0"),
+         ("2", "3", "2015-07-10", "7", None, "1", None, "a", "1")],
+        "Store string, DayOfWeek string, Date string, Sales string, Customers string, Open string, "
+        "Promo string, StateHoliday string, SchoolHoliday string",
+    )
+    test = spark.createDataFrame(
+        [("1", "1", "4", "2015-08-01", "1", "0", "0", "0"),
+         (None, "1", "4", "2015-08-01", "1", "0", None, "0"),
+         ("3", "1", "4", "bad", "0", "0", "0", "0")],
+        "Id string, Store string, DayOfWeek string, Date string, Open string, Promo string, "
+        "StateHoliday string, SchoolHoliday string",
+    )
+    got = sorted(((r.source, r.Id, r.Store, r.Date, r.failed) for r in sales.rows_dropped(train, test).collect()), key=repr)
+    assert got == sorted([
+        ("train", None, "1", "09/07/2015", "label,Open,DayOfWeek,DayOfMonth"),
+        ("test", None, "1", "2015-08-01", "Id,StateHoliday"),
+        ("test", "3", "1", "bad", "DayOfMonth"),
+    ], key=repr)
+    assert sales.prepare_training(train).count() == 2
+    assert sales.prepare_scoring(test).count() == 1
