@@ -237,16 +237,74 @@ def distinct_clients_approx(lines: DataFrame, relative_sd: float = 0.01) -> Data
     return parsed.agg(F.approx_count_distinct("client", rsd=relative_sd).cast("double").alias("clients"))
 
 
-def heavy_hitter_clients(lines: DataFrame, share: float = 0.01) -> DataFrame:
-    """Clients sending at least ``share`` of all parsed lines, with their counts.
+# Counters kept per task by the heavy-hitter summary: estimates are at most
+# N / (HEAVY_HITTER_COUNTERS + 1) below the true counts.
+HEAVY_HITTER_COUNTERS = 4000
 
-    Per-client counts are combined map-side, so the shuffle carries at most one
-    row per client per task; the total N is a scalar subquery over those
-    aggregated counts (the aggregation exchange is reused, not recomputed).
+
+def _frequent_items(counters: int):
+    """Per-task frequent-items summary (Misra-Gries) of the ``client`` column.
+
+    Exact per-batch counts are merged into a running table; whenever it holds
+    more than ``counters`` entries, the (counters+1)-th largest count is
+    subtracted from every entry and non-positive ones are dropped.  Each entry
+    then underestimates its true count by at most rows / (counters + 1).  The
+    task emits its surviving entries plus one row with its total row count.
     """
-    parsed = _with(lines, ["client"], keep=()).where(F.col("parsed"))
-    counts = parsed.groupBy("client").agg(F.count(F.lit(1)).alias("requests"))
-    total = counts.agg(F.sum("requests").alias("n"))
-    return counts.where(F.col("requests") >= F.lit(share) * total.scalar()).select(
+
+    def reduce(counts):
+        if len(counts) <= counters:
+            return counts
+        cut = counts.nlargest(counters + 1).iloc[-1]
+        counts = counts - cut
+        return counts[counts > 0]
+
+    def summarize(batches):
+        import pandas as pd
+
+        counts = pd.Series(dtype="int64")
+        total = 0
+        for pdf in batches:
+            total += len(pdf)
+            counts = counts.add(pdf["client"].value_counts(), fill_value=0).astype("int64")
+            if len(counts) > 4 * counters:
+                counts = reduce(counts)
+        counts = reduce(counts)
+        yield pd.DataFrame(
+            {
+                "client": list(counts.index) + [None],
+                "count": list(counts.values) + [total],
+                "is_total": [False] * len(counts) + [True],
+            }
+        )
+
+    return summarize
+
+
+def heavy_hitter_clients(lines: DataFrame, share: float = 0.01, counters: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
+    """Clients sending at least ``share`` of all parsed lines, with estimated counts.
+
+    Each task reduces its clients to a frequent-items summary of at most
+    ``counters`` entries (pandas inside the task), so the shuffle carries
+    O(counters) rows per task however many distinct clients there are; the
+    summaries are summed per client.  With N parsed lines every estimate is
+    at most N / (counters + 1) below the truth, so reporting estimates of at
+    least ``share`` * N - N / (counters + 1) returns every client at or above
+    the share, no client far below it, and counts within a small relative
+    error (about 2.6% at the defaults).  N comes from the summaries' total
+    rows, a scalar subquery that reuses their shuffle.
+    """
+    parsed = _with(lines, ["client"], keep=()).where(F.col("parsed")).select("client")
+    summaries = parsed.mapInPandas(
+        _frequent_items(counters), schema="client string, count long, is_total boolean"
+    )
+    totals = summaries.groupBy("is_total", "client").agg(F.sum("count").alias("requests"))
+    # Both the total and the per-client filter are written as conditions on the
+    # aggregated rows (not on the grouping keys alone), so neither is pushed
+    # below the aggregation and the summaries' shuffle is computed once.
+    n = totals.agg(F.sum(F.when(F.col("is_total"), F.col("requests"))))
+    slack = 1.0 / (counters + 1)
+    client_requests = F.when(~F.col("is_total"), F.col("requests"))
+    return totals.where(client_requests >= (F.lit(share) - F.lit(slack)) * n.scalar()).select(
         "client", F.col("requests").cast("double").alias("requests")
     )

@@ -128,11 +128,6 @@ SELECT 'status', coalesce(status, '0'), count(*) FROM parsed_access GROUP BY 2
 UNION ALL
 SELECT 'unauthorized', '401', count(*) FILTER (WHERE parsed AND status = '401') FROM parsed_access
 """
-HEAVY_HITTER_CLIENTS_SQL = PARSED_ACCESS_CTE + """
-, counts AS (SELECT client, count(*) AS requests FROM parsed_access WHERE parsed GROUP BY client)
-SELECT client, CAST(requests AS DOUBLE) AS requests FROM counts
-WHERE requests >= 0.01 * (SELECT sum(requests) FROM counts)
-"""
 ACCESS_LOG_INGEST_SQL = PARSED_ACCESS_CTE + """
 SELECT line_id, log_file, CAST(local_time AS DATE) AS log_date, client, ident, remote_user, method, url,
        protocol, CAST(status AS INT) AS status, TRY_CAST(bytes_sent AS BIGINT) AS bytes_sent,

@@ -120,6 +120,31 @@ def test_heavy_hitter_never_collapses_hot_key(spark):
     assert got == {"hot": 300.0}
 
 
+def test_heavy_hitter_summary_bounds_with_few_counters(spark):
+    # Made-up traffic: five heavy clients of different weights and a long tail,
+    # summarised with only 20 counters per task so that reductions happen.
+    rows, i = [], 0
+    for client, n in (("a", 900), ("b", 500), ("c", 300), ("d", 120), ("e", 60)):
+        for _ in range(n):
+            rows.append((i, "f", f"{client} - - {T} \"GET / HTTP/1.1\" 200 1"))
+            i += 1
+    for k in range(3000):
+        rows.append((i, "f", f"t{k % 1500} - - {T} \"GET / HTTP/1.1\" 200 1"))
+        i += 1
+    df = spark.createDataFrame(rows, "line_id long, log_file string, line string").repartition(4)
+    n_total, counters, share = len(rows), 20, 0.02
+    got = {r.client: r.requests for r in weblogs.heavy_hitter_clients(df, share, counters).collect()}
+    exact = {"a": 900, "b": 500, "c": 300, "d": 120, "e": 60}
+    slack = n_total / (counters + 1)
+    for client, count in exact.items():
+        if count >= share * n_total:
+            assert client in got
+    for client, est in got.items():
+        true = exact.get(client, 2)
+        assert true - slack <= est <= true
+        assert true >= share * n_total - slack
+
+
 CASES = [
     ("parse_access_lines", S.PARSE_ACCESS_LINES_SQL),
     ("parse_access_lines_blank", S.PARSE_ACCESS_LINES_BLANK_SQL),
@@ -141,7 +166,6 @@ CASES = [
     ("hourly_requests_by_status", S.HOURLY_REQUESTS_BY_STATUS_SQL),
     ("daily_requests_by_client", S.DAILY_REQUESTS_BY_CLIENT_SQL),
     ("access_log_report_of_table", S.ACCESS_LOG_REPORT_SQL),
-    ("heavy_hitter_clients", S.HEAVY_HITTER_CLIENTS_SQL),
     ("access_log_ingest", S.ACCESS_LOG_INGEST_SQL),
 ]
 
@@ -186,3 +210,14 @@ def test_ingest_rerun_replaces_instead_of_appending(spark, scratch):
     got = {r.line_id: r for r in typed.collect()}
     assert got[1].status == 304 and got[1].bytes_sent is None and got[0].bytes_sent == 12
     assert str(got[0].log_date) == "2024-01-05"
+
+
+def test_heavy_hitters_meet_their_guarantees(spark, medium_dir):
+    got = {r.client: r.requests for r in J.heavy_hitter_clients(spark, medium_dir).collect()}
+    exact = {r.client: r.requests for r in J.requests_by_client(spark, medium_dir).collect() if r.client != ""}
+    n = sum(exact.values())
+    for client, count in exact.items():
+        if count >= 0.01 * n:
+            assert client in got and abs(got[client] - count) <= 0.05 * count
+        if count < 0.005 * n:
+            assert client not in got
