@@ -25,7 +25,6 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -126,24 +125,35 @@ def one_hot_layout(training: DataFrame, model: PipelineModel) -> DataFrame:
     return positions.unionByName(holidays)
 
 
+# Storage layout of an ML vector (its SQL type): 0 = sparse, 1 = dense.
+_VECTOR_LAYOUT = "struct<type:tinyint,size:int,indices:array<int>,values:array<double>>"
+
+
 def with_sparse_parts(df: DataFrame, keep, vector_column: str = "features") -> DataFrame:
     """``keep`` columns plus size, indices and values of a vector column.
 
-    The vector is turned into an array once (its own projection), then the
-    non-zero positions are listed and their values looked up.
+    The vector is read through its own storage layout (sparse: size, indices,
+    values; dense: values), so the work per row follows the number of stored
+    entries, not the vector's width: a one-hot vector over a million stores
+    costs as little as one over ten.  Explicit zeros are dropped.
     """
-    dense = df.select(*keep, vector_to_array(F.col(vector_column)).alias("_dense"))
-    arr = F.col("_dense")
-    nonzero = dense.select(
-        *keep,
-        "_dense",
-        F.filter(F.sequence(F.lit(0), F.size(arr) - 1), lambda i: F.element_at(arr, i + 1) != 0.0).alias("indices"),
+    layout = F.from_json(F.to_json(F.struct(F.col(vector_column).alias("v"))), f"v {_VECTOR_LAYOUT}").getField("v")
+    stored = df.select(*keep, layout.alias("_vec"))
+    v = F.col("_vec")
+    sparse = v.getField("type") == 0
+    size = F.when(sparse, v.getField("size")).otherwise(F.size(v.getField("values")))
+    positions = F.when(sparse, v.getField("indices")).otherwise(
+        F.sequence(F.lit(0), F.size(v.getField("values")) - 1)
+    )
+    pairs = F.filter(
+        F.arrays_zip(positions.alias("i"), v.getField("values").alias("x")), lambda e: e["x"] != 0.0
     )
-    return nonzero.select(
+    entries = stored.select(*keep, size.alias("size"), pairs.alias("_pairs"))
+    return entries.select(
         *keep,
-        F.size(arr).alias("size"),
-        "indices",
-        F.transform(F.col("indices"), lambda i: F.element_at(arr, i + 1)).alias("values"),
+        "size",
+        F.transform(F.col("_pairs"), lambda e: e["i"]).alias("indices"),
+        F.transform(F.col("_pairs"), lambda e: e["x"]).alias("values"),
     )
 
 
@@ -156,12 +166,15 @@ def feature_vectors(training: DataFrame, model: PipelineModel) -> DataFrame:
 def fit_plain_linear(vectors: DataFrame) -> DataFrame:
     """Ordinary least squares on the vectors: (term, coefficient) rows.
 
-    One pass over the data builds the normal equations (partial sums per task,
-    merged in a tree), solved on the driver; constant-zero positions get 0.
+    Up to 4096 features one pass over the data builds the normal equations
+    (partial sums per task, merged in a tree), solved exactly on the driver;
+    constant-zero positions get 0.  Wider vectors (many stores) are solved
+    iteratively with L-BFGS to a tight tolerance, each iteration one
+    distributed pass.
     """
     lr = LinearRegression(
         featuresCol="features", labelCol="label", regParam=0.0, elasticNetParam=0.0,
-        fitIntercept=True, standardization=False, solver="normal",
+        fitIntercept=True, standardization=False, solver="auto", maxIter=1000, tol=1e-10,
     )
     fitted = lr.fit(vectors)
     spark = vectors.sparkSession
