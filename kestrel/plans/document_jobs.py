@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import accounts, documents
 from kestrel.session import fresh_folder, table_path
-from kestrel.sources.documents import scan_documents, write_documents
+from kestrel.sources.documents import compact_documents, scan_documents, write_documents
 from kestrel.sources.text import write_pairs_text
 
 log = logging.getLogger(__name__)
@@ -149,3 +149,16 @@ def upsert_account_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     changed = records.withColumn("balance", F.when(older, F.col("balance") + 1).otherwise(F.col("balance")))
     write_documents(changed, target, id_column="_id")
     return scan_documents(spark, target).select(*ACCOUNT_DOC_COLUMNS)
+
+
+def compact_account_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keyed writes and a rewrite of the accounts, then compaction to current documents."""
+    target = fresh_folder(spark, "accounts_keyed")
+    records = account_docs(spark, tables_dir)
+    write_documents(records, target, id_column="_id")
+    older = F.col("age").isNull() | (F.col("age") > 60)
+    changed = records.withColumn("balance", F.when(older, F.col("balance") + 1).otherwise(F.col("balance")))
+    write_documents(changed, target, id_column="_id")
+    compacted = fresh_folder(spark, "accounts_compacted")
+    compact_documents(spark, target, compacted)
+    return scan_documents(spark, compacted).select(*ACCOUNT_DOC_COLUMNS)
