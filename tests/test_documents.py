@@ -26,6 +26,7 @@ CASES = [
     ("city_counts_export", S.CITY_COUNTS_EXPORT_SQL),
     ("account_write_readback", S.ACCOUNT_WRITE_READBACK_SQL),
     ("upsert_account_documents", S.UPSERT_ACCOUNT_DOCUMENTS_SQL),
+    ("compact_account_documents", S.UPSERT_ACCOUNT_DOCUMENTS_SQL),
     ("account_json_quarantine", S.ACCOUNT_JSON_QUARANTINE_SQL),
     ("parse_account_json_strings", S.PARSE_ACCOUNT_JSON_STRINGS_SQL),
     ("account_json_profile", S.ACCOUNT_JSON_PROFILE_SQL),
