@@ -25,7 +25,9 @@ def main(argv=None) -> None:
     args = parser.parse_args(argv)
     module_name, _, function_name = args.job.rpartition(".")
     job = getattr(importlib.import_module(f"kestrel.plans.{module_name}"), function_name)
-    spark = SparkSession.builder.appName(f"kestrel {args.job}").getOrCreate()
+    # A batch run needs no web UI; keep it off unless the caller set it.
+    builder = SparkSession.builder.appName(f"kestrel {args.job}")
+    spark = builder.config("spark.ui.enabled", "false").getOrCreate()
     result = job(spark, args.tables_dir)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)

@@ -175,6 +175,7 @@ def test_forecast_exports_every_raw_id(spark, medium_dir, scratch):
 
 
 def test_rows_dropped_lists_failed_columns_in_order(spark):
+    # Made-up sales rows, some with deliberately unreadable fields.
     train = spark.createDataFrame(
         [("1", "2", "2015-07-09", "100", "5", "1", "0", "0", "0"),
          ("1", "x", "09/07/2015", None, "5", "1.0", "0", "0", "0"),

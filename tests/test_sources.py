@@ -13,6 +13,7 @@ from kestrel.sources.views import query_view, records_frame
 
 
 def test_text_folder_strips_lf_and_crlf(spark, scratch):
+    # Made-up file contents for the test.
     os.makedirs(os.path.join(scratch, "srv"))
     with open(os.path.join(scratch, "srv", "access_log.1"), "wb") as f:
         f.write(b"a\r\nb\r\n\r\nc\r\r\n")

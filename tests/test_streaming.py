@@ -7,6 +7,7 @@ import os
 from kestrel.operators import weblogs
 from kestrel.streaming import access_stream, message_stream
 
+# Made-up log lines and messages for the test.
 T = "[05/Jan/2024:16:05:49 -0800]"
 
 

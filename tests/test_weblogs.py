@@ -14,6 +14,8 @@ from kestrel.plans import weblog_jobs as J
 from .conftest import assert_same_rows
 
 T = "[05/Jan/2024:16:05:49 -0800]"
+# Made-up log lines for the test: addresses, hosts and agents are invented,
+# and some lines are deliberately broken.
 EDGE_LINES = [
     (f'192.0.2.1 - - {T} "GET /a?b=1 HTTP/1.1" 200 12', True),
     (f'a.example.org - kim {T} "POST /a HTTP/1.0" 304 - "-" "agent/1 (x)"', True),
