@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import argparse
 import importlib
+import logging
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +24,9 @@ def main(argv=None) -> None:
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--rows", type=int, default=20, help="rows to show without --out")
     args = parser.parse_args(argv)
+    # Jobs report sizes, inferred schemas and holdout metrics through logging.
+    logging.basicConfig(level=logging.WARNING, format="%(asctime)s %(name)s %(message)s")
+    logging.getLogger("kestrel").setLevel(logging.INFO)
     module_name, _, function_name = args.job.rpartition(".")
     job = getattr(importlib.import_module(f"kestrel.plans.{module_name}"), function_name)
     # A batch run needs no web UI; keep it off unless the caller set it.
