@@ -168,3 +168,27 @@ def test_collections_in_another_format(spark, scratch):
     write_documents(recs, target, fmt="json")
     got = sorted((r._id, r.n) for r in scan_documents(spark, target, F.col("n") > 5, fmt="json").collect())
     assert got == [("2", 6)]
+
+
+def test_json_rows_match_python_brute_force(spark, medium_dir):
+    import json
+
+    import duckdb
+
+    path = os.path.join(medium_dir, "account_json.parquet")
+    raw = duckdb.sql(f"SELECT line_id, body FROM '{path}'").fetchall()
+    got = {r.line_id: r for r in J.parse_account_json_strings(spark, medium_dir).collect()}
+    for line_id, body in raw:
+        try:
+            obj = json.loads(body)
+        except ValueError:
+            obj = None
+        row = got[line_id]
+        assert row.valid is isinstance(obj, dict)
+        if row.valid:
+            for column in ("account_number", "age", "firstname", "email", "phone"):
+                value = obj.get(column)
+                expected = value if value is None or isinstance(value, str) else json.dumps(value)
+                assert getattr(row, column) == expected
+            balance = obj.get("balance")
+            assert row.balance == (float(balance) if isinstance(balance, (int, float)) else None)

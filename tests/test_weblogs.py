@@ -223,3 +223,35 @@ def test_heavy_hitters_meet_their_guarantees(spark, medium_dir):
             assert client in got and abs(got[client] - count) <= 0.05 * count
         if count < 0.005 * n:
             assert client not in got
+
+
+def test_parse_and_times_match_python_brute_force(spark, medium_dir):
+    import datetime
+    import os
+    import re
+
+    import duckdb
+
+    from kestrel.functions.accesslog import LINE_GRAMMAR
+
+    pattern = re.compile(LINE_GRAMMAR)
+    raw = duckdb.sql(f"SELECT line_id, line FROM '{os.path.join(medium_dir, 'access_log.parquet')}'").fetchall()
+    parsed = {r.line_id: r for r in J.parse_access_lines(spark, medium_dir).collect()}
+    times = {r.line_id: r.local_time for r in J.parse_access_times(spark, medium_dir).collect()}
+    for line_id, line in raw:
+        text = line[:-1] if line.endswith("\r") else line
+        m = pattern.match(text)
+        ok = m is not None and m.end() == len(text)
+        row = parsed[line_id]
+        assert row.parsed is ok, text
+        if not ok:
+            assert times[line_id] is None
+            continue
+        groups = m.groups()
+        assert (row.client, row.method, row.status, row.bytes_sent) == (groups[0], groups[4], groups[7], groups[8])
+        assert row.url == (groups[5] or None)
+        try:
+            local = datetime.datetime.strptime(row.time_text, "%d/%b/%Y:%H:%M:%S %z").replace(tzinfo=None)
+        except ValueError:
+            local = None
+        assert times[line_id] == local, row.time_text
