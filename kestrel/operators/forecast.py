@@ -194,7 +194,12 @@ def linear_candidate(params: dict) -> LinearRegression:
 
 
 def forest_candidate(params: dict, seed: int = 7) -> RandomForestRegressor:
-    return RandomForestRegressor(featuresCol="features", labelCol="label", seed=seed, **params)
+    """A seeded forest.  Node ids are cached between levels (the same trees,
+    grown faster); when the session has a checkpoint folder the cache is
+    checkpointed there every 10 levels, which cuts the lineage of deep trees."""
+    return RandomForestRegressor(
+        featuresCol="features", labelCol="label", seed=seed, cacheNodeIds=True, **params
+    )
 
 
 def rmse(predictions: DataFrame) -> float:
