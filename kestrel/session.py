@@ -77,7 +77,8 @@ def scale_settings(input_bytes: int, cores: int, target_partition_bytes: int = 1
     Shuffle partitions are sized so each holds about ``target_partition_bytes``
     of input (at least one wave of tasks over all cores); adaptive execution
     then coalesces small partitions and splits skewed join partitions at run
-    time.  Apply the result when building the session.
+    time.  Streaming state is kept in RocksDB.  Apply the result when
+    building the session.
     """
     partitions = max(cores, -(-input_bytes // target_partition_bytes))
     return {
@@ -87,4 +88,9 @@ def scale_settings(input_bytes: int, cores: int, target_partition_bytes: int = 1
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        # Streaming state (seen document ids, running counts) on local disk
+        # instead of the JVM heap, so large id sets do not exhaust memory.
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
     }
