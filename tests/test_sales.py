@@ -198,3 +198,14 @@ def test_rows_dropped_lists_failed_columns_in_order(spark):
     ], key=repr)
     assert sales.prepare_training(train).count() == 2
     assert sales.prepare_scoring(test).count() == 1
+
+
+def test_forest_forecast_laws(spark, medium_dir):
+    train, test = J.raw_train(spark, medium_dir), J.raw_test(spark, medium_dir)
+    result = J.forecast_sales(train, test, "forest")
+    assert result.metrics.collect()[0].r2 >= 0.4
+    labels = sales.prepare_training(train).agg(F.min("label"), F.max("label")).collect()[0]
+    kept = {r.Id for r in sales.prepare_scoring(test).select("Id").distinct().collect()}
+    rows = result.predictions.collect()
+    assert all(r.Id is not None for r in rows)
+    assert all(labels[0] <= r.Sales <= labels[1] for r in rows if r.Id in kept)
