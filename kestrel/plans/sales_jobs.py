@@ -126,9 +126,14 @@ def model_inputs(train_raw: DataFrame, spread: bool = False) -> SalesModelInputs
 
 def fit_sales_forest(spark: SparkSession, tables_dir: str, num_trees: int = 20, max_depth: int = 5) -> DataFrame:
     inputs = model_inputs(raw_train(spark, tables_dir), spread=True)
-    model = forecast.forest_candidate({"numTrees": num_trees, "maxDepth": max_depth}).fit(
-        forecast.train_side(inputs.vectors)
-    )
+    try:
+        model = forecast.forest_candidate({"numTrees": num_trees, "maxDepth": max_depth}).fit(
+            forecast.train_side(inputs.vectors)
+        )
+    finally:
+        inputs.release()
+    # The holdout rows are re-derived from the table when the result is read;
+    # the cached vectors only serve the fit.
     held = forecast.holdout_side(inputs.vectors)
     return model.transform(held).select(
         F.col("raw_Store").alias("Store"), F.col("raw_Date").alias("Date"), "label", "prediction"
@@ -169,7 +174,10 @@ def _refit(inputs: SalesModelInputs, kind: str, tuning: forecast.Tuning):
 
 def sales_holdout_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     inputs = model_inputs(raw_train(spark, tables_dir))
-    model = _refit(inputs, "linear", _tune(inputs, "linear"))
+    try:
+        model = _refit(inputs, "linear", _tune(inputs, "linear"))
+    finally:
+        inputs.release()
     return forecast.holdout_metrics(model.transform(forecast.holdout_side(inputs.vectors)))
 
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 MESSAGE_COLUMNS = ("_id", "event_time", "level", "facility", "message")
+# Columns of an incoming message document that the table is built from.
+SOURCE_COLUMNS = ("_id", "timestamp", "level", "facility", "message")
 
 
 def message_event_time(text: Column) -> Column:
@@ -35,6 +37,28 @@ def typed_messages(docs: DataFrame) -> DataFrame:
     )
 
 
+def _first_per_id_in_batch(batches):
+    """Keep the first row of each _id within each Arrow batch of a task.
+
+    Memory stays at one batch, and an id repeated many times in a micro-batch
+    (a re-delivered document) leaves each task at most once per Arrow batch.
+    """
+    for pdf in batches:
+        yield pdf.drop_duplicates(subset="_id", keep="first")
+
+
+def combine_repeated_ids(docs: DataFrame) -> DataFrame:
+    """The five source columns with repeated _ids thinned out inside each task.
+
+    Streaming de-duplication shuffles rows by _id before its state lookup and
+    has no map-side combine, so without this step every copy of a hot id
+    would land in one task.  Thinning happens per Arrow batch inside the
+    task that read the rows; no rows move.
+    """
+    pre = docs.select(*SOURCE_COLUMNS)
+    return pre.mapInPandas(_first_per_id_in_batch, schema=pre.schema)
+
+
 def ingest_message_stream(
     docs: DataFrame,
     table_dir: str,
@@ -43,12 +67,15 @@ def ingest_message_stream(
 ) -> StreamingQuery:
     """Append each new document once, dropping any _id seen before.
 
-    ``dropDuplicates("_id")`` keeps the ids already stored in the streaming
-    state (checkpointed, restored on restart, partitioned by id hash across
-    the shuffle partitions); the file sink commits each micro-batch atomically
-    through its metadata log, so a replayed batch is never stored twice.
+    Repeated ids are first thinned out inside each reading task
+    (:func:`combine_repeated_ids`), so a hot id sends few rows into the
+    shuffle.  ``dropDuplicates("_id")`` then keeps the ids already stored in
+    the streaming state (checkpointed, restored on restart, partitioned by id
+    hash across the shuffle partitions); the file sink commits each
+    micro-batch atomically through its metadata log, so a replayed batch is
+    never stored twice.
     """
-    deduped = typed_messages(docs).dropDuplicates(["_id"])
+    deduped = typed_messages(combine_repeated_ids(docs)).dropDuplicates(["_id"])
     writer = (
         deduped.writeStream.format("parquet")
         .option("path", table_dir)

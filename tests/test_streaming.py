@@ -97,3 +97,30 @@ def test_status_counts_from_arriving_text_files(spark, scratch):
     run()
     got = {r.status: r.requests for r in access_stream.read_counts(spark, result).collect()}
     assert got == {"200": 1, "0": 2, "404": 1}
+
+
+def test_message_ingest_with_a_hot_id(spark, scratch):
+    source = os.path.join(scratch, "src")
+    table, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    schema = "_id string, timestamp string, level bigint, facility string, message string"
+    # Made-up messages: one id re-delivered thousands of times, plus a null level.
+    hot = [("hot", "2025-06-01 10:00:00.000", 3, "f", "again")] * 3000
+    rest = [(f"id{i}", "2025-06-01 10:00:00.000", i if i % 2 else None, "f", "m") for i in range(20)]
+    spark.createDataFrame(hot[:1500] + rest, schema).repartition(3).write.parquet(os.path.join(source, "a"))
+    spark.createDataFrame(hot[1500:] + rest[:5], schema).repartition(2).write.parquet(os.path.join(source, "b"))
+    docs = spark.readStream.schema(schema).parquet(os.path.join(source, "*"))
+    message_stream.ingest_message_stream(docs, table, ckpt).awaitTermination()
+    rows = message_stream.read_messages(spark, table).collect()
+    assert sorted(r._id for r in rows) == sorted(["hot"] + [f"id{i}" for i in range(20)])
+    levels = {r._id: r.level for r in rows}
+    assert levels["id1"] == 1 and levels["id2"] is None
+
+
+def test_repeated_ids_are_thinned_before_the_shuffle(spark):
+    schema = "_id string, timestamp string, level bigint, facility string, message string"
+    # Made-up messages for the test.
+    rows = [("x", "t", 1, "f", "m")] * 500 + [("y", "t", None, "f", "m"), ("z", None, 2, None, None)]
+    df = spark.createDataFrame(rows, schema).coalesce(1)
+    thinned = message_stream.combine_repeated_ids(df)
+    got = sorted(tuple(r) for r in thinned.collect())
+    assert got == [("x", "t", 1, "f", "m"), ("y", "t", None, "f", "m"), ("z", None, 2, None, None)]
