@@ -111,6 +111,10 @@ def heavy_hitter_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- ingest
 
+# Values of the ``kind`` partition column of ingested rows.
+TYPED = "typed"
+QUARANTINE = "quarantine"
+
 TYPED_ACCESS_COLUMNS = (
     "line_id",
     "log_file",
@@ -153,58 +157,61 @@ def typed_access_rows(lines: DataFrame) -> DataFrame:
     )
 
 
-def ingest_access_log(lines: DataFrame, table_dir: str, quarantine_dir: str) -> str:
-    """Batch ingest into a typed table partitioned by log_date plus a quarantine.
+def ingest_rows(lines: DataFrame) -> DataFrame:
+    """Typed and quarantined lines as one set of rows, told apart by ``kind``.
 
-    Each run writes a new snapshot of both outputs (see
-    :mod:`kestrel.sources.snapshots`) and readers take the latest, so running
-    the job again on the same input leaves the same rows, not twice as many,
-    without deleting anything.  There is no shuffle: each task writes one file
-    per log_date found in its split (log files are per day, so that is usually
-    one), which keeps a busy day spread over many writers instead of one.  The
-    quarantine is a second pass that only needs the match flag; caching the
-    typed rows instead would hold a copy of the whole input on executor disks.
-    Returns the snapshot name.
+    kind is 'typed' for a parsed line (typed columns set, ``line`` null) and
+    'quarantine' for a line that fails the grammar (only line_id, log_file and
+    the line without one trailing CR).  Stateless, so batch and streaming
+    ingest share it.
     """
     typed = typed_access_rows(lines)
-    table_snapshot = new_snapshot(table_dir)
-    name = table_snapshot.rsplit("/", 1)[1]
-    (
-        typed.where(F.col("parsed"))
-        .select(*TYPED_ACCESS_COLUMNS)
-        .write.mode("errorifexists")
-        .partitionBy("log_date")
-        .parquet(table_snapshot)
+    return typed.select(
+        F.when(F.col("parsed"), F.lit(TYPED)).otherwise(F.lit(QUARANTINE)).alias("kind"),
+        *TYPED_ACCESS_COLUMNS,
+        F.when(~F.col("parsed"), weblogs.strip_one_cr(F.col("line"))).alias("line"),
     )
-    (
-        typed.where(~F.col("parsed"))
-        .select("line_id", "log_file", weblogs.strip_one_cr(F.col("line")).alias("line"))
-        .write.mode("errorifexists")
-        .parquet(f"{quarantine_dir.rstrip('/')}/{name}")
-    )
-    return name
 
 
-def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The latest typed access table, in its declared column order."""
-    snapshot = latest_snapshot(spark, table_dir)
+def ingest_access_log(lines: DataFrame, out_dir: str) -> str:
+    """Batch ingest into a typed table partitioned by log_date plus a quarantine.
+
+    One scan and one parse per line: both kinds of rows are written together
+    as one snapshot partitioned by ``kind`` and ``log_date``, and the readers
+    (:func:`read_ingested`, :func:`read_quarantine`) prune to one kind.  Each
+    run writes a new snapshot (see :mod:`kestrel.sources.snapshots`) and
+    readers take the latest completed one, so running the job again on the
+    same input leaves the same rows, not twice as many, without deleting
+    anything; typed rows and quarantine become visible together.  There is no
+    shuffle: each task writes one file per (kind, log_date) found in its split
+    (log files are per day, so that is usually one or two), which keeps a busy
+    day spread over many writers instead of one.  Returns the snapshot name.
+    """
+    snapshot = new_snapshot(out_dir)
+    ingest_rows(lines).write.mode("errorifexists").partitionBy("kind", "log_date").parquet(snapshot)
+    return snapshot.rsplit("/", 1)[1]
+
+
+def _latest_kind(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
+    snapshot = latest_snapshot(spark, out_dir)
     if snapshot is None:
-        raise FileNotFoundError(f"no completed ingest under {table_dir}")
-    table = spark.read.parquet(snapshot).withColumn("log_date", F.col("log_date").cast("date"))
-    return table.select(*TYPED_ACCESS_COLUMNS)
+        raise FileNotFoundError(f"no completed ingest under {out_dir}")
+    return spark.read.parquet(snapshot).where(F.col("kind") == kind)
+
+
+def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The latest typed access table, in its declared column order."""
+    table = _latest_kind(spark, out_dir, TYPED)
+    return table.withColumn("log_date", F.col("log_date").cast("date")).select(*TYPED_ACCESS_COLUMNS)
 
 
-def read_quarantine(spark: SparkSession, quarantine_dir: str) -> DataFrame:
+def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     """The latest quarantine of unparsed lines."""
-    snapshot = latest_snapshot(spark, quarantine_dir)
-    if snapshot is None:
-        raise FileNotFoundError(f"no completed ingest under {quarantine_dir}")
-    return spark.read.parquet(snapshot).select("line_id", "log_file", "line")
+    return _latest_kind(spark, out_dir, QUARANTINE).select("line_id", "log_file", "line")
 
 
 def access_log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the line table and read the typed table back."""
     out = fresh_folder(spark, "access_log_ingest")
-    table_dir, quarantine_dir = f"{out}/typed", f"{out}/quarantine"
-    ingest_access_log(access_lines(spark, tables_dir), table_dir, quarantine_dir)
-    return read_ingested(spark, table_dir)
+    ingest_access_log(access_lines(spark, tables_dir), out)
+    return read_ingested(spark, out)

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kestrel.functions.accesslog import strip_one_cr
 from kestrel.operators import weblogs
-from kestrel.plans.weblog_jobs import TYPED_ACCESS_COLUMNS, typed_access_rows
+from kestrel.plans.weblog_jobs import QUARANTINE, TYPED, TYPED_ACCESS_COLUMNS, ingest_rows
 from kestrel.sources.snapshots import latest_snapshot, new_snapshot
 
 LINE_SCHEMA = "line_id BIGINT, log_file STRING, line STRING"
@@ -64,14 +64,8 @@ def ingest_access_stream(
     :func:`read_streamed_table` / :func:`read_streamed_quarantine`, which prune
     to one kind.  Late lines are kept; nothing depends on event-time order.
     """
-    typed = typed_access_rows(lines)
-    rows = typed.select(
-        F.when(F.col("parsed"), F.lit("typed")).otherwise(F.lit("quarantine")).alias("kind"),
-        *TYPED_ACCESS_COLUMNS,
-        F.when(~F.col("parsed"), strip_one_cr(F.col("line"))).alias("line"),
-    )
     writer = (
-        rows.writeStream.format("parquet")
+        ingest_rows(lines).writeStream.format("parquet")
         .partitionBy("kind", "log_date")
         .option("path", output_dir)
         .option("checkpointLocation", checkpoint_dir)
@@ -82,13 +76,13 @@ def ingest_access_stream(
 
 def read_streamed_table(spark: SparkSession, output_dir: str) -> DataFrame:
     """The typed rows written by :func:`ingest_access_stream`."""
-    table = spark.read.parquet(output_dir).where(F.col("kind") == "typed")
+    table = spark.read.parquet(output_dir).where(F.col("kind") == TYPED)
     return table.withColumn("log_date", F.col("log_date").cast("date")).select(*TYPED_ACCESS_COLUMNS)
 
 
 def read_streamed_quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
     """The unparsed lines written by :func:`ingest_access_stream`."""
-    table = spark.read.parquet(output_dir).where(F.col("kind") == "quarantine")
+    table = spark.read.parquet(output_dir).where(F.col("kind") == QUARANTINE)
     return table.select("line_id", "log_file", "line")
 
 

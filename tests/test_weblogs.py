@@ -202,11 +202,11 @@ def test_distinct_clients_estimate_within_five_percent(spark, medium_dir):
 def test_ingest_rerun_replaces_instead_of_appending(spark, scratch):
     rows = [(i, "f/access_log.1", line) for i, (line, _) in enumerate(EDGE_LINES)]
     lines = spark.createDataFrame(rows, "line_id long, log_file string, line string")
-    table, quarantine = f"{scratch}/typed", f"{scratch}/quarantine"
-    J.ingest_access_log(lines, table, quarantine)
-    J.ingest_access_log(lines, table, quarantine)
-    typed = J.read_ingested(spark, table)
-    bad = J.read_quarantine(spark, quarantine)
+    out = f"{scratch}/ingest"
+    J.ingest_access_log(lines, out)
+    J.ingest_access_log(lines, out)
+    typed = J.read_ingested(spark, out)
+    bad = J.read_quarantine(spark, out)
     assert typed.count() == sum(ok for _, ok in EDGE_LINES)
     assert bad.count() == sum(not ok for _, ok in EDGE_LINES)
     got = {r.line_id: r for r in typed.collect()}
