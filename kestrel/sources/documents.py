@@ -68,10 +68,13 @@ def scan_documents(
     """Every current document of the collection: ``_id`` and its fields.
 
     ``where`` is an optional predicate over the fields (no predicate means all
-    documents); it is pushed into the scan.  For collections that received
-    keyed writes, the latest version of each id wins; the resolution is a
-    grouped ``max_by`` combined partially inside each task.  Another data
-    source ``fmt`` is read with its ``options`` as is.
+    documents).  For collections that received keyed writes, the latest
+    version of each id wins; the resolution is a grouped ``max_by`` combined
+    partially inside each task, and ``where`` applies to the resolved
+    documents (a field predicate that only an older version meets must not
+    bring that version back), so only predicates on ``_id`` alone reach the
+    Parquet scan.  Without keyed writes the whole predicate is pushed into the
+    scan.  Another data source ``fmt`` is read with its ``options`` as is.
     """
     if fmt != "parquet":
         docs = spark.read.format(fmt).options(**(options or {})).load(path)

@@ -119,6 +119,18 @@ def test_keyed_write_replaces(spark, scratch):
     assert got == {"1": 5, "2": 7, "3": 8}
     matching = scan_documents(spark, target, F.col("n") > 6).collect()
     assert sorted(r._id for r in matching) == ["2", "3"]
+    # A predicate that only an older version meets must not bring it back.
+    assert scan_documents(spark, target, F.col("n") == 6).count() == 0
+
+
+def test_id_predicate_reaches_the_scan_of_a_keyed_collection(spark, scratch):
+    target = os.path.join(scratch, "k")
+    write_documents(spark.createDataFrame([("1", 5), ("2", 6)], "_id string, n int"), target, id_column="_id")
+    write_documents(spark.createDataFrame([("2", 7)], "_id string, n int"), target, id_column="_id")
+    scan = scan_documents(spark, target, F.col("_id") == "2")
+    plan = scan._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(_id), EqualTo(_id,2)]" in plan
+    assert [tuple(r) for r in scan.collect()] == [("2", 7)]
 
 
 def test_first_city_edge_cases(spark):
