@@ -15,7 +15,7 @@ one reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions.accesslog import (
@@ -25,6 +25,7 @@ from kestrel.functions.accesslog import (
     utc_hour_start,
     with_access_fields,
 )
+from kestrel.session import checkpoint_root
 
 UNPARSED_STATUS = "0"
 UNPARSED_CLIENT = ""
@@ -143,10 +144,49 @@ def bad_access_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_access_lines(lines: DataFrame) -> DataFrame:
-    """(log_file, line) pairs occurring at least twice, with their occurrences."""
+# Most candidate keys :func:`duplicate_access_lines` broadcasts (16-byte
+# digests, about 32 MB before hashing); beyond it the lines are grouped directly.
+DUPLICATE_BROADCAST_KEYS = 2_000_000
+
+
+def _file_line_digest(log_file: Column, line: Column) -> Column:
+    """16-byte md5 of (log_file, line); equal pairs always share a digest."""
+    return F.unhex(F.md5(F.concat_ws("\u0000", log_file, line)))
+
+
+def duplicate_access_lines(lines: DataFrame, broadcast_keys: int = DUPLICATE_BROADCAST_KEYS) -> DataFrame:
+    """(log_file, line) pairs occurring at least twice, with their occurrences.
+
+    Log lines are nearly all distinct, so grouping on the text would shuffle
+    the whole log.  Instead a first pass groups a 16-byte digest of each
+    (log_file, line) and keeps the digests seen more than once; that set is
+    checkpointed to the session's checkpoint folder and counted.  When it
+    holds at most ``broadcast_keys`` digests it is broadcast, and only the
+    lines whose digest is in it are grouped on their actual text, which also
+    makes the result exact whatever digests collide.  A larger set (a log
+    that is mostly repeated lines) falls back to grouping all lines directly.
+    Both groupings combine partial counts inside each task first.
+    """
     keyed = lines.select("log_file", strip_one_cr(F.col("line")).alias("line"))
-    counts = keyed.groupBy("log_file", "line").agg(F.count(F.lit(1)).alias("occurrences"))
+    digest = _file_line_digest(F.col("log_file"), F.col("line"))
+    checkpoint_root(lines.sparkSession)
+    repeated = (
+        keyed.select(digest.alias("_digest"))
+        .groupBy("_digest")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > 1)
+        .select("_digest")
+        .checkpoint(eager=True)
+    )
+    if repeated.count() <= broadcast_keys:
+        candidates = (
+            keyed.withColumn("_digest", digest)
+            .join(F.broadcast(repeated), "_digest", "left_semi")
+            .select("log_file", "line")
+        )
+    else:
+        candidates = keyed
+    counts = candidates.groupBy("log_file", "line").agg(F.count(F.lit(1)).alias("occurrences"))
     return counts.where(F.col("occurrences") > 1)
 
 

@@ -78,7 +78,10 @@ def bad_access_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_access_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return weblogs.duplicate_access_lines(access_lines(spark, tables_dir))
+    # Digesting a line is light work, so the scan is used as stored: spreading
+    # a one-split table would shuffle the very text the digests avoid moving.
+    lines = read_table(spark, tables_dir, "access_log").select("log_file", "line")
+    return weblogs.duplicate_access_lines(lines)
 
 
 def split_request_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -255,3 +255,22 @@ def test_parse_and_times_match_python_brute_force(spark, medium_dir):
         except ValueError:
             local = None
         assert times[line_id] == local, row.time_text
+
+
+def test_duplicates_by_digest_equal_direct_grouping(spark):
+    # Made-up lines: CRLF copies, empty lines, case and spacing variants, and
+    # the same text in two files.
+    texts = ["a b", "a b\r", "A b", "a  b", "", "", "\r", "x", "x", "x", "y"]
+    rows = [(i, "f1", t) for i, t in enumerate(texts)] + [(100, "f2", "a b"), (101, "f2", "y"), (102, "f2", "y")]
+    lines = spark.createDataFrame(rows, "line_id long, log_file string, line string").repartition(3)
+    want = {("f1", "a b"): 2, ("f1", ""): 3, ("f1", "x"): 3, ("f2", "y"): 2}
+    for limit in (weblogs.DUPLICATE_BROADCAST_KEYS, 0):
+        got = {(r.log_file, r.line): r.occurrences for r in weblogs.duplicate_access_lines(lines, limit).collect()}
+        assert got == want
+
+
+def test_duplicates_shuffle_only_candidate_lines(spark):
+    rows = [(i, "f", f"line {i % 7}") for i in range(50)]
+    lines = spark.createDataFrame(rows, "line_id long, log_file string, line string")
+    plan = weblogs.duplicate_access_lines(lines)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
