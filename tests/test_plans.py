@@ -40,3 +40,10 @@ def test_complete_predictions_has_no_full_outer_join(spark, medium_dir):
     assert "FullOuter" not in plan
     assert "LeftOuter" in plan or "BroadcastHashJoin" in plan
     assert "EvalPython" not in plan
+
+
+def test_ingest_scans_and_parses_each_line_once(spark, medium_dir):
+    rows = weblog_jobs.ingest_rows(weblog_jobs.access_lines(spark, medium_dir))
+    plan = _executed(rows)
+    assert plan.count("FileScan parquet") == 1
+    assert plan.count("regexp_replace") == 1
