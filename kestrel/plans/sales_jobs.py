@@ -176,9 +176,12 @@ def sales_holdout_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     inputs = model_inputs(raw_train(spark, tables_dir))
     try:
         model = _refit(inputs, "linear", _tune(inputs, "linear"))
+        metrics = forecast.holdout_metrics(model.transform(forecast.holdout_side(inputs.vectors)))
+        # One row, computed while the holdout vectors are still cached.
+        rows = metrics.collect()
     finally:
         inputs.release()
-    return forecast.holdout_metrics(model.transform(forecast.holdout_side(inputs.vectors)))
+    return spark.createDataFrame(rows, metrics.schema)
 
 
 def score_rows(encoding, model, scoring: DataFrame) -> DataFrame:
