@@ -37,14 +37,19 @@ def typed_messages(docs: DataFrame) -> DataFrame:
     )
 
 
-def _first_per_id_in_batch(batches):
-    """Keep the first row of each _id within each Arrow batch of a task.
+def _first_per_id_in_batch():
+    """A function keeping the first row of each _id within each Arrow batch.
 
     Memory stays at one batch, and an id repeated many times in a micro-batch
     (a re-delivered document) leaves each task at most once per Arrow batch.
+    Built as a closure so it travels to the Python workers by value.
     """
-    for pdf in batches:
-        yield pdf.drop_duplicates(subset="_id", keep="first")
+
+    def thin(batches):
+        for pdf in batches:
+            yield pdf.drop_duplicates(subset="_id", keep="first")
+
+    return thin
 
 
 def combine_repeated_ids(docs: DataFrame) -> DataFrame:
@@ -56,7 +61,7 @@ def combine_repeated_ids(docs: DataFrame) -> DataFrame:
     task that read the rows; no rows move.
     """
     pre = docs.select(*SOURCE_COLUMNS)
-    return pre.mapInPandas(_first_per_id_in_batch, schema=pre.schema)
+    return pre.mapInPandas(_first_per_id_in_batch(), schema=pre.schema)
 
 
 def ingest_message_stream(
