@@ -47,6 +47,11 @@ FOREST_GRID = {
     "maxDepth": (2, 4, 8),
     "numTrees": (20, 50, 100),
 }
+# Most candidate fits run at once.  Each fit merges its statistics on the
+# driver (a forest level up to its 256 MB node budget, a least-squares fit up
+# to a 4096 x 4096 normal matrix), so concurrency is capped by driver memory,
+# not by the size of the cluster.
+MAX_CONCURRENT_FITS = 8
 LINEAR_FIT_SHARE = 0.75
 FOREST_FIT_SHARE = 0.55
 DEFAULT_SEED = 12345
@@ -230,8 +235,9 @@ def tune(
     normally computed once with the vectors (see :func:`with_split_side`), so
     the cached rows serve every candidate without a second copy.  Up to
     ``parallelism`` candidates are fitted at once (default: as many as the
-    cluster has cores, at most one per candidate); each fit is itself a set of
-    distributed Spark jobs.
+    cluster has cores, at most one per candidate and at most
+    ``MAX_CONCURRENT_FITS``); each fit is itself a set of distributed Spark
+    jobs.
     """
     if INNER_FRACTION in vectors.columns and seed == DEFAULT_SEED:
         fraction = F.col(INNER_FRACTION)
@@ -241,7 +247,9 @@ def tune(
     fitting = vectors.where(side).select("features", "label")
     validation = vectors.where(~side).select("features", "label")
     candidates = _grid(grid)
-    workers = parallelism or min(len(candidates), vectors.sparkSession.sparkContext.defaultParallelism)
+    workers = parallelism or min(
+        len(candidates), vectors.sparkSession.sparkContext.defaultParallelism, MAX_CONCURRENT_FITS
+    )
 
     def evaluate(params):
         model = make_estimator(params).fit(fitting)
