@@ -83,9 +83,11 @@ def export_city_counts(docs: DataFrame, out: str) -> DataFrame:
 
     Logs one document and the collection size, writes the text folder (an
     existing folder is an error, never overwritten) and returns the counts,
-    which are cached: they hold one row per city.
+    which are cached: they hold one row per city.  The logged document is
+    any one (a plain limit reads as few splits as it can), not a full scan
+    for the smallest id.
     """
-    sample = documents.first_document(docs.select("_id", "address")).collect()
+    sample = docs.select("_id", "address").limit(1).collect()
     counts = documents.documents_per_first_city(docs).cache()
     total = counts.agg(F.sum("documents")).collect()[0][0] or 0
     log.info("collection size %d; first document %s", total, sample[0] if sample else None)
