@@ -17,27 +17,39 @@ from kestrel.sources.snapshots import latest_snapshot, new_snapshot
 LINE_SCHEMA = "line_id BIGINT, log_file STRING, line STRING"
 
 
-def read_line_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1,
+def _file_stream(spark: SparkSession, files_per_batch: int | None):
+    reader = spark.readStream
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader
+
+
+def read_line_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None,
                      source_format: str = "parquet") -> DataFrame:
-    """Stream of log-line rows from files arriving in ``source_dir``."""
+    """Stream of log-line rows from files arriving in ``source_dir``.
+
+    By default a micro-batch takes every file that arrived since the last
+    one, so throughput grows with the cluster; ``files_per_batch`` bounds the
+    size of a micro-batch (for example after a long stop).
+    """
     return (
-        spark.readStream.schema(LINE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
+        _file_stream(spark, files_per_batch)
+        .schema(LINE_SCHEMA)
         .format(source_format)
         .load(source_dir)
     )
 
 
-def read_text_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+def read_text_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream of (log_file, line) rows from raw log text files arriving in ``folder``.
 
     Lines are split on LF only and lose one trailing CR (CRLF files); log_file
     is the file's path as Spark reports it.  Suits the running counts, which
-    need no line position.
+    need no line position.  ``files_per_batch`` as in :func:`read_line_stream`.
     """
     raw = (
-        spark.readStream.option("lineSep", "\n")
-        .option("maxFilesPerTrigger", files_per_batch)
+        _file_stream(spark, files_per_batch)
+        .option("lineSep", "\n")
         .text(folder)
         .select(F.col("value"), F.col("_metadata.file_path").alias("log_file"))
     )
