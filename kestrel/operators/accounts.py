@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions.jsondocs import is_one_json_object, json_value_type
@@ -41,6 +41,29 @@ def account_json_quarantine(rows: DataFrame) -> DataFrame:
     return rows.where(~is_one_json_object(F.col("body"))).select("line_id", "body")
 
 
+_VALUE_KINDS = ("string", "double", "bigint", "boolean", "array", "struct")
+
+
+def _kind_flags():
+    """Per-key aggregates: whether any value of the key had each kind."""
+    return [F.max((F.col("t") == t).cast("int")).alias(t) for t in _VALUE_KINDS]
+
+
+def _field_type() -> Column:
+    """The inferred type of a key from its kind flags."""
+    numeric_only = (F.col("boolean") + F.col("array") + F.col("struct")) == 0
+    single_kind = (F.col("boolean") + F.col("array") + F.col("struct") + F.greatest("double", "bigint")) == 1
+    return (
+        F.when(F.col("string") == 1, "string")
+        .when(numeric_only & (F.col("double") == 1), "double")
+        .when(numeric_only & (F.col("bigint") == 1), "bigint")
+        .when(single_kind & (F.col("boolean") == 1), "boolean")
+        .when(single_kind & (F.col("array") == 1), "array")
+        .when(single_kind & (F.col("struct") == 1), "struct")
+        .otherwise("string")
+    )
+
+
 def infer_json_schema(rows: DataFrame) -> DataFrame:
     """One row per top-level key of the valid bodies and its inferred type.
 
@@ -55,21 +78,37 @@ def infer_json_schema(rows: DataFrame) -> DataFrame:
     pairs = valid.select(
         F.explode(F.from_json(F.col("body"), "MAP<STRING, VARIANT>")).alias("field", "value")
     ).select("field", json_value_type(F.col("value")).alias("t"))
-    flags = pairs.groupBy("field").agg(
-        *[F.max((F.col("t") == t).cast("int")).alias(t) for t in ("string", "double", "bigint", "boolean", "array", "struct")]
+    return pairs.groupBy("field").agg(*_kind_flags()).select("field", _field_type().alias("type"))
+
+
+def schema_and_invalid_count(rows: DataFrame) -> DataFrame:
+    """Inferred schema and number of invalid bodies from ONE pass over the bodies.
+
+    Rows ``(field, type, invalid_bodies)``: one per top-level key of the valid
+    bodies, typed as in :func:`infer_json_schema` (invalid_bodies 0), plus, when
+    any body is invalid, one row with a null field and type whose
+    invalid_bodies counts them.  Each valid body contributes its (key, kind)
+    pairs and each invalid body one marker pair to a single grouped
+    aggregation, combined partially inside each task; the result holds one
+    row per distinct key, small enough to read on the driver.
+    """
+    body = F.col("body")
+    entries = F.map_entries(F.from_json(body, "MAP<STRING, VARIANT>"))
+    key_kinds = F.transform(
+        entries, lambda e: F.struct(e["key"].alias("field"), json_value_type(e["value"]).alias("t"))
     )
-    numeric_only = (F.col("boolean") + F.col("array") + F.col("struct")) == 0
-    single_kind = (F.col("boolean") + F.col("array") + F.col("struct") + F.greatest("double", "bigint")) == 1
-    kind = (
-        F.when(F.col("string") == 1, "string")
-        .when(numeric_only & (F.col("double") == 1), "double")
-        .when(numeric_only & (F.col("bigint") == 1), "bigint")
-        .when(single_kind & (F.col("boolean") == 1), "boolean")
-        .when(single_kind & (F.col("array") == 1), "array")
-        .when(single_kind & (F.col("struct") == 1), "struct")
-        .otherwise("string")
+    marker = F.array(F.struct(F.lit(None).cast("string").alias("field"), F.lit("invalid").alias("t")))
+    pairs = rows.select(
+        F.inline(F.when(is_one_json_object(body), key_kinds).otherwise(marker))
+    )
+    grouped = pairs.groupBy("field").agg(
+        *_kind_flags(), F.count_if(F.col("t") == "invalid").alias("invalid_bodies")
+    )
+    return grouped.select(
+        "field",
+        F.when(F.col("field").isNotNull(), _field_type()).alias("type"),
+        "invalid_bodies",
     )
-    return flags.select("field", kind.alias("type"))
 
 
 def record_frequencies(typed: DataFrame, columns=ACCOUNT_COLUMNS) -> DataFrame:

@@ -117,11 +117,13 @@ def infer_account_json_schema(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def account_json_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    profile = accounts.profile_account_json(account_json(spark, tables_dir))
-    for row in profile.schema.orderBy("field").collect():
+    """Log the inferred schema and the invalid-body count (one pass), return record counts."""
+    rows = account_json(spark, tables_dir)
+    summary = accounts.schema_and_invalid_count(rows).collect()
+    for row in sorted((r for r in summary if r.field is not None), key=lambda r: r.field):
         log.info("inferred field %s: %s", row.field, row.type)
-    log.info("invalid bodies: %d", profile.invalid_bodies.collect()[0][0])
-    return profile.records
+    log.info("invalid bodies: %d", sum(r.invalid_bodies for r in summary if r.field is None))
+    return accounts.profile_account_json(rows).records
 
 
 def account_write_readback(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -204,3 +204,23 @@ def test_json_rows_match_python_brute_force(spark, medium_dir):
                 assert getattr(row, column) == expected
             balance = obj.get("balance")
             assert row.balance == (float(balance) if isinstance(balance, (int, float)) else None)
+
+
+def test_schema_and_invalid_count_in_one_pass(spark, bodies):
+    # Made-up bodies: every inference rule, an empty object and invalid text.
+    rows = [
+        (1, '{"i": 1, "f": 1, "s": "x", "n": null, "b": true, "arr": [1], "obj": {"k": 1}, "m": 1}'),
+        (2, '{"i": 2, "f": 2.5, "s": 3, "n": null, "b": false, "arr": [], "obj": {}, "m": "t"}'),
+        (3, '{"e": 1e3}'),
+        (4, "not json"),
+        (5, "{}"),
+        (6, '{"i": 3} trailing'),
+    ]
+    for df in (spark.createDataFrame(rows, "line_id long, body string"), bodies):
+        summary = accounts.schema_and_invalid_count(df).collect()
+        types = {r.field: r.type for r in summary if r.field is not None}
+        assert types == {r.field: r.type for r in accounts.infer_json_schema(df).collect()}
+        invalid = sum(r.invalid_bodies for r in summary if r.field is None)
+        assert invalid == accounts.account_json_quarantine(df).count()
+    valid_only = spark.createDataFrame([(1, '{"a": 1}')], "line_id long, body string")
+    assert [tuple(r) for r in accounts.schema_and_invalid_count(valid_only).collect()] == [("a", "bigint", 0)]
