@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import accounts, documents
-from kestrel.session import fresh_folder, table_path
+from kestrel.session import checkpoint_root, fresh_folder, table_path
 from kestrel.sources.documents import compact_documents, scan_documents, write_documents
 from kestrel.sources.text import write_pairs_text
 
@@ -82,13 +82,16 @@ def export_city_counts(docs: DataFrame, out: str) -> DataFrame:
     """Count documents per first-address city and write ``(city,count)`` lines.
 
     Logs one document and the collection size, writes the text folder (an
-    existing folder is an error, never overwritten) and returns the counts,
-    which are cached: they hold one row per city.  The logged document is
+    existing folder is an error, never overwritten) and returns the counts.
+    The counts (one row per city) are checkpointed to the session's
+    checkpoint folder, so the total, the write and the caller all reuse them
+    without recounting and without pinning executor memory.  The logged document is
     any one (a plain limit reads as few splits as it can), not a full scan
     for the smallest id.
     """
     sample = docs.select("_id", "address").limit(1).collect()
-    counts = documents.documents_per_first_city(docs).cache()
+    checkpoint_root(docs.sparkSession)
+    counts = documents.documents_per_first_city(docs).checkpoint()
     total = counts.agg(F.sum("documents")).collect()[0][0] or 0
     log.info("collection size %d; first document %s", total, sample[0] if sample else None)
     write_pairs_text(counts, "city", "documents", out, mode="errorifexists")
