@@ -124,3 +124,19 @@ def test_repeated_ids_are_thinned_before_the_shuffle(spark):
     thinned = message_stream.combine_repeated_ids(df)
     got = sorted(tuple(r) for r in thinned.collect())
     assert got == [("x", "t", 1, "f", "m"), ("y", "t", None, "f", "m"), ("z", None, 2, None, None)]
+
+
+def test_line_stream_takes_all_new_files_unless_bounded(spark, scratch):
+    source = os.path.join(scratch, "src")
+    for i in range(3):
+        _lines(spark, 10 * i, 2, 200).coalesce(1).write.parquet(os.path.join(source, f"f{i}"))
+    batches = {}
+    for bound in (None, 1):
+        result, ckpt = os.path.join(scratch, f"out{bound}"), os.path.join(scratch, f"ckpt{bound}")
+        lines = access_stream.read_line_stream(spark, os.path.join(source, "*"), files_per_batch=bound)
+        query = access_stream.status_counts_stream(lines, result, ckpt)
+        query.awaitTermination()
+        batches[bound] = sum(1 for p in query.recentProgress if p["numInputRows"] > 0)
+        got = {r.status: r.requests for r in access_stream.read_counts(spark, result).collect()}
+        assert got == {"200": 6, "0": 3}
+    assert batches == {None: 1, 1: 3}
