@@ -144,26 +144,31 @@ def bad_access_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-# Most candidate keys :func:`duplicate_access_lines` broadcasts (16-byte
-# digests, about 32 MB before hashing); beyond it the lines are grouped directly.
-DUPLICATE_BROADCAST_KEYS = 2_000_000
+# Most candidate keys :func:`duplicate_access_lines` broadcasts (8-byte
+# hashes, about 32 MB); beyond it the lines are grouped directly.
+DUPLICATE_BROADCAST_KEYS = 4_000_000
 
 
 def _file_line_digest(log_file: Column, line: Column) -> Column:
-    """16-byte md5 of (log_file, line); equal pairs always share a digest."""
-    return F.unhex(F.md5(F.concat_ws("\u0000", log_file, line)))
+    """64-bit hash of (log_file, line); equal pairs always share it.
+
+    Never null, so no null test is inferred and the hash is computed once
+    per line; a collision only adds a candidate that the exact regrouping
+    drops again.
+    """
+    return F.xxhash64(log_file, line)
 
 
 def duplicate_access_lines(lines: DataFrame, broadcast_keys: int = DUPLICATE_BROADCAST_KEYS) -> DataFrame:
     """(log_file, line) pairs occurring at least twice, with their occurrences.
 
     Log lines are nearly all distinct, so grouping on the text would shuffle
-    the whole log.  Instead a first pass groups a 16-byte digest of each
-    (log_file, line) and keeps the digests seen more than once; that set is
+    the whole log.  Instead a first pass groups a 64-bit hash of each
+    (log_file, line) and keeps the hashes seen more than once; that set is
     checkpointed to the session's checkpoint folder and counted.  When it
-    holds at most ``broadcast_keys`` digests it is broadcast, and only the
-    lines whose digest is in it are grouped on their actual text, which also
-    makes the result exact whatever digests collide.  A larger set (a log
+    holds at most ``broadcast_keys`` hashes it is broadcast, and only the
+    lines whose hash is in it are grouped on their actual text, which also
+    makes the result exact whatever hashes collide.  A larger set (a log
     that is mostly repeated lines) falls back to grouping all lines directly.
     Both groupings combine partial counts inside each task first.
     """

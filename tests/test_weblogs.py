@@ -257,7 +257,7 @@ def test_parse_and_times_match_python_brute_force(spark, medium_dir):
         assert times[line_id] == local, row.time_text
 
 
-def test_duplicates_by_digest_equal_direct_grouping(spark):
+def test_duplicates_by_hash_equal_direct_grouping(spark):
     # Made-up lines: CRLF copies, empty lines, case and spacing variants, and
     # the same text in two files.
     texts = ["a b", "a b\r", "A b", "a  b", "", "", "\r", "x", "x", "x", "y"]
@@ -274,3 +274,12 @@ def test_duplicates_shuffle_only_candidate_lines(spark):
     lines = spark.createDataFrame(rows, "line_id long, log_file string, line string")
     plan = weblogs.duplicate_access_lines(lines)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+
+
+def test_duplicates_stay_exact_when_every_hash_collides(spark, monkeypatch):
+    # Made-up lines; the hash is forced to one value so every line is a candidate.
+    monkeypatch.setattr(weblogs, "_file_line_digest", lambda log_file, line: F.lit(7).cast("long"))
+    rows = [(1, "f", "a"), (2, "f", "a"), (3, "f", "b"), (4, "g", "a")]
+    lines = spark.createDataFrame(rows, "line_id long, log_file string, line string")
+    got = [tuple(r) for r in weblogs.duplicate_access_lines(lines).collect()]
+    assert got == [("f", "a", 2)]
