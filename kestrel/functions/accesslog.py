@@ -123,14 +123,8 @@ TIME_SHAPE = (
 MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
 
-def log_time_columns(time_text: Column) -> dict[str, Column]:
-    """``local_time`` (wall clock, TIMESTAMP_NTZ) and ``event_time`` (instant).
-
-    The text must have the exact TIME_SHAPE and name a real calendar date and
-    time (no roll-over: day 32 or second 60 give null).  ``event_time`` is the
-    wall clock minus the offset, so ``-0800`` adds eight hours to reach UTC.  The
-    arithmetic is done on epoch seconds, so the session time zone plays no part.
-    """
+def _wall_clock(time_text: Column) -> Column:
+    """The text's wall-clock time as TIMESTAMP_NTZ; null unless it is valid."""
     ok = time_text.rlike(TIME_SHAPE)
 
     def num(start: int, length: int) -> Column:
@@ -141,18 +135,54 @@ def log_time_columns(time_text: Column) -> dict[str, Column]:
         "int"
     )
     hour, minute, second = num(13, 2), num(16, 2), num(19, 2)
-    sign = F.when(time_text.substr(22, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     off_h, off_m = num(23, 2), num(25, 2)
     valid_clock = (hour < 24) & (minute < 60) & (second < 60) & (off_h < 24) & (off_m < 60)
-    local = F.when(
+    return F.when(
         ok & valid_clock,
         F.try_make_timestamp_ntz(year, month, day, hour, minute, second),
     )
+
+
+def _instant(time_text: Column, local: Column) -> Column:
+    """The instant of a valid wall clock ``local`` read from ``time_text``."""
+
+    def num(start: int, length: int) -> Column:
+        return time_text.substr(start, length).try_cast("int")
+
+    hour, minute, second = num(13, 2), num(16, 2), num(19, 2)
+    sign = F.when(time_text.substr(22, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    off_h, off_m = num(23, 2), num(25, 2)
     days = F.datediff(F.to_date(local), F.lit("1970-01-01").cast("date")).cast("long")
     wall_seconds = days * 86400 + hour * 3600 + minute * 60 + second
     offset_seconds = sign * (off_h * 3600 + off_m * 60)
-    instant = F.when(local.isNotNull(), F.timestamp_seconds(wall_seconds - offset_seconds))
-    return {"local_time": local, "event_time": instant}
+    return F.when(local.isNotNull(), F.timestamp_seconds(wall_seconds - offset_seconds))
+
+
+def log_time_columns(time_text: Column) -> dict[str, Column]:
+    """``local_time`` (wall clock, TIMESTAMP_NTZ) and ``event_time`` (instant).
+
+    The text must have the exact TIME_SHAPE and name a real calendar date and
+    time (no roll-over: day 32 or second 60 give null).  ``event_time`` is the
+    wall clock minus the offset, so ``-0800`` adds eight hours to reach UTC.  The
+    arithmetic is done on epoch seconds, so the session time zone plays no part.
+    """
+    local = _wall_clock(time_text)
+    return {"local_time": local, "event_time": _instant(time_text, local)}
+
+
+def with_log_times(df: DataFrame, time_col: str = "time_text", keep=None) -> DataFrame:
+    """``keep`` columns plus ``local_time`` and ``event_time`` of ``time_col``.
+
+    As :func:`log_time_columns`, but the wall clock is materialised once per
+    row (behind the same generator barrier as the line parse), so filters on
+    the times do not repeat the shape check and calendar conversion.
+    """
+    keep = list(df.columns) if keep is None else list(keep)
+    carried = keep if time_col in keep else keep + [time_col]
+    staged = df.select(*carried, F.explode(F.array(_wall_clock(F.col(time_col)))).alias("local_time"))
+    return staged.select(
+        *keep, "local_time", _instant(F.col(time_col), F.col("local_time")).alias("event_time")
+    )
 
 
 def utc_hour_start(instant: Column) -> Column:

@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.accesslog import (
     ACCESS_FIELDS,
-    log_time_columns,
     strip_one_cr,
     utc_hour_start,
     with_access_fields,
+    with_log_times,
 )
 from kestrel.session import checkpoint_root
 
@@ -215,15 +215,12 @@ def split_request_lines(lines: DataFrame) -> DataFrame:
 
 def parse_access_times(lines: DataFrame) -> DataFrame:
     """line_id, local_time (wall clock) and event_time (instant) of each line."""
-    parsed = _with(lines, ["time_text"])
-    times = log_time_columns(F.col("time_text"))
-    return parsed.select("line_id", times["local_time"].alias("local_time"), times["event_time"].alias("event_time"))
+    return with_log_times(_with(lines, ["time_text"]), keep=["line_id"])
 
 
 def _timed(lines: DataFrame, fields) -> DataFrame:
     parsed = _with(lines, ["time_text", *fields], keep=()).where(F.col("parsed"))
-    times = log_time_columns(F.col("time_text"))
-    return parsed.select(*fields, times["local_time"].alias("local_time"), times["event_time"].alias("event_time"))
+    return with_log_times(parsed, keep=list(fields))
 
 
 def hourly_requests_by_status(lines: DataFrame) -> DataFrame:
