@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.functions.accesslog import ACCESS_FIELDS, log_time_columns, with_access_fields
+from kestrel.functions.accesslog import ACCESS_FIELDS, with_access_fields, with_log_times
 from kestrel.operators import weblogs
 from kestrel.session import fresh_folder, read_table, spread_small_input
 from kestrel.sources.snapshots import latest_snapshot, new_snapshot
@@ -145,18 +145,18 @@ def typed_access_rows(lines: DataFrame) -> DataFrame:
     wall clock.
     """
     parsed = with_access_fields(lines, keep=["line_id", "log_file", "line"])
-    times = log_time_columns(F.col("time_text"))
-    return parsed.select(
+    timed = with_log_times(parsed)
+    return timed.select(
         "line_id",
         "log_file",
         "line",
         "parsed",
-        F.to_date(times["local_time"]).alias("log_date"),
+        F.to_date("local_time").alias("log_date"),
         *[c for c in ACCESS_FIELDS if c not in ("time_text", "status", "bytes_sent", "extra")],
         F.col("status").try_cast("int").alias("status"),
         F.col("bytes_sent").try_cast("bigint").alias("bytes_sent"),
-        times["local_time"].alias("local_time"),
-        times["event_time"].alias("event_time"),
+        "local_time",
+        "event_time",
     )
 
 
