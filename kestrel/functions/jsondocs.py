@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -45,3 +45,14 @@ def json_value_type(value: Column) -> Column:
         .when(t.startswith("OBJECT"), "struct")
         .otherwise("string")
     )
+
+
+def with_json_validity(df: DataFrame, body_column: str = "body", keep=None) -> DataFrame:
+    """``keep`` columns plus ``valid`` (:func:`is_one_json_object` of the body).
+
+    The flag is materialised once per row behind a generator, so later filters
+    on it and expressions guarded by it do not parse the body again.
+    """
+    keep = list(df.columns) if keep is None else list(keep)
+    carried = keep if body_column in keep else keep + [body_column]
+    return df.select(*carried, F.explode(F.array(is_one_json_object(F.col(body_column)))).alias("valid"))

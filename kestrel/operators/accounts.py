@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.functions.jsondocs import is_one_json_object, json_value_type
+from kestrel.functions.jsondocs import is_one_json_object, json_value_type, with_json_validity
 
 # Declared columns of an account record and their types, in name order (what
 # inference over a full export yields: drifting numeric ids and ages are text).
@@ -27,12 +27,12 @@ ACCOUNT_COLUMNS = tuple(part.strip().split(" ")[0] for part in ACCOUNT_JSON_SCHE
 def parse_account_json_strings(rows: DataFrame, schema: str = ACCOUNT_JSON_SCHEMA) -> DataFrame:
     """line_id, valid and the typed columns; an invalid body gives all nulls."""
     columns = [p.strip().split(" ")[0] for p in schema.split(",")]
-    valid = is_one_json_object(F.col("body"))
+    checked = with_json_validity(rows, keep=["line_id"])
     parsed = F.from_json(F.col("body"), schema)
-    return rows.select(
+    return checked.select(
         "line_id",
-        valid.alias("valid"),
-        *[F.when(valid, parsed.getField(c)).alias(c) for c in columns],
+        "valid",
+        *[F.when(F.col("valid"), parsed.getField(c)).alias(c) for c in columns],
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.functions.jsondocs import is_one_json_object
+from kestrel.functions.jsondocs import with_json_validity
 
 # Severity at or below which a syslog level counts as an error (error,
 # critical, alert, emergency).
@@ -75,7 +75,7 @@ def project_string_fields(rows: DataFrame, names: str = ACCOUNT_STRING_FIELDS, b
     fields = [n for n in names.split(" ") if n]
     schema = ", ".join(f"`{n}` STRING" for n in fields)
     parsed = F.from_json(F.col(body_column), schema)
-    valid = is_one_json_object(F.col(body_column))
-    return rows.select(
-        "line_id", *[F.when(valid, parsed.getField(n)).alias(n) for n in fields]
+    checked = with_json_validity(rows, body_column, keep=["line_id"])
+    return checked.select(
+        "line_id", *[F.when(F.col("valid"), parsed.getField(n)).alias(n) for n in fields]
     )
