@@ -47,3 +47,16 @@ def test_ingest_scans_and_parses_each_line_once(spark, medium_dir):
     plan = _executed(rows)
     assert plan.count("FileScan parquet") == 1
     assert plan.count("regexp_replace") == 1
+
+
+def test_time_filters_do_not_repeat_the_calendar_conversion(spark, medium_dir):
+    for job in (weblog_jobs.hourly_requests_by_status, weblog_jobs.daily_requests_by_client):
+        plan = _executed(job(spark, medium_dir))
+        assert plan.count("make_timestamp_ntz") == 1
+        assert plan.count("regexp_replace") == 1
+
+
+def test_json_validity_is_checked_once_per_body(spark, medium_dir):
+    for job in (document_jobs.account_json_profile, document_jobs.parse_account_json_strings):
+        plan = _executed(job(spark, medium_dir))
+        assert plan.count("get_json_object") == 1
