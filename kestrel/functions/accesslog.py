@@ -123,12 +123,17 @@ TIME_SHAPE = (
 MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
 
+def _time_number(time_text: Column, start: int, length: int) -> Column:
+    """The digits at 1-based ``start`` of a log time text, as INT (null if not digits)."""
+    return time_text.substr(start, length).try_cast("int")
+
+
 def _wall_clock(time_text: Column) -> Column:
     """The text's wall-clock time as TIMESTAMP_NTZ; null unless it is valid."""
     ok = time_text.rlike(TIME_SHAPE)
 
     def num(start: int, length: int) -> Column:
-        return time_text.substr(start, length).try_cast("int")
+        return _time_number(time_text, start, length)
 
     day, year = num(1, 2), num(8, 4)
     month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), time_text.substr(4, 3)).cast(
@@ -147,7 +152,7 @@ def _instant(time_text: Column, local: Column) -> Column:
     """The instant of a valid wall clock ``local`` read from ``time_text``."""
 
     def num(start: int, length: int) -> Column:
-        return time_text.substr(start, length).try_cast("int")
+        return _time_number(time_text, start, length)
 
     hour, minute, second = num(13, 2), num(16, 2), num(19, 2)
     sign = F.when(time_text.substr(22, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
