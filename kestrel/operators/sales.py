@@ -56,6 +56,16 @@ def _typed_features() -> list[Column]:
     ]
 
 
+def _typed_once(df: DataFrame, columns) -> DataFrame:
+    """``df`` projected onto ``columns``, materialised once per row.
+
+    The projection passes through a generator, so the null checks that
+    follow filter the typed values instead of recomputing the casts and the
+    day-of-month regex inside a pushed-down filter.
+    """
+    return df.select(F.inline(F.array(F.struct(*columns))))
+
+
 def _all_present(columns) -> Column:
     cond = F.lit(True)
     for c in columns:
@@ -70,7 +80,7 @@ def prepare_training(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
     ``raw_Store`` and ``raw_Date`` (used for the repeatable split).
     """
     extra = [F.col("Store").alias("raw_Store"), F.col("Date").alias("raw_Date")] if keep_raw else []
-    typed = raw.select(as_double("Sales").alias("label"), *_typed_features(), *extra)
+    typed = _typed_once(raw, [as_double("Sales").alias("label"), *_typed_features(), *extra])
     return typed.where(_all_present(TRAINING_COLUMNS)).select(
         *TRAINING_COLUMNS, *(["raw_Store", "raw_Date"] if keep_raw else [])
     )
@@ -83,7 +93,7 @@ def scoring_required_rows(raw: DataFrame) -> DataFrame:
 
 def prepare_scoring(raw: DataFrame) -> DataFrame:
     """Typed scoring rows keyed by Id; incomplete rows are dropped."""
-    typed = scoring_required_rows(raw).select(F.col("Id"), *_typed_features())
+    typed = _typed_once(scoring_required_rows(raw), [F.col("Id"), *_typed_features()])
     return typed.where(_all_present(SCORING_COLUMNS)).select(*SCORING_COLUMNS)
 
 
