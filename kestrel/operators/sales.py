@@ -164,16 +164,17 @@ def rows_dropped(raw_train: DataFrame, raw_test: DataFrame) -> DataFrame:
     ]
     train_checks = [("label", as_double("Sales"))] + feature_checks
     test_checks = [("Id", F.col("Id"))] + feature_checks
-    train = raw_train.select(
+    train = _typed_once(raw_train, [
         F.lit("train").alias("source"),
         F.lit(None).cast("string").alias("Id"),
-        "Store",
-        "Date",
+        F.col("Store"),
+        F.col("Date"),
         _failed(train_checks).alias("failed"),
-    )
-    test = raw_test.select(
-        F.lit("test").alias("source"), "Id", "Store", "Date", _failed(test_checks).alias("failed")
-    )
+    ])
+    test = _typed_once(raw_test, [
+        F.lit("test").alias("source"), F.col("Id"), F.col("Store"), F.col("Date"),
+        _failed(test_checks).alias("failed"),
+    ])
     return train.unionByName(test).where(F.col("failed") != "")
 
 
