@@ -60,3 +60,8 @@ def test_json_validity_is_checked_once_per_body(spark, medium_dir):
     for job in (document_jobs.account_json_profile, document_jobs.parse_account_json_strings):
         plan = _executed(job(spark, medium_dir))
         assert plan.count("get_json_object") == 1
+
+
+def test_sales_cleaning_extracts_the_day_once(spark, medium_dir):
+    plan = _executed(sales_jobs.prepare_sales_training(spark, medium_dir))
+    assert plan.count("regexp_extract") == 1
