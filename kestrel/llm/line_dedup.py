@@ -35,7 +35,7 @@ MIN_KEY_CHARACTERS = 10
 BITS_PER_LINE = 16
 MIN_FILTER_BITS = 1 << 20
 MAX_FILTER_BITS = 1 << 30
-SEGMENTS = 128
+SEGMENTS = 64
 
 
 def line_keys(text: str | None) -> list[bytes | None]:

@@ -32,7 +32,7 @@ from kestrel.llm.tables import materialise
 WORDS = 3
 SIMILARITY = 90
 COUNTERS = 1 << 22
-SEGMENTS = 128
+SEGMENTS = 64
 BLOCK_SETS = 4096
 MIX = np.uint64(0x9E3779B97F4A7C15)
 ORDERS = (np.uint64(0xD1B54A32D192ED03), np.uint64(0x2545F4914F6CDD1D))
