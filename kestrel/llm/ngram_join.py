@@ -3,12 +3,16 @@
 Two documents link when their sets of n-grams overlap by at least ``similarity`` per
 cent.  Under any fixed order of all n-grams, two such sets share one among the first
 few of each set, its prefix.  Candidates come from prefixes under the order of rarity,
-where common passages sort last, with bounds on size and position.  They must also
-share a prefix under two hashed orders before the sets themselves are compared.
+where common passages sort last, with bounds on size and position.  Candidates that
+hang together form a cluster.  Within it, pairs must also share a prefix under two
+hashed orders before the sets themselves are compared, all pairs at once as a matrix
+of shared n-grams.  What leaves a task is never a list of pairs, only for each set the
+smallest one that it hangs together with.
 
 Rarity is read from a table of counters over all documents, merged from all tasks.
 Equal sets are one node of the join, so exact copies are never paired.  N-grams that
-very many sets have in their prefix are dealt to several tasks, block against block.
+very many sets have in their prefix, and large clusters, are dealt to several tasks,
+block against block.
 
 Words are parted by ASCII white space and compared with ASCII letters in lower case;
 words, n-grams and sets are told apart by 64-bit hashes.  Defined results: a text of
@@ -34,6 +38,8 @@ SIMILARITY = 90
 COUNTERS = 1 << 22
 SEGMENTS = 64
 BLOCK_SETS = 4096
+CLUSTER_BLOCK_SETS = 1024
+MATRIX_COLUMNS = 4096
 MIX = np.uint64(0x9E3779B97F4A7C15)
 ORDERS = (np.uint64(0xD1B54A32D192ED03), np.uint64(0x2545F4914F6CDD1D))
 
@@ -184,8 +190,26 @@ def _pairs_of(rows: np.ndarray, similarity: int) -> np.ndarray:
     return np.unique(np.concatenate(pairs, axis=1), axis=1)
 
 
+def _smallest_reached(one: np.ndarray, other: np.ndarray) -> pa.RecordBatch:
+    """Links (a, b) from each node of these pairs to the smallest node that it hangs together with."""
+    nodes, at = np.unique(np.concatenate((one, other)), return_inverse=True)
+    left, right = at[: len(one)], at[len(one) :]
+    label = np.arange(len(nodes))
+    while True:
+        lowest = np.minimum(label[left], label[right])
+        new = label.copy()
+        np.minimum.at(new, left, lowest)
+        np.minimum.at(new, right, lowest)
+        new = new[new]
+        if (new == label).all():
+            break
+        label = new
+    moved = np.flatnonzero(label != np.arange(len(nodes)))
+    return pa.RecordBatch.from_arrays([pa.array(nodes[label[moved]]), pa.array(nodes[moved])], names=["a", "b"])
+
+
 def _candidates(postings: DataFrame, similarity: int) -> DataFrame:
-    """Distinct pairs of nodes that pass the filters of the rarity order."""
+    """Links that hold together the nodes which pass the filters of the rarity order."""
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = np.zeros((5, 0), np.int64)
@@ -193,8 +217,8 @@ def _candidates(postings: DataFrame, similarity: int) -> DataFrame:
             rows = np.concatenate((rest, batch), axis=1)
             complete = np.searchsorted(rows[0], rows[0, -1])
             rest = rows[:, complete:]
-            yield _pair_batch(_pairs_of(rows[:, :complete], similarity))
-        yield _pair_batch(_pairs_of(rest, similarity))
+            yield _smallest_reached(*_pairs_of(rows[:, :complete], similarity))
+        yield _smallest_reached(*_pairs_of(rest, similarity))
 
     return (
         postings.repartition("gram").sortWithinPartitions("gram", "size").mapInArrow(join, "a long, b long").distinct()
@@ -207,40 +231,86 @@ def _columns(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
             yield np.stack([column.to_numpy() for column in batch.columns])
 
 
-def _pair_batch(pairs: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
-
-
-def _linked(one: np.ndarray, other: np.ndarray, similarity: int) -> bool:
-    """Whether two sets share a prefix under every hashed order and are similar enough."""
+def _shared(sets: list[np.ndarray]) -> np.ndarray:
+    """How many n-grams each two of the sets share."""
+    owner = np.repeat(np.arange(len(sets)), [len(grams) for grams in sets])
+    _, gram, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    common = np.cumsum(count > 1) - 1
+    owner, gram = owner[count[gram] > 1], common[gram[count[gram] > 1]]
+    order = np.argsort(gram, kind="stable")
+    owner, gram = owner[order], gram[order]
+    total = np.zeros((len(sets), len(sets)), np.float32)
+    for first in range(0, int(gram[-1]) + 1 if len(gram) else 0, MATRIX_COLUMNS):
+        part = slice(*np.searchsorted(gram, (first, first + MATRIX_COLUMNS)))
+        held = np.zeros((len(sets), min(MATRIX_COLUMNS, int(gram[-1]) + 1 - first)), np.float32)
+        held[owner[part], gram[part] - first] = 1
+        total += held @ held.T
+    return total
+
+
+def linked_sets(sets: list[np.ndarray], similarity: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of each two sets that share a prefix under every hashed order and are similar enough."""
+    sizes = np.array([len(grams) for grams in sets])
+    prefix = sizes - _needed(sizes, similarity) + 1
+    able = ~np.eye(len(sets), dtype=bool)
     for order in ORDERS:
-        first = []
-        for grams in (one, other):
-            length = len(grams) - _needed(len(grams), similarity) + 1
-            first.append(np.partition(grams * order, length - 1)[:length])
-        if not np.isin(*first).any():
-            return False
-    shared = len(np.intersect1d(one, other, assume_unique=True))
-    return 100 * shared >= similarity * (len(one) + len(other) - shared)
-
+        able &= _shared([np.partition(s * order, k - 1)[:k] for s, k in zip(sets, prefix.tolist())]) > 0
+    rows = np.flatnonzero(able.any(1))
+    if not len(rows):
+        return rows, rows
+    shared = _shared([sets[row] for row in rows]).astype(np.int64)
+    union = sizes[rows][:, None] + sizes[rows] - shared
+    one, other = np.nonzero(np.triu(able[np.ix_(rows, rows)] & (100 * shared >= similarity * union), 1))
+    return rows[one], rows[other]
+
+
+def _links(docs: DataFrame, clusters: DataFrame, words: int, similarity: int) -> DataFrame:
+    """Links (a, b) that hold together the similar documents of each cluster (doc_id, cluster)."""
+    sizes = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / CLUSTER_BLOCK_SETS).alias("blocks"))
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
+    others = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    # Every two blocks of a cluster meet in one cell.
+    cells = F.transform(others, lambda other: F.xxhash64("cluster", F.least(own, other), F.greatest(own, other)))
+    placed = materialise(clusters.join(sizes, "cluster").select("doc_id", cells.alias("cells")), "cluster-cells")
+    id_type = docs.schema["doc_id"].dataType.simpleString()
 
-def _verified(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough."""
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 256):
+                part = batch.slice(at, 256)
+                grams = [ngram_set(text, words).tobytes() for text in part.column(1).to_pylist()]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), part.column(2), pa.array(grams, pa.binary())], names=["doc_id", "cells", "grams"]
+                )
 
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cell, ids, held = None, [], []
         for batch in batches:
-            one, other = batch.column(2), batch.column(3)
-            linked = [
-                _linked(np.frombuffer(one[row].as_buffer(), "<u8"), np.frombuffer(other[row].as_buffer(), "<u8"), similarity)
-                for row in range(len(batch))
-            ]
-            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+            for next_cell, doc, grams in zip(*(column.to_pylist() for column in batch.columns)):
+                if next_cell != cell:
+                    yield from linked(ids, held)
+                    cell, ids, held = next_cell, [], []
+                ids.append(doc)
+                held.append(np.frombuffer(grams, "<u8"))
+        yield from linked(ids, held)
+
+    def linked(ids: list, held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        if len(ids) > 1:
+            rank = np.argsort(np.argsort(np.array(ids)))
+            named = pa.array(sorted(ids))
+            one, other = linked_sets(held, similarity)
+            found = _smallest_reached(rank[one], rank[other])
+            yield pa.RecordBatch.from_arrays([named.take(found[0]), named.take(found[1])], names=["a", "b"])
 
-    first = sets.select(F.col("rep").alias("a"), F.col("grams").alias("one"))
-    second = sets.select(F.col("rep").alias("b"), F.col("grams").alias("other"))
-    both = pairs.join(first, "a").join(second, "b").select("a", "b", "one", "other")
-    id_type = pairs.schema["a"].dataType.simpleString()
-    return both.mapInArrow(check, f"a {id_type}, b {id_type}")
+    return (
+        docs.join(placed, "doc_id")
+        .mapInArrow(sets, f"doc_id {id_type}, cells array<long>, grams binary")
+        .select(F.explode("cells").alias("cell"), "doc_id", "grams")
+        .repartition("cell")
+        .sortWithinPartitions("cell")
+        .mapInArrow(compare, f"a {id_type}, b {id_type}")
+        .distinct()
+    )
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -286,27 +356,9 @@ def join_similar_documents(
     reps = materialise(
         members.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("rep")), "distinct-sets"
     )
-    candidates = materialise(_candidates(_postings(docs, levels, words, similarity), similarity), "candidates")
-    pairs = materialise(
-        candidates.join(reps.toDF("a", "one"), "a").join(reps.toDF("b", "other"), "b").select(
-            F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b")
-        ),
-        "candidate-documents",
-    )
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), 256):
-                part = batch.slice(at, 256)
-                grams = [ngram_set(text, words).tobytes() for text in part.column(1).to_pylist()]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(grams, pa.binary())], names=["rep", "grams"])
-
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    compared = materialise(
-        docs.join(wanted, "doc_id", "left_semi").mapInArrow(sets, f"rep {id_type}, grams binary"), "compared-sets"
-    )
-    links = _verified(pairs, compared, similarity)
+    clusters = connected_components(_candidates(_postings(docs, levels, words, similarity), similarity))
+    clusters = clusters.join(reps, "node").select(F.col("rep").alias("doc_id"), F.col("component").alias("cluster"))
+    links = _links(docs, materialise(clusters, "clusters"), words, similarity)
     components = connected_components(links).withColumnRenamed("node", "rep")
     placed = materialise(
         reps.join(components, "rep", "left").select("node", F.coalesce("component", "rep").alias("component")),
