@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.llm.tables import free_name, materialise
+from kestrel.llm.tables import free_name, materialise, slices
 
 WHITE_SPACE = " \t\n\v\f\r"
 MIN_KEY_CHARACTERS = 10
@@ -84,7 +84,7 @@ def repeated_filter(docs: DataFrame, id_column: str, text_column: str) -> np.nda
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = BloomPair(bits)
-        for batch in batches:
+        for batch in slices(batches, 2048):
             hashes = [
                 digest
                 for text in batch.column(0).to_pylist()
@@ -149,7 +149,7 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     repeated = spark.sparkContext.broadcast(repeated_filter(docs, id_column, text_column))
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             owners, keys = [], []
             for row, text in enumerate(batch.column(1).to_pylist()):
                 own = {key for key in line_keys(text) if key}
@@ -186,7 +186,7 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     @F.arrow_udf("struct<kept: string, lines: long, dropped: long>")
     def without(texts: pa.Array, digests: pa.Array) -> pa.Array:
         kept, lines, dropped = [], [], []
-        for text, gone in zip(texts.to_pylist(), digests.to_pylist()):
+        for text, gone in ((text.as_py(), gone.as_py()) for text, gone in zip(texts, digests)):
             own = (text or "").split("\n")
             left = own
             if gone:

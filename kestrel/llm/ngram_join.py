@@ -31,7 +31,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.llm.tables import materialise
+from kestrel.llm.tables import materialise, slices
 
 WORDS = 3
 SIMILARITY = 90
@@ -80,7 +80,7 @@ def _summaries(docs: DataFrame, words: int) -> DataFrame:
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.uint32)
         id_kind = pa.null()
-        for batch in batches:
+        for batch in slices(batches):
             id_kind = batch.column(0).type
             sizes, nodes = [], []
             for text in batch.column(1).to_pylist():
@@ -142,7 +142,7 @@ def _postings(docs: DataFrame, levels, words: int, similarity: int) -> DataFrame
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
-        for batch in batches:
+        for batch in slices(batches):
             found = []
             for text in batch.column(0).to_pylist():
                 grams = ngram_set(text, words)
@@ -275,17 +275,15 @@ def _links(docs: DataFrame, clusters: DataFrame, words: int, similarity: int) ->
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), 256):
-                part = batch.slice(at, 256)
-                grams = [ngram_set(text, words).tobytes() for text in part.column(1).to_pylist()]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), part.column(2), pa.array(grams, pa.binary())], names=["doc_id", "cells", "grams"]
-                )
+        for batch in slices(batches):
+            grams = [ngram_set(text, words).tobytes() for text in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(2), pa.array(grams, pa.binary())], names=["doc_id", "cells", "grams"]
+            )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cell, ids, held = None, [], []
-        for batch in batches:
+        for batch in slices(batches):
             for next_cell, doc, grams in zip(*(column.to_pylist() for column in batch.columns)):
                 if next_cell != cell:
                     yield from linked(ids, held)

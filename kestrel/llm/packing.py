@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from kestrel.llm.tables import slices
 from kestrel.llm.tokens import TextEncoder
 
 CAPACITY = 2048
@@ -174,13 +175,11 @@ def _groups(batches: Iterator[pa.RecordBatch], encoder: TextEncoder, end_token:
     """Ids and token arrays of about ``GROUP_PIECES`` documents at a time."""
     names, tokens = [], []
     end = np.array([end_token], encoder.dtype)
-    for batch in batches:
-        for at in range(0, len(batch), GROUP_PIECES // 4):
-            part = batch.slice(at, GROUP_PIECES // 4)
-            names.append(part.column(0))
-            tokens += [np.concatenate((encoder.encode(text or ""), end)) for text in part.column(1).to_pylist()]
-            if len(tokens) >= GROUP_PIECES:
-                yield pa.chunked_array(names).combine_chunks(), tokens
-                names, tokens = [], []
+    for part in slices(batches):
+        names.append(part.column(0))
+        tokens += [np.concatenate((encoder.encode(text or ""), end)) for text in part.column(1).to_pylist()]
+        if len(tokens) >= GROUP_PIECES:
+            yield pa.chunked_array(names).combine_chunks(), tokens
+            names, tokens = [], []
     if tokens:
         yield pa.chunked_array(names).combine_chunks(), tokens

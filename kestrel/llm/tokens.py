@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
+from array import array
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -29,9 +30,9 @@ class TextEncoder:
     afterwards.  About ``remembered`` words are kept.
     """
 
-    def __init__(self, definition: str, remembered: int = 800_000):
+    def __init__(self, definition: str, remembered: int = 250_000):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.dtype = np.min_scalar_type(self.tokenizer.get_vocab_size(with_added_tokens=True) - 1).newbyteorder("<")
+        self.dtype = np.min_scalar_type(self.tokenizer.get_vocab_size(with_added_tokens=True) - 1)
         self.remembered = remembered
         self.known: dict[str, bytes] = {}
         self.letters = _Letters(self.tokenizer)
@@ -48,10 +49,12 @@ class TextEncoder:
         stem = word.rstrip(".,")
         if stem != word and stem.isalpha():
             ids = (self.known.get(stem) or self._word(stem)) + self._word(word[len(stem) :])
+        elif word.islower() and word.isascii() and word.isalpha():
+            ids = array(self.dtype.char, [token.id for token in self.tokenizer.model.tokenize(word)]).tobytes()
         elif word.lower().isalpha() and unicodedata.is_normalized("NFC", word):
             tokens = self.tokenizer.model.tokenize(word.translate(self.letters))
-            ids = np.array([token.id for token in tokens], self.dtype).tobytes()
+            ids = array(self.dtype.char, [token.id for token in tokens]).tobytes()
         else:
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, self.dtype).tobytes()
+            ids = array(self.dtype.char, self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         self.known[word] = ids
         return ids

@@ -24,14 +24,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.llm.tables import free_name
+from kestrel.llm.tables import free_name, slices
 
 TERM_BITS = 20
 STEM_LETTERS = 5
 WORD_LETTERS = 12
 MIN_WORD_LETTERS = 3
 MAX_TRAINING_DOCUMENTS = 20_000
-CHUNK_CHARACTERS = 2_000_000
+CHUNK_CHARACTERS = 1_000_000
 
 
 @dataclass
@@ -196,7 +196,7 @@ def _best_threshold(model: FactorizationMachine, terms: Terms, labels: np.ndarra
 
 def _chunks(batches, column: int, limit: int = CHUNK_CHARACTERS):
     """Slices of Arrow batches whose texts together hold about ``limit`` characters at most."""
-    for batch in batches:
+    for batch in slices(batches):
         texts = [text or "" for text in batch.column(column).to_pylist()]
         ends = np.cumsum([len(text) for text in texts])
         at = 0
