@@ -18,13 +18,16 @@ def is_one_json_object(body: Column) -> Column:
     read exactly two elements and find the marker second, which rejects
     truncated text, stray characters (or a closing bracket) after the object
     and several values in a row.  The first non-blank character must open an
-    object, which rules out bare arrays, scalars and empty text.  Never null.
+    object, which rules out bare arrays, scalars and empty text.  The strict
+    parser must accept it too, which rejects single quotes and raw control
+    characters in strings.  Never null.
     """
     wrapped = F.concat(F.lit("["), body, F.lit(',"\\u0001end"]'))
     two = F.coalesce(F.json_array_length(wrapped) == 2, F.lit(False))
     marker_second = F.coalesce(F.get_json_object(wrapped, "$[1]") == F.lit(_END_MARK), F.lit(False))
     opens_object = F.coalesce(body.rlike(r"^\s*\{"), F.lit(False))
-    return two & marker_second & opens_object
+    strict = F.try_parse_json(wrapped).isNotNull()
+    return two & marker_second & opens_object & strict
 
 
 def json_value_type(value: Column) -> Column:

@@ -28,11 +28,12 @@ def parse_account_json_strings(rows: DataFrame, schema: str = ACCOUNT_JSON_SCHEM
     """line_id, valid and the typed columns; an invalid body gives all nulls."""
     columns = [p.strip().split(" ")[0] for p in schema.split(",")]
     checked = with_json_validity(rows, keep=["line_id"])
-    parsed = F.from_json(F.col("body"), schema)
-    return checked.select(
+    # The generator keeps the parse in one place: one per body, not one per column.
+    parsed = checked.select("line_id", "valid", F.explode(F.array(F.from_json("body", schema))).alias("parsed"))
+    return parsed.select(
         "line_id",
         "valid",
-        *[F.when(F.col("valid"), parsed.getField(c)).alias(c) for c in columns],
+        *[F.when(F.col("valid"), F.col("parsed").getField(c)).alias(c) for c in columns],
     )
 
 

@@ -74,8 +74,9 @@ def project_string_fields(rows: DataFrame, names: str = ACCOUNT_STRING_FIELDS, b
     """
     fields = [n for n in names.split(" ") if n]
     schema = ", ".join(f"`{n}` STRING" for n in fields)
-    parsed = F.from_json(F.col(body_column), schema)
     checked = with_json_validity(rows, body_column, keep=["line_id"])
-    return checked.select(
-        "line_id", *[F.when(F.col("valid"), parsed.getField(n)).alias(n) for n in fields]
+    # The generator keeps the parse in one place: one per body, not one per column.
+    parsed = F.explode(F.array(F.from_json(F.col(body_column), schema))).alias("parsed")
+    return checked.select("line_id", "valid", parsed).select(
+        "line_id", *[F.when(F.col("valid"), F.col("parsed").getField(n)).alias(n) for n in fields]
     )

@@ -276,7 +276,8 @@ def holdout_metrics(predictions: DataFrame) -> DataFrame:
 
     explained_variance = mean((p - mean y)^2) = var_pop(p) + (mean p - mean y)^2,
     in squared label units; r2 = 1 - SSE / SST.  Variances use Spark's
-    numerically stable merges, so partial results combine across tasks.
+    numerically stable merges, so partial results combine across tasks.  r2 is
+    null when all labels are equal.
     """
     stats = predictions.agg(
         F.avg(F.pow(F.col("prediction") - F.col("label"), 2)).alias("mse"),
@@ -287,7 +288,7 @@ def holdout_metrics(predictions: DataFrame) -> DataFrame:
     )
     return stats.select(
         (F.col("var_p") + F.pow(F.col("mean_p") - F.col("mean_y"), 2)).alias("explained_variance"),
-        (F.lit(1.0) - F.col("mse") / F.col("var_y")).alias("r2"),
+        (F.lit(1.0) - F.try_divide("mse", "var_y")).alias("r2"),
         F.col("mse"),
         F.sqrt("mse").alias("rmse"),
     )

@@ -25,6 +25,12 @@ def as_double(c: str) -> Column:
     return F.col(c).try_cast("double")
 
 
+def sales_label() -> Column:
+    """Sales as DOUBLE; the text ``NaN`` is no figure and gives null."""
+    sales = as_double("Sales")
+    return F.when(~F.isnan(sales), sales)
+
+
 def as_int(c: str) -> Column:
     return F.col(c).try_cast("int")
 
@@ -80,7 +86,7 @@ def prepare_training(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
     ``raw_Store`` and ``raw_Date`` (used for the repeatable split).
     """
     extra = [F.col("Store").alias("raw_Store"), F.col("Date").alias("raw_Date")] if keep_raw else []
-    typed = _typed_once(raw, [as_double("Sales").alias("label"), *_typed_features(), *extra])
+    typed = _typed_once(raw, [sales_label().alias("label"), *_typed_features(), *extra])
     return typed.where(_all_present(TRAINING_COLUMNS)).select(
         *TRAINING_COLUMNS, *(["raw_Store", "raw_Date"] if keep_raw else [])
     )
@@ -162,7 +168,7 @@ def rows_dropped(raw_train: DataFrame, raw_test: DataFrame) -> DataFrame:
         ("SchoolHoliday", F.col("SchoolHoliday")),
         ("DayOfMonth", day_of_month(F.col("Date"))),
     ]
-    train_checks = [("label", as_double("Sales"))] + feature_checks
+    train_checks = [("label", sales_label())] + feature_checks
     test_checks = [("Id", F.col("Id"))] + feature_checks
     train = _typed_once(raw_train, [
         F.lit("train").alias("source"),

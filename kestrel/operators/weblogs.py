@@ -25,7 +25,6 @@ from kestrel.functions.accesslog import (
     with_access_fields,
     with_log_times,
 )
-from kestrel.session import checkpoint_root
 
 UNPARSED_STATUS = "0"
 UNPARSED_CLIENT = ""
@@ -144,11 +143,6 @@ def bad_access_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-# Most candidate keys :func:`duplicate_access_lines` broadcasts (8-byte
-# hashes, about 32 MB); beyond it the lines are grouped directly.
-DUPLICATE_BROADCAST_KEYS = 4_000_000
-
-
 def _file_line_digest(log_file: Column, line: Column) -> Column:
     """64-bit hash of (log_file, line); equal pairs always share it.
 
@@ -159,38 +153,18 @@ def _file_line_digest(log_file: Column, line: Column) -> Column:
     return F.xxhash64(log_file, line)
 
 
-def duplicate_access_lines(lines: DataFrame, broadcast_keys: int = DUPLICATE_BROADCAST_KEYS) -> DataFrame:
+def duplicate_access_lines(lines: DataFrame) -> DataFrame:
     """(log_file, line) pairs occurring at least twice, with their occurrences.
 
     Log lines are nearly all distinct, so grouping on the text would shuffle
-    the whole log.  Instead a first pass groups a 64-bit hash of each
-    (log_file, line) and keeps the hashes seen more than once; that set is
-    checkpointed to the session's checkpoint folder and counted.  When it
-    holds at most ``broadcast_keys`` hashes it is broadcast, and only the
-    lines whose hash is in it are grouped on their actual text, which also
-    makes the result exact whatever hashes collide.  A larger set (a log
-    that is mostly repeated lines) falls back to grouping all lines directly.
-    Both groupings combine partial counts inside each task first.
+    the whole log.  Instead 64-bit hashes of (log_file, line) are counted first,
+    and only lines whose hash occurs more than once are grouped on their actual
+    text, which keeps the result exact whatever hashes collide.
     """
     keyed = lines.select("log_file", strip_one_cr(F.col("line")).alias("line"))
     digest = _file_line_digest(F.col("log_file"), F.col("line"))
-    checkpoint_root(lines.sparkSession)
-    repeated = (
-        keyed.select(digest.alias("_digest"))
-        .groupBy("_digest")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > 1)
-        .select("_digest")
-        .checkpoint(eager=True)
-    )
-    if repeated.count() <= broadcast_keys:
-        candidates = (
-            keyed.withColumn("_digest", digest)
-            .join(F.broadcast(repeated), "_digest", "left_semi")
-            .select("log_file", "line")
-        )
-    else:
-        candidates = keyed
+    repeated = keyed.select(digest.alias("_digest")).groupBy("_digest").count().where("count > 1").select("_digest")
+    candidates = keyed.withColumn("_digest", digest).join(repeated, "_digest", "left_semi")
     counts = candidates.groupBy("log_file", "line").agg(F.count(F.lit(1)).alias("occurrences"))
     return counts.where(F.col("occurrences") > 1)
 
@@ -279,74 +253,13 @@ def distinct_clients_approx(lines: DataFrame, relative_sd: float = 0.01) -> Data
     return parsed.agg(F.approx_count_distinct("client", rsd=relative_sd).cast("double").alias("clients"))
 
 
-# Counters kept per task by the heavy-hitter summary: estimates are at most
-# N / (HEAVY_HITTER_COUNTERS + 1) below the true counts.
-HEAVY_HITTER_COUNTERS = 4000
-
-
-def _frequent_items(counters: int):
-    """Per-task frequent-items summary (Misra-Gries) of the ``client`` column.
+def heavy_hitter_clients(lines: DataFrame, share: float = 0.01) -> DataFrame:
+    """Clients sending at least ``share`` of all parsed lines, with their counts.
 
-    Exact per-batch counts are merged into a running table; whenever it holds
-    more than ``counters`` entries, the (counters+1)-th largest count is
-    subtracted from every entry and non-positive ones are dropped.  Each entry
-    then underestimates its true count by at most rows / (counters + 1).  The
-    task emits its surviving entries plus one row with its total row count.
+    Requests are counted per client inside each task before the shuffle; the
+    total is the sum of those counts.
     """
-
-    def reduce(counts):
-        if len(counts) <= counters:
-            return counts
-        cut = counts.nlargest(counters + 1).iloc[-1]
-        counts = counts - cut
-        return counts[counts > 0]
-
-    def summarize(batches):
-        import pandas as pd
-
-        counts = pd.Series(dtype="int64")
-        total = 0
-        for pdf in batches:
-            total += len(pdf)
-            counts = counts.add(pdf["client"].value_counts(), fill_value=0).astype("int64")
-            if len(counts) > 4 * counters:
-                counts = reduce(counts)
-        counts = reduce(counts)
-        yield pd.DataFrame(
-            {
-                "client": list(counts.index) + [None],
-                "count": list(counts.values) + [total],
-                "is_total": [False] * len(counts) + [True],
-            }
-        )
-
-    return summarize
-
-
-def heavy_hitter_clients(lines: DataFrame, share: float = 0.01, counters: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
-    """Clients sending at least ``share`` of all parsed lines, with estimated counts.
-
-    Each task reduces its clients to a frequent-items summary of at most
-    ``counters`` entries (pandas inside the task), so the shuffle carries
-    O(counters) rows per task however many distinct clients there are; the
-    summaries are summed per client.  With N parsed lines every estimate is
-    at most N / (counters + 1) below the truth, so reporting estimates of at
-    least ``share`` * N - N / (counters + 1) returns every client at or above
-    the share, no client far below it, and counts within a small relative
-    error (about 2.6% at the defaults).  N comes from the summaries' total
-    rows, a scalar subquery that reuses their shuffle.
-    """
-    parsed = _with(lines, ["client"], keep=()).where(F.col("parsed")).select("client")
-    summaries = parsed.mapInPandas(
-        _frequent_items(counters), schema="client string, count long, is_total boolean"
-    )
-    totals = summaries.groupBy("is_total", "client").agg(F.sum("count").alias("requests"))
-    # Both the total and the per-client filter are written as conditions on the
-    # aggregated rows (not on the grouping keys alone), so neither is pushed
-    # below the aggregation and the summaries' shuffle is computed once.
-    n = totals.agg(F.sum(F.when(F.col("is_total"), F.col("requests"))))
-    slack = 1.0 / (counters + 1)
-    client_requests = F.when(~F.col("is_total"), F.col("requests"))
-    return totals.where(client_requests >= (F.lit(share) - F.lit(slack)) * n.scalar()).select(
-        "client", F.col("requests").cast("double").alias("requests")
-    )
+    parsed = _with(lines, ["client"], keep=()).where(F.col("parsed"))
+    counts = parsed.groupBy("client").agg(F.count(F.lit(1)).cast("double").alias("requests"))
+    total = counts.agg(F.sum("requests"))
+    return counts.where(F.col("requests") >= F.lit(share) * total.scalar())

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import forecast, sales
-from kestrel.session import read_table, spread_small_input
+from kestrel.session import read_table
 from kestrel.sources.csv import read_csv_text, write_csv
 
 log = logging.getLogger(__name__)
@@ -107,25 +107,27 @@ class SalesModelInputs:
         self.vectors.unpersist()
 
 
-def model_inputs(train_raw: DataFrame, spread: bool = False) -> SalesModelInputs:
+FOREST_PARTITIONS = 32
+
+
+def model_inputs(train_raw: DataFrame, fixed_order: bool = False) -> SalesModelInputs:
     """Prepared rows with their split side, encoded by an encoding fitted on all of them.
 
     The vectors are cached once (memory, spilling to disk) and reused by every
-    fit and evaluation.  With ``spread`` a training table stored in fewer
-    splits than cores is spread first: tree learners make many heavy passes
-    (one per level) that then use every core, while a least-squares fit makes
-    one light pass where extra tasks only add scheduling.
+    fit and evaluation.  Forests draw their row samples partition by partition;
+    with ``fixed_order`` the rows are dealt to ``FOREST_PARTITIONS`` by store and
+    date and sorted, so a forest does not depend on how its input is stored.
     """
+    if fixed_order:
+        train_raw = train_raw.repartition(FOREST_PARTITIONS, "Store", "Date").sortWithinPartitions(*train_raw.columns)
     split_rows = sales.split_training(train_raw)
-    if spread:
-        split_rows = spread_small_input(split_rows)
     encoding = forecast.fit_features(split_rows)
     vectors = forecast.with_split_side(split_rows, encoding).persist(StorageLevel.MEMORY_AND_DISK)
     return SalesModelInputs(encoding=encoding, vectors=vectors)
 
 
 def fit_sales_forest(spark: SparkSession, tables_dir: str, num_trees: int = 20, max_depth: int = 5) -> DataFrame:
-    inputs = model_inputs(raw_train(spark, tables_dir), spread=True)
+    inputs = model_inputs(raw_train(spark, tables_dir), fixed_order=True)
     try:
         model = forecast.forest_candidate({"numTrees": num_trees, "maxDepth": max_depth}).fit(
             forecast.train_side(inputs.vectors)
@@ -159,7 +161,7 @@ def tune_sales_linear(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tune_sales_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    inputs = model_inputs(raw_train(spark, tables_dir), spread=True)
+    inputs = model_inputs(raw_train(spark, tables_dir), fixed_order=True)
     try:
         tuning = _tune(inputs, "forest")
     finally:
@@ -216,7 +218,7 @@ def forecast_sales(train_raw: DataFrame, test_raw: DataFrame, kind: str = "linea
     raw scoring Id, 0 for Ids lost in cleaning) are written as one CSV folder
     (a header in every part file); an existing folder is an error.
     """
-    inputs = model_inputs(train_raw, spread=(kind == "forest"))
+    inputs = model_inputs(train_raw, fixed_order=(kind == "forest"))
     try:
         tuning = _tune(inputs, kind, parallelism)
         model = _refit(inputs, kind, tuning)

@@ -216,5 +216,6 @@ def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
 def access_log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the line table and read the typed table back."""
     out = fresh_folder(spark, "access_log_ingest")
-    ingest_access_log(access_lines(spark, tables_dir), out)
+    lines = read_table(spark, tables_dir, "access_log").select("line_id", "log_file", "line")
+    ingest_access_log(lines, out)
     return read_ingested(spark, out)

@@ -122,29 +122,13 @@ def test_heavy_hitter_never_collapses_hot_key(spark):
     assert got == {"hot": 300.0}
 
 
-def test_heavy_hitter_summary_bounds_with_few_counters(spark):
-    # Made-up traffic: five heavy clients of different weights and a long tail,
-    # summarised with only 20 counters per task so that reductions happen.
-    rows, i = [], 0
-    for client, n in (("a", 900), ("b", 500), ("c", 300), ("d", 120), ("e", 60)):
-        for _ in range(n):
-            rows.append((i, "f", f"{client} - - {T} \"GET / HTTP/1.1\" 200 1"))
-            i += 1
-    for k in range(3000):
-        rows.append((i, "f", f"t{k % 1500} - - {T} \"GET / HTTP/1.1\" 200 1"))
-        i += 1
+def test_heavy_hitters_are_counted_exactly(spark):
+    # Made-up traffic: clients just above and just below a share of 2 %.
+    clients = ["a"] * 900 + ["b"] * 100 + ["c"] * 99 + [f"t{k}" for k in range(3901)]
+    rows = [(i, "f", f'{client} - - {T} "GET / HTTP/1.1" 200 1') for i, client in enumerate(clients)]
     df = spark.createDataFrame(rows, "line_id long, log_file string, line string").repartition(4)
-    n_total, counters, share = len(rows), 20, 0.02
-    got = {r.client: r.requests for r in weblogs.heavy_hitter_clients(df, share, counters).collect()}
-    exact = {"a": 900, "b": 500, "c": 300, "d": 120, "e": 60}
-    slack = n_total / (counters + 1)
-    for client, count in exact.items():
-        if count >= share * n_total:
-            assert client in got
-    for client, est in got.items():
-        true = exact.get(client, 2)
-        assert true - slack <= est <= true
-        assert true >= share * n_total - slack
+    got = {r.client: r.requests for r in weblogs.heavy_hitter_clients(df, 0.02).collect()}
+    assert got == {"a": 900.0, "b": 100.0}
 
 
 CASES = [
@@ -264,16 +248,15 @@ def test_duplicates_by_hash_equal_direct_grouping(spark):
     rows = [(i, "f1", t) for i, t in enumerate(texts)] + [(100, "f2", "a b"), (101, "f2", "y"), (102, "f2", "y")]
     lines = spark.createDataFrame(rows, "line_id long, log_file string, line string").repartition(3)
     want = {("f1", "a b"): 2, ("f1", ""): 3, ("f1", "x"): 3, ("f2", "y"): 2}
-    for limit in (weblogs.DUPLICATE_BROADCAST_KEYS, 0):
-        got = {(r.log_file, r.line): r.occurrences for r in weblogs.duplicate_access_lines(lines, limit).collect()}
-        assert got == want
+    got = {(r.log_file, r.line): r.occurrences for r in weblogs.duplicate_access_lines(lines).collect()}
+    assert got == want
 
 
 def test_duplicates_shuffle_only_candidate_lines(spark):
     rows = [(i, "f", f"line {i % 7}") for i in range(50)]
     lines = spark.createDataFrame(rows, "line_id long, log_file string, line string")
     plan = weblogs.duplicate_access_lines(lines)._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+    assert "LeftSemi" in plan
 
 
 def test_duplicates_stay_exact_when_every_hash_collides(spark, monkeypatch):
