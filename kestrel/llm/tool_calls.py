@@ -113,6 +113,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
         "turn",
         "step",
         F.coalesce("answered", F.lit(False)).alias("answered"),
-        _problems(arguments, F.col("parameters")).alias("problems"),
+        # Through the array the arguments are parsed once, not at every use.
+        F.transform(F.array(arguments), lambda parsed: _problems(parsed, F.col("parameters")))[0].alias("problems"),
         canonical.alias("json"),
     )
