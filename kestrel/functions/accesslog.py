@@ -43,6 +43,8 @@ ACCESS_FIELDS = (
 # carriage return, and the match must end at the very end of the text (Java's
 # '$' would also accept a final line terminator).
 JAVA_LINE_GRAMMAR = "(?s)" + LINE_GRAMMAR[:-1] + r"\z"
+# The same for dotted names and addresses only.
+STRICT_HOST_GRAMMAR = JAVA_LINE_GRAMMAR.replace(r"^(\S+)", r"^([^\s.]*\.\S*)", 1)
 
 _SEP = "\u0001"
 _GROUPS_JOINED = _SEP + _SEP.join(f"${i}" for i in range(1, 13))
@@ -56,18 +58,18 @@ def strip_one_cr(line: Column) -> Column:
     )
 
 
-def _group_parts(line: Column) -> Column:
+def _group_parts(line: Column, grammar: str) -> Column:
     """[""] followed by the 12 groups for a matching line; one element otherwise.
 
     The common path rewrites the line into its groups with one regex pass and
     splits it.  A line that contains the separator itself is matched field by
     field instead, which is exact but slower.
     """
-    rewritten = F.regexp_replace(line, F.lit(JAVA_LINE_GRAMMAR), F.lit(_GROUPS_JOINED))
+    rewritten = F.regexp_replace(line, F.lit(grammar), F.lit(_GROUPS_JOINED))
     one_pass = F.split(rewritten, _SEP, -1)
     per_field = F.when(
-        line.rlike(JAVA_LINE_GRAMMAR),
-        F.array(F.lit(""), *[F.regexp_extract(line, JAVA_LINE_GRAMMAR, i) for i in range(1, 13)]),
+        line.rlike(grammar),
+        F.array(F.lit(""), *[F.regexp_extract(line, grammar, i) for i in range(1, 13)]),
     ).otherwise(F.array(F.lit("")))
     return F.when(F.instr(line, _SEP) > 0, per_field).otherwise(one_pass)
 
@@ -93,6 +95,7 @@ def with_access_fields(
     line_col: str = "line",
     fields=("parsed",) + ACCESS_FIELDS,
     keep=None,
+    strict_host: bool = False,
 ) -> DataFrame:
     """Add ``parsed`` and the requested ACCESS_FIELDS parsed from ``line_col``.
 
@@ -100,14 +103,16 @@ def with_access_fields(
     that does not parse has ``parsed = false`` and null fields; ``url`` is null
     when empty; on a Common-format line ``extra`` is "" and referer/user_agent
     are null.  The regex rewrite is materialised once per line, however many
-    fields are asked for and however the result is filtered.
+    fields are asked for and however the result is filtered.  With
+    ``strict_host`` a line whose client holds no dot does not parse.
     """
     keep = list(df.columns) if keep is None else list(keep)
+    grammar = STRICT_HOST_GRAMMAR if strict_host else JAVA_LINE_GRAMMAR
     # explode(array(x)) yields x once per line; as a Generate node it also stops
     # Catalyst from pushing filters on parsed fields below it, which would
     # otherwise inline the regex into the filter and run it twice per line.
     staged = df.select(
-        *keep, F.explode(F.array(_group_parts(strip_one_cr(F.col(line_col))))).alias(_PARTS)
+        *keep, F.explode(F.array(_group_parts(strip_one_cr(F.col(line_col)), grammar))).alias(_PARTS)
     )
     cols = _field_columns(F.col(_PARTS), fields)
     return staged.select(*keep, *[c.alias(n) for n, c in cols.items()])

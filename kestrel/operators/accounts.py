@@ -11,8 +11,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from kestrel.functions.jsondocs import is_one_json_object, json_value_type, with_json_validity
+from kestrel.functions.jsondocs import is_one_json_object, json_members, json_value_type, with_json_fields
 
 # Declared columns of an account record and their types, in name order (what
 # inference over a full export yields: drifting numeric ids and ages are text).
@@ -25,16 +26,8 @@ ACCOUNT_COLUMNS = tuple(part.strip().split(" ")[0] for part in ACCOUNT_JSON_SCHE
 
 
 def parse_account_json_strings(rows: DataFrame, schema: str = ACCOUNT_JSON_SCHEMA) -> DataFrame:
-    """line_id, valid and the typed columns; an invalid body gives all nulls."""
-    columns = [p.strip().split(" ")[0] for p in schema.split(",")]
-    checked = with_json_validity(rows, keep=["line_id"])
-    # The generator keeps the parse in one place: one per body, not one per column.
-    parsed = checked.select("line_id", "valid", F.explode(F.array(F.from_json("body", schema))).alias("parsed"))
-    return parsed.select(
-        "line_id",
-        "valid",
-        *[F.when(F.col("valid"), F.col("parsed").getField(c)).alias(c) for c in columns],
-    )
+    """The other columns of ``rows``, valid and the typed columns; an invalid body gives all nulls."""
+    return with_json_fields(rows, StructType.fromDDL(schema))
 
 
 def account_json_quarantine(rows: DataFrame) -> DataFrame:
@@ -77,7 +70,7 @@ def infer_json_schema(rows: DataFrame) -> DataFrame:
     """
     valid = rows.where(is_one_json_object(F.col("body")))
     pairs = valid.select(
-        F.explode(F.from_json(F.col("body"), "MAP<STRING, VARIANT>")).alias("field", "value")
+        F.explode(json_members(F.col("body"))).alias("field", "value")
     ).select("field", json_value_type(F.col("value")).alias("t"))
     return pairs.groupBy("field").agg(*_kind_flags()).select("field", _field_type().alias("type"))
 
@@ -94,7 +87,7 @@ def schema_and_invalid_count(rows: DataFrame) -> DataFrame:
     row per distinct key, small enough to read on the driver.
     """
     body = F.col("body")
-    entries = F.map_entries(F.from_json(body, "MAP<STRING, VARIANT>"))
+    entries = F.map_entries(json_members(body))
     key_kinds = F.transform(
         entries, lambda e: F.struct(e["key"].alias("field"), json_value_type(e["value"]).alias("t"))
     )

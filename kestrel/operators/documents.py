@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from kestrel.functions.jsondocs import with_json_validity
+from kestrel.functions.jsondocs import with_json_fields
+from kestrel.functions.messages import message_event_time
 
 # Severity at or below which a syslog level counts as an error (error,
 # critical, alert, emergency).
@@ -72,11 +74,28 @@ def project_string_fields(rows: DataFrame, names: str = ACCOUNT_STRING_FIELDS, b
     text (numbers in their JSON text); a missing key, a null value or an
     invalid body gives null.
     """
-    fields = [n for n in names.split(" ") if n]
-    schema = ", ".join(f"`{n}` STRING" for n in fields)
-    checked = with_json_validity(rows, body_column, keep=["line_id"])
-    # The generator keeps the parse in one place: one per body, not one per column.
-    parsed = F.explode(F.array(F.from_json(F.col(body_column), schema))).alias("parsed")
-    return checked.select("line_id", "valid", parsed).select(
-        "line_id", *[F.when(F.col("valid"), F.col("parsed").getField(n)).alias(n) for n in fields]
+    schema = StructType([StructField(name, StringType()) for name in names.split()])
+    return with_json_fields(rows.select("line_id", body_column), schema, body_column).drop("valid")
+
+
+def message_patterns(docs: DataFrame) -> DataFrame:
+    """Per facility and message pattern: documents, errors, first and last time.
+
+    A pattern is the message with every run of digits replaced by ``#``, so
+    messages that differ only in their numbers count together.
+    """
+    return (
+        docs.select(
+            "facility",
+            F.regexp_replace("message", "[0-9]+", "#").alias("pattern"),
+            "level",
+            message_event_time(F.col("timestamp")).alias("event_time"),
+        )
+        .groupBy("facility", "pattern")
+        .agg(
+            F.count(F.lit(1)).alias("documents"),
+            F.count_if(error_messages()).alias("errors"),
+            F.min("event_time").alias("first_time"),
+            F.max("event_time").alias("last_time"),
+        )
     )

@@ -101,3 +101,25 @@ SELECT field,
        ELSE 'string' END AS type
 FROM flags
 """
+
+TYPED_MESSAGES_SQL = r"""
+SELECT _id,
+       CASE WHEN regexp_full_match(timestamp, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}')
+              THEN try_strptime(timestamp, '%Y-%m-%d %H:%M:%S.%g')
+            WHEN regexp_full_match(timestamp, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z')
+              THEN try_strptime(timestamp, '%Y-%m-%dT%H:%M:%SZ') END AS event_time,
+       level, facility, message
+FROM log_messages
+"""
+
+LOG_MESSAGE_PATTERNS_SQL = f"""
+SELECT facility, regexp_replace(message, '[0-9]+', '#', 'g') AS pattern, count(*) AS documents,
+       count(*) FILTER (WHERE level <= 3) AS errors, min(event_time) AS first_time, max(event_time) AS last_time
+FROM ({TYPED_MESSAGES_SQL}) GROUP BY 1, 2
+"""
+
+APPEND_LOCAL_RECORDS_SQL = """
+SELECT NULL AS name, account_number, firstname, lastname, age, gender, balance, email, employer, address FROM account_docs
+UNION ALL
+SELECT name, NULL, NULL, NULL, 25, NULL, NULL, NULL, NULL, NULL FROM (VALUES ('Ronald'), ('Dany')) AS people(name)
+"""

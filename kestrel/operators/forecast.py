@@ -11,7 +11,7 @@ The encoding is fitted once on the prepared training rows:
   StateHoliday and SchoolHoliday.
 
 Unknown categories or out-of-range values in later data make the transform
-fail instead of guessing.  Regressors come from ``pyspark.ml``; the vectorised
+fail instead of guessing, unless the caller chooses to skip or keep such rows.  Regressors come from ``pyspark.ml``; the vectorised
 training rows are cached once and shared by all tuning candidates, which are
 fitted concurrently (``parallelism`` Spark jobs at a time).
 """
@@ -58,20 +58,25 @@ DEFAULT_SEED = 12345
 INNER_FRACTION = "inner_fraction"
 
 
-def feature_pipeline() -> Pipeline:
-    """The unfitted encoding: indexers, one-hot encoders and the assembler."""
+def feature_pipeline(unseen: str = "error") -> Pipeline:
+    """The unfitted encoding: indexers, one-hot encoders and the assembler.
+
+    ``unseen`` says what values do that the training rows lack: ``error`` fails,
+    ``skip`` drops the row (see :func:`encode`) and ``keep`` keeps it, with no
+    slot set for them.  With ``keep`` every trained value has a slot of its own.
+    """
     indexer = StringIndexer(
         inputCols=list(HOLIDAY_COLUMNS),
         outputCols=[f"{c}_idx" for c in HOLIDAY_COLUMNS],
         stringOrderType="frequencyDesc",
-        handleInvalid="error",
+        handleInvalid=unseen,
     )
     encoded_inputs = list(POSITION_COLUMNS) + [f"{c}_idx" for c in HOLIDAY_COLUMNS]
     encoder = OneHotEncoder(
         inputCols=encoded_inputs,
         outputCols=[f"{c}_vec" for c in POSITION_COLUMNS + HOLIDAY_COLUMNS],
         dropLast=True,
-        handleInvalid="error",
+        handleInvalid="keep" if unseen == "keep" else "error",
     )
     assembler = VectorAssembler(
         inputCols=[c if c == "Open" else f"{c}_vec" for c in ASSEMBLY_ORDER],
@@ -81,9 +86,18 @@ def feature_pipeline() -> Pipeline:
     return Pipeline(stages=[indexer, encoder, assembler])
 
 
-def fit_features(training: DataFrame) -> PipelineModel:
+def fit_features(training: DataFrame, unseen: str = "error") -> PipelineModel:
     """Fit the encoding on prepared training rows."""
-    return feature_pipeline().fit(training)
+    return feature_pipeline(unseen).fit(training)
+
+
+def encode(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """``rows`` with their features; an encoding fitted to skip drops rows with values beyond the trained ones."""
+    indexer, encoder = _stages(model)
+    if indexer.getHandleInvalid() == "skip":
+        for column, size in zip(POSITION_COLUMNS, encoder.categorySizes):
+            rows = rows.where(F.col(column) < size)
+    return model.transform(rows)
 
 
 def _stages(model: PipelineModel):

@@ -174,3 +174,12 @@ SALES_FEATURE_MODEL_SQL = _vector_sql(
     "(" + PREPARED_SCORING_CTE.replace("WITH typed_test", "SELECT * FROM (WITH typed_test", 1) + " SELECT * FROM prepared_test))",
     "Id",
 )
+
+STORE_SALES_SUMMARY_SQL = """
+WITH days AS (
+  SELECT DISTINCT Store, Date, coalesce(Promo, '') = '1' AS promoted, TRY_CAST(Sales AS DOUBLE) AS s FROM store_train
+), trading AS (SELECT * FROM days WHERE s > 0 AND isfinite(s))
+SELECT Store, count(s) AS trading_days, coalesce(sum(s), 0.0) AS total_sales,
+       avg(s) FILTER (WHERE promoted) AS promo_mean, avg(s) FILTER (WHERE NOT promoted) AS plain_mean
+FROM (SELECT DISTINCT Store FROM store_train) LEFT JOIN trading USING (Store) GROUP BY Store
+"""

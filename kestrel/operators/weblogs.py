@@ -11,11 +11,14 @@ Breakdowns are ``groupBy(...).count()`` style aggregations, so Spark combines
 partial counts inside each task before the shuffle; a client that sends a large
 share of all lines (a hot key) is collapsed map-side and never lands whole in
 one reducer.
+
+With ``strict_host`` only dotted names and addresses are clients: a line from
+any other client counts as one that does not parse.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.accesslog import (
@@ -31,103 +34,103 @@ UNPARSED_CLIENT = ""
 UNPARSED_METHOD = ""
 
 
-def parse_access_lines(lines: DataFrame) -> DataFrame:
+def parse_access_lines(lines: DataFrame, strict_host: bool = False) -> DataFrame:
     """line_id, parsed and the twelve text fields; bad lines keep null fields."""
-    return with_access_fields(lines, keep=["line_id"])
+    return with_access_fields(lines, keep=["line_id"], strict_host=strict_host)
 
 
-def parse_access_lines_blank(lines: DataFrame) -> DataFrame:
+def parse_access_lines_blank(lines: DataFrame, strict_host: bool = False) -> DataFrame:
     """As :func:`parse_access_lines`, but a bad line gives "" in all twelve fields.
 
     Only a wholly failed line is blanked; on a parsed Common-format line the
     absent url/referer/agent stay null.
     """
-    parsed = with_access_fields(lines, keep=["line_id"])
+    parsed = with_access_fields(lines, keep=["line_id"], strict_host=strict_host)
     return parsed.select(
         "line_id",
         *[F.when(F.col("parsed"), F.col(f)).otherwise(F.lit("")).alias(f) for f in ACCESS_FIELDS],
     )
 
 
-def _with(lines: DataFrame, fields, keep=("line_id",)) -> DataFrame:
-    return with_access_fields(lines, fields=("parsed",) + tuple(fields), keep=list(keep))
+def _with(lines: DataFrame, fields, keep=("line_id",), strict_host: bool = False) -> DataFrame:
+    return with_access_fields(lines, fields=("parsed",) + tuple(fields), keep=list(keep), strict_host=strict_host)
 
 
-def status_per_line(lines: DataFrame) -> DataFrame:
+def status_per_line(lines: DataFrame, strict_host: bool = False) -> DataFrame:
     """line_id and status, "0" for a line that does not parse."""
-    return _with(lines, ["status"]).select(
+    return _with(lines, ["status"], strict_host=strict_host).select(
         "line_id", F.coalesce("status", F.lit(UNPARSED_STATUS)).alias("status")
     )
 
 
-def client_per_line(lines: DataFrame) -> DataFrame:
+def client_per_line(lines: DataFrame, strict_host: bool = False) -> DataFrame:
     """line_id and client, "" for a line that does not parse."""
-    return _with(lines, ["client"]).select(
+    return _with(lines, ["client"], strict_host=strict_host).select(
         "line_id", F.coalesce("client", F.lit(UNPARSED_CLIENT)).alias("client")
     )
 
 
-def method_per_line(lines: DataFrame) -> DataFrame:
+def method_per_line(lines: DataFrame, strict_host: bool = False) -> DataFrame:
     """line_id and method, "" for a line that does not parse."""
-    return _with(lines, ["method"]).select(
+    return _with(lines, ["method"], strict_host=strict_host).select(
         "line_id", F.coalesce("method", F.lit(UNPARSED_METHOD)).alias("method")
     )
 
 
-def method_or_null_per_line(lines: DataFrame) -> DataFrame:
+def method_or_null_per_line(lines: DataFrame, strict_host: bool = False) -> DataFrame:
     """line_id and method, null for a line that does not parse."""
-    return _with(lines, ["method"]).select("line_id", "method")
+    return _with(lines, ["method"], strict_host=strict_host).select("line_id", "method")
 
 
-def _breakdown(lines: DataFrame, field: str, unparsed_value: str, out_name: str) -> DataFrame:
-    keyed = _with(lines, [field], keep=()).select(
+def _breakdown(lines: DataFrame, field: str, unparsed_value: str, out_name: str, strict_host: bool = False) -> DataFrame:
+    keyed = _with(lines, [field], keep=(), strict_host=strict_host).select(
         F.coalesce(field, F.lit(unparsed_value)).alias(out_name)
     )
     return keyed.groupBy(out_name).agg(F.count(F.lit(1)).alias("requests"))
 
 
-def requests_by_status(lines: DataFrame) -> DataFrame:
+def requests_by_status(lines: DataFrame, strict_host: bool = False) -> DataFrame:
     """Lines per status; unparsed lines count under "0"."""
-    return _breakdown(lines, "status", UNPARSED_STATUS, "status")
+    return _breakdown(lines, "status", UNPARSED_STATUS, "status", strict_host=strict_host)
 
 
-def requests_by_client(lines: DataFrame) -> DataFrame:
+def requests_by_client(lines: DataFrame, strict_host: bool = False) -> DataFrame:
     """Lines per client; unparsed lines count under ""."""
-    return _breakdown(lines, "client", UNPARSED_CLIENT, "client")
+    return _breakdown(lines, "client", UNPARSED_CLIENT, "client", strict_host=strict_host)
 
 
-def requests_by_method(lines: DataFrame) -> DataFrame:
+def requests_by_method(lines: DataFrame, strict_host: bool = False) -> DataFrame:
     """Lines per method; unparsed lines count under ""."""
-    return _breakdown(lines, "method", UNPARSED_METHOD, "method")
+    return _breakdown(lines, "method", UNPARSED_METHOD, "method", strict_host=strict_host)
 
 
-def count_status(lines: DataFrame, code: str = "401") -> DataFrame:
+def count_status(lines: DataFrame, code: str = "401", strict_host: bool = False) -> DataFrame:
     """One row (status, requests): parsed lines answered with ``code``, 0 if none."""
-    hits = _with(lines, ["status"], keep=()).agg(
+    hits = _with(lines, ["status"], keep=(), strict_host=strict_host).agg(
         F.count_if(F.col("status") == F.lit(code)).alias("requests")
     )
     return hits.select(F.lit(code).alias("status"), "requests")
 
 
-def lines_with_status(lines: DataFrame, code: str = "401") -> DataFrame:
+def lines_with_status(lines: DataFrame, code: str = "401", strict_host: bool = False) -> DataFrame:
     """Parsed lines whose status equals ``code`` with line_id and all fields."""
-    parsed = with_access_fields(lines, keep=["line_id"])
+    parsed = with_access_fields(lines, keep=["line_id"], strict_host=strict_host)
     return parsed.where(F.col("parsed") & (F.col("status") == F.lit(code))).select(
         "line_id", *ACCESS_FIELDS
     )
 
 
 def distinct_values_for_status(
-    lines: DataFrame, code: str = "401", field: str = "method"
+    lines: DataFrame, code: str = "401", field: str = "method", strict_host: bool = False
 ) -> DataFrame:
     """Distinct values of ``field`` among parsed lines with status ``code``."""
-    parsed = _with(lines, ["status", field], keep=())
+    parsed = _with(lines, ["status", field], keep=(), strict_host=strict_host)
     return parsed.where(F.col("parsed") & (F.col("status") == F.lit(code))).select(field).distinct()
 
 
-def status_by_client(lines: DataFrame, code: str = "401") -> DataFrame:
+def status_by_client(lines: DataFrame, code: str = "401", strict_host: bool = False) -> DataFrame:
     """Per client with at least one ``code`` line: that count and all its parsed lines."""
-    parsed = _with(lines, ["client", "status"], keep=()).where(F.col("parsed"))
+    parsed = _with(lines, ["client", "status"], keep=(), strict_host=strict_host).where(F.col("parsed"))
     per_client = parsed.groupBy("client").agg(
         F.count_if(F.col("status") == F.lit(code)).alias("unauthorized"),
         F.count(F.lit(1)).alias("requests"),
@@ -135,9 +138,9 @@ def status_by_client(lines: DataFrame, code: str = "401") -> DataFrame:
     return per_client.where(F.col("unauthorized") > 0)
 
 
-def bad_access_lines(lines: DataFrame) -> DataFrame:
+def bad_access_lines(lines: DataFrame, strict_host: bool = False) -> DataFrame:
     """Quarantine: line_id, log_file and the line (one trailing CR removed)."""
-    checked = with_access_fields(lines, fields=("parsed",), keep=["line_id", "log_file", "line"])
+    checked = with_access_fields(lines, fields=("parsed",), keep=["line_id", "log_file", "line"], strict_host=strict_host)
     return checked.where(~F.col("parsed")).select(
         "line_id", "log_file", strip_one_cr(F.col("line")).alias("line")
     )
@@ -187,19 +190,19 @@ def split_request_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_access_times(lines: DataFrame) -> DataFrame:
+def parse_access_times(lines: DataFrame, strict_host: bool = False) -> DataFrame:
     """line_id, local_time (wall clock) and event_time (instant) of each line."""
-    return with_log_times(_with(lines, ["time_text"]), keep=["line_id"])
+    return with_log_times(_with(lines, ["time_text"], strict_host=strict_host), keep=["line_id"])
 
 
-def _timed(lines: DataFrame, fields) -> DataFrame:
-    parsed = _with(lines, ["time_text", *fields], keep=()).where(F.col("parsed"))
+def _timed(lines: DataFrame, fields, strict_host: bool = False) -> DataFrame:
+    parsed = _with(lines, ["time_text", *fields], keep=(), strict_host=strict_host).where(F.col("parsed"))
     return with_log_times(parsed, keep=list(fields))
 
 
-def hourly_requests_by_status(lines: DataFrame) -> DataFrame:
+def hourly_requests_by_status(lines: DataFrame, strict_host: bool = False) -> DataFrame:
     """Lines per (UTC hour of event time, status); unparsed / untimed lines left out."""
-    timed = _timed(lines, ["status"]).where(F.col("event_time").isNotNull())
+    timed = _timed(lines, ["status"], strict_host=strict_host).where(F.col("event_time").isNotNull())
     return (
         timed.select(utc_hour_start(F.col("event_time")).alias("hour_start"), "status")
         .groupBy("hour_start", "status")
@@ -207,9 +210,9 @@ def hourly_requests_by_status(lines: DataFrame) -> DataFrame:
     )
 
 
-def daily_requests_by_client(lines: DataFrame) -> DataFrame:
+def daily_requests_by_client(lines: DataFrame, strict_host: bool = False) -> DataFrame:
     """Lines per (calendar day of the server's wall clock, client)."""
-    timed = _timed(lines, ["client"]).where(F.col("local_time").isNotNull())
+    timed = _timed(lines, ["client"], strict_host=strict_host).where(F.col("local_time").isNotNull())
     return (
         timed.select(F.to_date("local_time").alias("log_date"), "client")
         .groupBy("log_date", "client")
@@ -217,7 +220,7 @@ def daily_requests_by_client(lines: DataFrame) -> DataFrame:
     )
 
 
-def access_log_report(lines: DataFrame, code: str = "401") -> DataFrame:
+def access_log_report(lines: DataFrame, code: str = "401", strict_host: bool = False) -> DataFrame:
     """The whole traffic report from ONE scan and ONE shuffle.
 
     Each line contributes one (dimension, value) row for client, method and
@@ -226,7 +229,7 @@ def access_log_report(lines: DataFrame, code: str = "401") -> DataFrame:
     aggregated status counts, and is present with 0 when no line has that
     status.
     """
-    parsed = _with(lines, ["client", "method", "status"], keep=())
+    parsed = _with(lines, ["client", "method", "status"], keep=(), strict_host=strict_host)
     dims = F.array(
         F.struct(F.lit("client").alias("dimension"), F.coalesce("client", F.lit(UNPARSED_CLIENT)).alias("value")),
         F.struct(F.lit("method").alias("dimension"), F.coalesce("method", F.lit(UNPARSED_METHOD)).alias("value")),
@@ -247,19 +250,61 @@ def access_log_report(lines: DataFrame, code: str = "401") -> DataFrame:
     return counted.unionByName(unauthorized)
 
 
-def distinct_clients_approx(lines: DataFrame, relative_sd: float = 0.01) -> DataFrame:
+def distinct_clients_approx(lines: DataFrame, relative_sd: float = 0.01, strict_host: bool = False) -> DataFrame:
     """HyperLogLog++ estimate of distinct clients among parsed lines (one row)."""
-    parsed = _with(lines, ["client"], keep=()).where(F.col("parsed"))
+    parsed = _with(lines, ["client"], keep=(), strict_host=strict_host).where(F.col("parsed"))
     return parsed.agg(F.approx_count_distinct("client", rsd=relative_sd).cast("double").alias("clients"))
 
 
-def heavy_hitter_clients(lines: DataFrame, share: float = 0.01) -> DataFrame:
+def heavy_hitter_clients(lines: DataFrame, share: float = 0.01, strict_host: bool = False) -> DataFrame:
     """Clients sending at least ``share`` of all parsed lines, with their counts.
 
     Requests are counted per client inside each task before the shuffle; the
     total is the sum of those counts.
     """
-    parsed = _with(lines, ["client"], keep=()).where(F.col("parsed"))
+    parsed = _with(lines, ["client"], keep=(), strict_host=strict_host).where(F.col("parsed"))
     counts = parsed.groupBy("client").agg(F.count(F.lit(1)).cast("double").alias("requests"))
     total = counts.agg(F.sum("requests"))
     return counts.where(F.col("requests") >= F.lit(share) * total.scalar())
+
+
+def strict_host_rejects(lines: DataFrame) -> DataFrame:
+    """Clients without a dot, which ``strict_host`` would reject, and their lines."""
+    parsed = _with(lines, ["client"], keep=()).where(F.col("parsed") & ~F.col("client").contains("."))
+    return parsed.groupBy("client").agg(F.count(F.lit(1)).alias("requests"))
+
+
+def _joined_visits(parts: DataFrame, keys: list[str], idle_seconds: int) -> DataFrame:
+    """Parts of visits (started, ended, requests, unauthorized) joined where less than the idle time lies between."""
+    order = Window.partitionBy(*keys).orderBy("started")
+    idle = F.unix_seconds("started") - F.unix_seconds(F.lag("ended").over(order))
+    marked = parts.withColumn("first", F.when(idle <= idle_seconds, 0).otherwise(1))
+    return (
+        marked.withColumn("visit", F.sum("first").over(order))
+        .groupBy(*keys, "visit")
+        .agg(
+            F.min("started").alias("started"),
+            F.max("ended").alias("ended"),
+            F.sum("requests").alias("requests"),
+            F.sum("unauthorized").alias("unauthorized"),
+        )
+        .drop("visit")
+    )
+
+
+def client_sessions(
+    lines: DataFrame, idle_seconds: int = 1800, code: str = "401", strict_host: bool = False
+) -> DataFrame:
+    """Visits of each client: requests with at most the idle time between them.
+
+    Lines are first counted per client and second, visits are then formed
+    within each day and joined across days, so a busy client's lines never
+    meet in one task.
+    """
+    timed = _timed(lines, ["client", "status"], strict_host=strict_host).where(F.col("event_time").isNotNull())
+    seconds = timed.groupBy("client", F.col("event_time").alias("started")).agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(F.col("status") == F.lit(code)).alias("unauthorized")
+    )
+    parts = seconds.withColumn("ended", F.col("started")).withColumn("day", F.floor(F.unix_seconds("started") / 86400))
+    by_day = _joined_visits(parts, ["client", "day"], idle_seconds)
+    return _joined_visits(by_day, ["client"], idle_seconds)

@@ -139,3 +139,53 @@ READ_ACCESS_TEXT_SQL = """
 SELECT log_file, CASE WHEN suffix(line, chr(13)) THEN substr(line, 1, length(line) - 1) ELSE line END AS line
 FROM access_log
 """
+
+RAW_LOG_INGEST_SQL = f"SELECT * EXCLUDE (line_id) FROM ({ACCESS_LOG_INGEST_SQL})"
+
+STRICT_HOST_REJECTS_SQL = PARSED_ACCESS_CTE + """
+SELECT client, count(*) AS requests FROM parsed_access WHERE parsed AND client NOT LIKE '%.%' GROUP BY client
+"""
+
+CLIENT_SESSIONS_SQL = PARSED_ACCESS_CTE + """, used AS (
+  SELECT client, status, local_time - to_seconds(offset_seconds) AS t
+  FROM timed_access WHERE parsed AND local_time IS NOT NULL
+), marked AS (
+  SELECT *, CASE WHEN t - lag(t) OVER (PARTITION BY client ORDER BY t) <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS first
+  FROM used
+), numbered AS (
+  SELECT *, sum(first) OVER (PARTITION BY client ORDER BY t) AS visit FROM marked
+)
+SELECT client, min(t) AS started, max(t) AS ended, count(*) AS requests,
+       count(*) FILTER (WHERE status = '401') AS unauthorized
+FROM numbered GROUP BY client, visit
+"""
+
+_ENTRY = r"\[([^\]]+)\] (\[([^\] ]+)\] )?(\[client ([^\]]+)\] )?([\s\S]*)"
+
+ERROR_LOG_ENTRIES_SQL = f"""
+WITH error_lines AS (
+  SELECT line_id, log_file, CASE WHEN suffix(line, chr(13)) THEN substr(line, 1, length(line) - 1) ELSE line END AS l
+  FROM error_log
+), entries AS (
+  SELECT line_id, log_file, regexp_extract(l, '{_ENTRY}', ['time', 'a', 'level', 'b', 'client', 'message']) AS g
+  FROM error_lines WHERE regexp_full_match(l, '{_ENTRY}')
+)
+SELECT line_id, log_file,
+       CASE WHEN regexp_full_match(g.time, '(Mon|Tue|Wed|Thu|Fri|Sat|Sun) +[A-Z][a-z]{{2}} +[0-9]{{1,2}} +[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}} +[0-9]{{4}}')
+            THEN try_strptime(regexp_replace(substr(g.time, 4), ' +', ' ', 'g'), ' %b %d %H:%M:%S %Y') END AS logged_at,
+       nullif(g.level, '') AS level, nullif(g.client, '') AS client, g.message AS message
+FROM entries
+"""
+
+ERROR_LOG_REQUESTS_SQL = PARSED_ACCESS_CTE + f""", errors AS (
+  SELECT *, regexp_extract(log_file, '^(.*)/', 1) AS server
+  FROM ({ERROR_LOG_ENTRIES_SQL}) WHERE client IS NOT NULL AND logged_at IS NOT NULL
+), requests AS (
+  SELECT *, regexp_extract(log_file, '^(.*)/', 1) AS server FROM timed_access WHERE parsed AND local_time IS NOT NULL
+)
+SELECT e.line_id AS error_line_id, e.logged_at, e.client, e.message,
+       r.line_id AS request_line_id, r.local_time, r.method, r.url, r.status
+FROM errors e LEFT JOIN requests r
+  ON r.server = e.server AND r.client = e.client AND r.local_time <= e.logged_at
+QUALIFY row_number() OVER (PARTITION BY e.line_id ORDER BY r.local_time DESC NULLS LAST, r.line_id DESC) = 1
+"""

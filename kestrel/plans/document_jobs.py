@@ -12,6 +12,7 @@ from kestrel.operators import accounts, documents
 from kestrel.session import checkpoint_root, fresh_folder, table_path
 from kestrel.sources.documents import compact_documents, scan_documents, write_documents
 from kestrel.sources.text import write_pairs_text
+from kestrel.sources.views import records_frame
 
 log = logging.getLogger(__name__)
 
@@ -89,7 +90,7 @@ def export_city_counts(docs: DataFrame, out: str) -> DataFrame:
     any one (a plain limit reads as few splits as it can), not a full scan
     for the smallest id.
     """
-    sample = docs.select("_id", "address").limit(1).collect()
+    sample = docs.limit(1).collect()
     checkpoint_root(docs.sparkSession)
     counts = documents.documents_per_first_city(docs).checkpoint()
     total = counts.agg(F.sum("documents")).collect()[0][0] or 0
@@ -119,16 +120,37 @@ def infer_account_json_schema(spark: SparkSession, tables_dir: str) -> DataFrame
     return accounts.infer_json_schema(account_json(spark, tables_dir))
 
 
+def _report_schema(rows: DataFrame) -> None:
+    """Log the inferred schema and the number of invalid bodies, found in one pass."""
+    invalid = 0
+    for row in accounts.schema_and_invalid_count(rows).orderBy("field").toLocalIterator():
+        if row.field is None:
+            invalid = row.invalid_bodies
+        else:
+            log.info("inferred field %s: %s", row.field, row.type)
+    log.info("invalid bodies: %d", invalid)
+
+
 def account_json_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Log the inferred schema and the invalid-body count (one pass), return record counts."""
+    """Log the inferred schema and the invalid-body count, return record counts."""
     rows = account_json(spark, tables_dir)
-    summary = accounts.schema_and_invalid_count(rows).collect()
-    for row in sorted((r for r in summary if r.field is not None), key=lambda r: r.field):
-        log.info("inferred field %s: %s", row.field, row.type)
-    log.info("invalid bodies: %d", sum(r.invalid_bodies for r in summary if r.field is None))
+    _report_schema(rows)
     return accounts.profile_account_json(rows).records
 
 
+def profile_account_files(spark: SparkSession, folder: str, view: str = "accounts") -> DataFrame:
+    """Profile an accounts export in JSON Lines files.
+
+    Logs the inferred schema and the number of lines that are no JSON object,
+    registers the records as ``view`` and returns how often each occurs.
+    """
+    rows = spark.read.option("lineSep", "\n").text(folder).select(F.col("value").alias("body"))
+    _report_schema(rows)
+    records = accounts.parse_account_json_strings(rows).where("valid").drop("valid")
+    records.createOrReplaceTempView(view)
+    return accounts.record_frequencies(records)
+
+
 def account_write_readback(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append every account (without its id) to a new collection; count it back."""
     target = fresh_folder(spark, "accounts_collection")
@@ -169,3 +191,18 @@ def compact_account_documents(spark: SparkSession, tables_dir: str) -> DataFrame
     compacted = fresh_folder(spark, "accounts_compacted")
     compact_documents(spark, target, compacted)
     return scan_documents(spark, compacted).select(*ACCOUNT_DOC_COLUMNS)
+
+
+def log_message_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return documents.message_patterns(log_messages(spark, tables_dir))
+
+
+LOCAL_RECORDS = (("Ronald", 25), ("Dany", 25))
+
+
+def append_local_records(spark: SparkSession, tables_dir: str, records=LOCAL_RECORDS) -> DataFrame:
+    """Append records of (name, age) to a collection of accounts and read all of it back."""
+    target = fresh_folder(spark, "accounts_and_people")
+    write_documents(account_docs(spark, tables_dir).drop("_id"), target)
+    write_documents(records_frame(spark, records, "name string, age bigint"), target)
+    return scan_documents(spark, target).select("name", *ACCOUNT_DOC_COLUMNS[1:])

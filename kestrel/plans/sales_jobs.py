@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from kestrel.operators import forecast, sales
 from kestrel.session import read_table
 from kestrel.sources.csv import read_csv_text, write_csv
+from kestrel.sources.views import query_view
 
 log = logging.getLogger(__name__)
 
@@ -110,7 +111,7 @@ class SalesModelInputs:
 FOREST_PARTITIONS = 32
 
 
-def model_inputs(train_raw: DataFrame, fixed_order: bool = False) -> SalesModelInputs:
+def model_inputs(train_raw: DataFrame, fixed_order: bool = False, unseen: str = "error") -> SalesModelInputs:
     """Prepared rows with their split side, encoded by an encoding fitted on all of them.
 
     The vectors are cached once (memory, spilling to disk) and reused by every
@@ -121,7 +122,7 @@ def model_inputs(train_raw: DataFrame, fixed_order: bool = False) -> SalesModelI
     if fixed_order:
         train_raw = train_raw.repartition(FOREST_PARTITIONS, "Store", "Date").sortWithinPartitions(*train_raw.columns)
     split_rows = sales.split_training(train_raw)
-    encoding = forecast.fit_features(split_rows)
+    encoding = forecast.fit_features(split_rows, unseen)
     vectors = forecast.with_split_side(split_rows, encoding).persist(StorageLevel.MEMORY_AND_DISK)
     return SalesModelInputs(encoding=encoding, vectors=vectors)
 
@@ -188,17 +189,74 @@ def sales_holdout_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_rows(encoding, model, scoring: DataFrame) -> DataFrame:
     """(PredId, Sales) for prepared scoring rows; predictions are not clamped."""
-    scored = model.transform(encoding.transform(scoring))
+    scored = model.transform(forecast.encode(encoding, scoring))
     return scored.select(F.col("Id").alias("PredId"), F.col("prediction").alias("Sales"))
 
 
+def forecast_rows(train_raw: DataFrame, scoring: DataFrame, unseen: str = "error") -> DataFrame:
+    """(PredId, Sales) for prepared scoring rows by the tuned linear model of ``train_raw``.
+
+    ``unseen`` says what stores, days and holiday codes do that training lacks:
+    ``error`` fails, ``skip`` drops the row, ``keep`` gives them no effect.
+    """
+    inputs = model_inputs(train_raw, unseen=unseen)
+    try:
+        model = _refit(inputs, "linear", _tune(inputs, "linear"))
+    finally:
+        inputs.release()
+    return score_rows(inputs.encoding, model, scoring)
+
+
 def score_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    inputs = model_inputs(raw_train(spark, tables_dir))
+    return forecast_rows(raw_train(spark, tables_dir), sales.prepare_scoring(raw_test(spark, tables_dir)))
+
+
+FIRST_HOLDOUT_DATE = "2015-06-14"
+
+
+def sales_backtest(spark: SparkSession, tables_dir: str, first_date: str = FIRST_HOLDOUT_DATE) -> DataFrame:
+    """Train on the rows before ``first_date`` and predict those from it on.
+
+    Encoding, choice of the model and fit see earlier rows only; a store or
+    holiday code that first appears later adds nothing to its prediction.  Logs
+    the holdout metrics.  Rows without a real yyyy-MM-dd date are left out.
+    """
+    day = F.when(F.col("raw_Date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.col("raw_Date").try_cast("date"))
+    rows = sales.prepare_training(raw_train(spark, tables_dir), keep_raw=True).where(day.isNotNull())
+    past, later = rows.where(day < F.lit(first_date).cast("date")), rows.where(day >= F.lit(first_date).cast("date"))
+    encoding = forecast.fit_features(past, unseen="keep")
+    vectors = forecast.with_split_side(past.withColumn("side", F.lit(sales.TRAIN)), encoding)
+    inputs = SalesModelInputs(encoding, vectors.persist(StorageLevel.MEMORY_AND_DISK))
     try:
         model = _refit(inputs, "linear", _tune(inputs, "linear"))
     finally:
         inputs.release()
-    return score_rows(inputs.encoding, model, sales.prepare_scoring(raw_test(spark, tables_dir)))
+    predicted = model.transform(forecast.encode(encoding, later))
+    log.info("backtest metrics %s", forecast.holdout_metrics(predicted).first().asDict())
+    return predicted.select(F.col("raw_Store").alias("Store"), F.col("raw_Date").alias("Date"), "label", "prediction")
+
+
+# Trading days and sales of each store, with and without promotion.
+STORE_SALES_SQL = """
+WITH days AS (
+  SELECT DISTINCT Store, Date, Promo, try_cast(Sales AS DOUBLE) AS Sales FROM {view}
+), marked AS (
+  SELECT *, coalesce(Sales > 0 AND Sales < double('Infinity'), false) AS trading, Promo <=> '1' AS promoted FROM days
+)
+SELECT Store,
+       count_if(trading) AS trading_days,
+       coalesce(sum(Sales) FILTER (WHERE trading), 0D) AS total_sales,
+       avg(Sales) FILTER (WHERE trading AND promoted) AS promo_mean,
+       avg(Sales) FILTER (WHERE trading AND NOT promoted) AS plain_mean
+FROM marked GROUP BY Store
+"""
+
+
+def sales_sql_summary(
+    spark: SparkSession, tables_dir: str, view: str = "store_sales", sql: str | None = None
+) -> DataFrame:
+    """Register the raw sales table as ``view`` and run ``sql`` over it."""
+    return query_view(raw_train(spark, tables_dir), view, sql or STORE_SALES_SQL.format(view=view))
 
 
 @dataclass

@@ -6,19 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.accesslog import ACCESS_FIELDS, with_access_fields, with_log_times
-from kestrel.operators import weblogs
-from kestrel.session import fresh_folder, read_table, spread_small_input
+from kestrel.operators import errorlogs, weblogs
+from kestrel.session import fresh_folder, read_table
 from kestrel.sources.snapshots import latest_snapshot, new_snapshot
+from kestrel.sources.text import read_text_folder
 
 
 def access_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The line table, pruned to the three columns the jobs use.
-
-    Parsing is CPU-bound (one regex per line), so a table stored in fewer
-    splits than there are cores is spread over all of them first.
-    """
-    lines = read_table(spark, tables_dir, "access_log").select("line_id", "log_file", "line")
-    return spread_small_input(lines)
+    """The line table, pruned to the three columns the jobs use."""
+    return read_table(spark, tables_dir, "access_log").select("line_id", "log_file", "line")
 
 
 def parse_access_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,19 +133,26 @@ TYPED_ACCESS_COLUMNS = (
 )
 
 
-def typed_access_rows(lines: DataFrame) -> DataFrame:
+# All columns of the ingested rows, so that an empty table can be read too.
+INGEST_SCHEMA = (
+    "line_id BIGINT, log_file STRING, client STRING, ident STRING, remote_user STRING, method STRING, url STRING, "
+    "protocol STRING, status INT, bytes_sent BIGINT, referer STRING, user_agent STRING, local_time TIMESTAMP_NTZ, "
+    "event_time TIMESTAMP, line STRING, kind STRING, log_date DATE"
+)
+
+
+def typed_access_rows(lines: DataFrame, strict_host: bool = False) -> DataFrame:
     """Parsed lines as typed rows plus the ``parsed`` flag (stateless, stream-safe).
 
     status becomes INT, bytes_sent BIGINT ("-" gives null), the time text
     becomes local_time / event_time, and log_date is the calendar date of the
-    wall clock.
+    wall clock.  Lines read from text files have no line_id, and neither have their rows.
     """
-    parsed = with_access_fields(lines, keep=["line_id", "log_file", "line"])
+    keep = [c for c in ("line_id", "log_file", "line") if c in lines.columns]
+    parsed = with_access_fields(lines, keep=keep, strict_host=strict_host)
     timed = with_log_times(parsed)
     return timed.select(
-        "line_id",
-        "log_file",
-        "line",
+        *keep,
         "parsed",
         F.to_date("local_time").alias("log_date"),
         *[c for c in ACCESS_FIELDS if c not in ("time_text", "status", "bytes_sent", "extra")],
@@ -160,7 +163,7 @@ def typed_access_rows(lines: DataFrame) -> DataFrame:
     )
 
 
-def ingest_rows(lines: DataFrame) -> DataFrame:
+def ingest_rows(lines: DataFrame, strict_host: bool = False) -> DataFrame:
     """Typed and quarantined lines as one set of rows, told apart by ``kind``.
 
     kind is 'typed' for a parsed line (typed columns set, ``line`` null) and
@@ -168,15 +171,15 @@ def ingest_rows(lines: DataFrame) -> DataFrame:
     the line without one trailing CR).  Stateless, so batch and streaming
     ingest share it.
     """
-    typed = typed_access_rows(lines)
+    typed = typed_access_rows(lines, strict_host)
     return typed.select(
         F.when(F.col("parsed"), F.lit(TYPED)).otherwise(F.lit(QUARANTINE)).alias("kind"),
-        *TYPED_ACCESS_COLUMNS,
+        *[c for c in TYPED_ACCESS_COLUMNS if c in typed.columns],
         F.when(~F.col("parsed"), weblogs.strip_one_cr(F.col("line"))).alias("line"),
     )
 
 
-def ingest_access_log(lines: DataFrame, out_dir: str) -> str:
+def ingest_access_log(lines: DataFrame, out_dir: str, strict_host: bool = False) -> str:
     """Batch ingest into a typed table partitioned by log_date plus a quarantine.
 
     One scan and one parse per line: both kinds of rows are written together
@@ -191,7 +194,7 @@ def ingest_access_log(lines: DataFrame, out_dir: str) -> str:
     day spread over many writers instead of one.  Returns the snapshot name.
     """
     snapshot = new_snapshot(out_dir)
-    ingest_rows(lines).write.mode("errorifexists").partitionBy("kind", "log_date").parquet(snapshot)
+    ingest_rows(lines, strict_host).write.mode("errorifexists").partitionBy("kind", "log_date").parquet(snapshot)
     return snapshot.rsplit("/", 1)[1]
 
 
@@ -199,13 +202,12 @@ def _latest_kind(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
     snapshot = latest_snapshot(spark, out_dir)
     if snapshot is None:
         raise FileNotFoundError(f"no completed ingest under {out_dir}")
-    return spark.read.parquet(snapshot).where(F.col("kind") == kind)
+    return spark.read.schema(INGEST_SCHEMA).parquet(snapshot).where(F.col("kind") == kind)
 
 
 def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
     """The latest typed access table, in its declared column order."""
-    table = _latest_kind(spark, out_dir, TYPED)
-    return table.withColumn("log_date", F.col("log_date").cast("date")).select(*TYPED_ACCESS_COLUMNS)
+    return _latest_kind(spark, out_dir, TYPED).select(*TYPED_ACCESS_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -219,3 +221,43 @@ def access_log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = read_table(spark, tables_dir, "access_log").select("line_id", "log_file", "line")
     ingest_access_log(lines, out)
     return read_ingested(spark, out)
+
+
+def ingest_text_logs(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Ingest a folder of log text files (LF or CRLF) and read the typed table back."""
+    ingest_access_log(read_text_folder(spark, folder), out_dir)
+    return read_ingested(spark, out_dir).drop("line_id")
+
+
+def strict_host_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weblogs.strict_host_rejects(access_lines(spark, tables_dir))
+
+
+def client_sessions(spark: SparkSession, tables_dir: str, idle_seconds: int = 1800) -> DataFrame:
+    return weblogs.client_sessions(access_lines(spark, tables_dir), idle_seconds).select(
+        "client", "started", "ended", "requests", "unauthorized"
+    )
+
+
+# ---------------------------------------------------------------- error logs
+
+
+def error_log_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entries of the error log; lines that are none go to a quarantine table."""
+    lines = read_table(spark, tables_dir, "error_log").select("line_id", "log_file", "line")
+    errorlogs.bad_error_lines(lines).write.parquet(fresh_folder(spark, "error_log_quarantine"))
+    return errorlogs.error_log_entries(lines)
+
+
+def error_log_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each error with the latest request of its client to the same server."""
+    server = F.regexp_extract("log_file", r"(?s)^(.*)/", 1).alias("server")
+    entries = errorlogs.error_log_entries(read_table(spark, tables_dir, "error_log"))
+    errors = entries.where("client is not null and logged_at is not null").select(
+        F.col("line_id").alias("error_line_id"), server, "client", "logged_at", "message"
+    )
+    fields = ("parsed", "client", "time_text", "method", "url", "status")
+    parsed = with_access_fields(access_lines(spark, tables_dir), fields=fields, keep=["line_id", "log_file"])
+    timed = with_log_times(parsed.where("parsed")).where("local_time is not null")
+    requests = timed.select(F.col("line_id").alias("request_line_id"), server, "client", "local_time", "method", "url", "status")
+    return errorlogs.latest_requests(errors, requests)

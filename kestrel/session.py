@@ -57,20 +57,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str):
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread_small_input(df):
-    """Round-robin ``df`` over the cluster's cores when its scan has fewer splits.
-
-    A large input already arrives in many splits and is returned unchanged (no
-    shuffle); a small file stored as one row group would otherwise be parsed
-    by a single task.
-    """
-    sc = df.sparkSession.sparkContext
-    target = sc.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def scale_settings(input_bytes: int, cores: int, target_partition_bytes: int = 128 << 20) -> dict:
     """Session settings sized for an input of ``input_bytes`` on ``cores`` cores.
 

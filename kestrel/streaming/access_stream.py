@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kestrel.functions.accesslog import strip_one_cr
 from kestrel.operators import weblogs
-from kestrel.plans.weblog_jobs import QUARANTINE, TYPED, TYPED_ACCESS_COLUMNS, ingest_rows
+from kestrel.plans.weblog_jobs import INGEST_SCHEMA, QUARANTINE, TYPED, TYPED_ACCESS_COLUMNS, ingest_rows
 from kestrel.sources.snapshots import latest_snapshot, new_snapshot
 
 LINE_SCHEMA = "line_id BIGINT, log_file STRING, line STRING"
@@ -41,7 +41,7 @@ def read_line_stream(spark: SparkSession, source_dir: str, files_per_batch: int
 
 
 def read_text_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream of (log_file, line) rows from raw log text files arriving in ``folder``.
+    """Stream of (log_file, line) rows from raw log text files arriving anywhere under ``folder``.
 
     Lines are split on LF only and lose one trailing CR (CRLF files); log_file
     is the file's path as Spark reports it.  Suits the running counts, which
@@ -50,6 +50,7 @@ def read_text_stream(spark: SparkSession, folder: str, files_per_batch: int | No
     raw = (
         _file_stream(spark, files_per_batch)
         .option("lineSep", "\n")
+        .option("recursiveFileLookup", "true")
         .text(folder)
         .select(F.col("value"), F.col("_metadata.file_path").alias("log_file"))
     )
@@ -88,13 +89,12 @@ def ingest_access_stream(
 
 def read_streamed_table(spark: SparkSession, output_dir: str) -> DataFrame:
     """The typed rows written by :func:`ingest_access_stream`."""
-    table = spark.read.parquet(output_dir).where(F.col("kind") == TYPED)
-    return table.withColumn("log_date", F.col("log_date").cast("date")).select(*TYPED_ACCESS_COLUMNS)
+    return spark.read.schema(INGEST_SCHEMA).parquet(output_dir).where(F.col("kind") == TYPED).select(*TYPED_ACCESS_COLUMNS)
 
 
 def read_streamed_quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
     """The unparsed lines written by :func:`ingest_access_stream`."""
-    table = spark.read.parquet(output_dir).where(F.col("kind") == QUARANTINE)
+    table = spark.read.schema(INGEST_SCHEMA).parquet(output_dir).where(F.col("kind") == QUARANTINE)
     return table.select("line_id", "log_file", "line")
 
 

@@ -15,7 +15,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("access_log", "log_messages", "account_docs", "account_json", "store_train", "store_test")
+TABLES = ("access_log", "error_log", "log_messages", "account_docs", "account_json", "store_train", "store_test")
 
 
 def data_root() -> str:

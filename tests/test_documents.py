@@ -129,7 +129,8 @@ def test_id_predicate_reaches_the_scan_of_a_keyed_collection(spark, scratch):
     write_documents(spark.createDataFrame([("2", 7)], "_id string, n int"), target, id_column="_id")
     scan = scan_documents(spark, target, F.col("_id") == "2")
     plan = scan._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters: [IsNotNull(_id), EqualTo(_id,2)]" in plan
+    # Once for the versions and once for the documents.
+    assert plan.count("EqualTo(_id,2)") == 2 and plan.count("PushedFilters: []") == 0
     assert [tuple(r) for r in scan.collect()] == [("2", 7)]
 
 
@@ -224,3 +225,67 @@ def test_schema_and_invalid_count_in_one_pass(spark, bodies):
         assert invalid == accounts.account_json_quarantine(df).count()
     valid_only = spark.createDataFrame([(1, '{"a": 1}')], "line_id long, body string")
     assert [tuple(r) for r in accounts.schema_and_invalid_count(valid_only).collect()] == [("a", "bigint", 0)]
+
+
+def test_numbers_keep_their_json_text(spark):
+    # Made-up accounts for the test.
+    rows = spark.createDataFrame(
+        [
+            (1, '{"account_number": 12.50, "age": 1e3, "balance": 10.0, "city": "no 1.50, \\"2.50\\" 3"}'),
+            (2, '{"city": "x 1", "address": {"no": 7, "flats": [1, 2]}, "phone": -0.10}'),
+            (3, "{'account_number': 1}"),
+            (4, '{"city": "a\nb 1"}'),
+        ],
+        "line_id int, body string",
+    )
+    got = {r.line_id: r for r in accounts.parse_account_json_strings(rows).collect()}
+    assert (got[1].account_number, got[1].age, got[1].balance, got[1].city) == ("12.50", "1e3", 10.0, 'no 1.50, "2.50" 3')
+    assert (got[2].city, got[2].address, got[2].phone) == ("x 1", '{"no":7,"flats":[1,2]}', "-0.10")
+    assert not got[3].valid and not got[4].valid and got[3].account_number is None
+    types = {r.field: r.type for r in accounts.infer_json_schema(rows).collect()}
+    assert types == {
+        "account_number": "double", "age": "double", "balance": "double", "city": "string", "address": "struct", "phone": "double"
+    }
+
+
+def test_long_strings_with_digits_stay_as_they_are(spark):
+    text = "a1 " * 30_000
+    rows = spark.createDataFrame([(1, '{"city": "%s", "age": 5}' % text)], "line_id int, body string")
+    row = accounts.parse_account_json_strings(rows).first()
+    assert row.city == text and row.age == "5"
+    assert {r.field: r.type for r in accounts.infer_json_schema(rows).collect()} == {"city": "string", "age": "bigint"}
+
+
+def test_later_write_wins_and_may_add_fields(spark, scratch, monkeypatch):
+    target = os.path.join(scratch, "c")
+    write_documents(spark.createDataFrame([("1", 5), ("1", 6), (None, 9)], "k string, n long"), target, id_column="k")
+    monkeypatch.setattr("time.time_ns", lambda: 0)
+    write_documents(spark.createDataFrame([("1", 7, "new")], "k string, n int, s string"), target, id_column="k")
+    docs = scan_documents(spark, target)
+    assert sorted((r.n, r.s) for r in docs.collect()) == [(7, "new"), (9, None)]
+    assert "SortAggregate" not in docs._jdf.queryExecution().executedPlan().toString()
+
+
+def test_each_document_is_keyed_by_its_id(spark):
+    docs = spark.createDataFrame([("a", 1, None), ("b", None, "x")], "_id string, n int, s string")
+    keyed = [r.document for r in key_documents_by_id(docs).collect()]
+    assert [{k: tuple(v) for k, v in d.items()} for d in keyed] == [{"a": (1, None)}, {"b": (None, "x")}]
+
+
+def test_local_records_join_the_accounts(spark, medium_dir):
+    got = J.append_local_records(spark, medium_dir)
+    assert_same_rows(got, documents_sql.APPEND_LOCAL_RECORDS_SQL, medium_dir)
+
+
+def test_message_patterns(spark, medium_dir):
+    assert_same_rows(J.log_message_patterns(spark, medium_dir), documents_sql.LOG_MESSAGE_PATTERNS_SQL, medium_dir)
+
+
+def test_profile_of_json_lines_files(spark, scratch):
+    folder = os.path.join(scratch, "lines")
+    # Made-up accounts for the test.
+    lines = ['{"city": "a", "age": 1}', '{"age": 1, "city": "\\u0061"}', '{"city": "A"}', "no json", ""]
+    spark.createDataFrame([(line,) for line in lines], "value string").write.text(folder)
+    got = {(r.city, r.age): r.occurrences for r in J.profile_account_files(spark, folder, "people").collect()}
+    assert got == {("a", "1"): 2, ("A", None): 1}
+    assert spark.sql("SELECT count(*) FROM people").first()[0] == 3

@@ -209,3 +209,29 @@ def test_forest_forecast_laws(spark, medium_dir):
     rows = result.predictions.collect()
     assert all(r.Id is not None for r in rows)
     assert all(labels[0] <= r.Sales <= labels[1] for r in rows if r.Id in kept)
+
+
+def test_unseen_values_fail_are_skipped_or_kept(spark):
+    train = spark.createDataFrame(
+        [(1.0, 1.0, 1, 1.0, "0", "0"), (2.0, 2.0, 1, 2.0, "a", "1")],
+        "Store double, DayOfWeek double, Open int, DayOfMonth double, StateHoliday string, SchoolHoliday string",
+    )
+    later = spark.createDataFrame([(9.0, 1.0, 1, 1.0, "0", "0"), (1.0, 1.0, 1, 1.0, "z", "0"), (2.0, 1.0, 1, 1.0, "0", "0")], train.schema)
+    assert [r.Store for r in forecast.encode(forecast.fit_features(train, "skip"), later).collect()] == [2.0]
+    kept = forecast.encode(forecast.fit_features(train, "keep"), later).select("features").collect()
+    # Open is always set; of the five codes, the unseen one sets no slot in training's columns.
+    assert len(kept) == 3 and kept[0].features.numNonzeros() == 5 and kept[2].features.numNonzeros() == 6
+    with pytest.raises(Exception):
+        forecast.encode(forecast.fit_features(train), later).collect()
+
+
+def test_backtest_predicts_the_last_weeks_from_the_past(spark, medium_dir):
+    rows = J.sales_backtest(spark, medium_dir).collect()
+    assert rows and min(r.Date for r in rows) >= J.FIRST_HOLDOUT_DATE
+    mean = sum(r.label for r in rows) / len(rows)
+    assert 1 - sum((r.prediction - r.label) ** 2 for r in rows) / sum((r.label - mean) ** 2 for r in rows) >= 0.7
+
+
+def test_sales_summary_in_sql(spark, medium_dir):
+    assert_same_rows(J.sales_sql_summary(spark, medium_dir), sales_sql.STORE_SALES_SUMMARY_SQL, medium_dir)
+    assert J.sales_sql_summary(spark, medium_dir, "shops", "SELECT count(*) AS n FROM shops").first().n > 0
