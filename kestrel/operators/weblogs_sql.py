@@ -172,7 +172,7 @@ WITH error_lines AS (
 )
 SELECT line_id, log_file,
        CASE WHEN regexp_full_match(g.time, '(Mon|Tue|Wed|Thu|Fri|Sat|Sun) +[A-Z][a-z]{{2}} +[0-9]{{1,2}} +[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}} +[0-9]{{4}}')
-            THEN try_strptime(regexp_replace(substr(g.time, 4), ' +', ' ', 'g'), ' %b %d %H:%M:%S %Y') END AS logged_at,
+            THEN try_strptime(regexp_replace(ltrim(substr(g.time, 4)), ' +', ' ', 'g'), '%b %d %H:%M:%S %Y') END AS logged_at,
        nullif(g.level, '') AS level, nullif(g.client, '') AS client, g.message AS message
 FROM entries
 """

@@ -268,17 +268,17 @@ def test_later_write_wins_and_may_add_fields(spark, scratch, monkeypatch):
 
 def test_each_document_is_keyed_by_its_id(spark):
     docs = spark.createDataFrame([("a", 1, None), ("b", None, "x")], "_id string, n int, s string")
-    keyed = [r.document for r in key_documents_by_id(docs).collect()]
+    keyed = [r.document for r in documents.key_documents_by_id(docs).collect()]
     assert [{k: tuple(v) for k, v in d.items()} for d in keyed] == [{"a": (1, None)}, {"b": (None, "x")}]
 
 
 def test_local_records_join_the_accounts(spark, medium_dir):
     got = J.append_local_records(spark, medium_dir)
-    assert_same_rows(got, documents_sql.APPEND_LOCAL_RECORDS_SQL, medium_dir)
+    assert_same_rows(got, S.APPEND_LOCAL_RECORDS_SQL, medium_dir)
 
 
 def test_message_patterns(spark, medium_dir):
-    assert_same_rows(J.log_message_patterns(spark, medium_dir), documents_sql.LOG_MESSAGE_PATTERNS_SQL, medium_dir)
+    assert_same_rows(J.log_message_patterns(spark, medium_dir), S.LOG_MESSAGE_PATTERNS_SQL, medium_dir)
 
 
 def test_profile_of_json_lines_files(spark, scratch):

@@ -233,5 +233,5 @@ def test_backtest_predicts_the_last_weeks_from_the_past(spark, medium_dir):
 
 
 def test_sales_summary_in_sql(spark, medium_dir):
-    assert_same_rows(J.sales_sql_summary(spark, medium_dir), sales_sql.STORE_SALES_SUMMARY_SQL, medium_dir)
+    assert_same_rows(J.sales_sql_summary(spark, medium_dir), S.STORE_SALES_SUMMARY_SQL, medium_dir)
     assert J.sales_sql_summary(spark, medium_dir, "shops", "SELECT count(*) AS n FROM shops").first().n > 0
