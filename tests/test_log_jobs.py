@@ -6,6 +6,7 @@ import datetime
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from kestrel.operators import errorlogs, weblogs
 from kestrel.operators import weblogs_sql as S
@@ -27,8 +28,12 @@ def test_jobs_match_expected_sql(spark, tables, job, sql):
     folder = os.path.join(data_root(), tables)
     if not os.path.isdir(folder):
         pytest.skip("no such tables")
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-    assert_same_rows(getattr(J, job)(spark, folder), sql, folder)
+    rows = getattr(J, job)(spark, folder)
+    for name, kind in rows.dtypes:
+        if kind == "timestamp":
+            utc = F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col(name).cast("timestamp_ntz"))
+            rows = rows.withColumn(name, utc)
+    assert_same_rows(rows, sql, folder)
 
 
 def _line(client, time, status=200):
