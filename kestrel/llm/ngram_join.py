@@ -233,12 +233,15 @@ def _columns(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
 
 def _shared(sets: list[np.ndarray]) -> np.ndarray:
     """How many n-grams each two of the sets share."""
-    owner = np.repeat(np.arange(len(sets)), [len(grams) for grams in sets])
-    _, gram, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    common = np.cumsum(count > 1) - 1
-    owner, gram = owner[count[gram] > 1], common[gram[count[gram] > 1]]
-    order = np.argsort(gram, kind="stable")
-    owner, gram = owner[order], gram[order]
+    grams = np.concatenate(sets)
+    order = np.argsort(grams, kind="stable")
+    owner = np.repeat(np.arange(len(sets), dtype=np.int32), [len(one) for one in sets])[order]
+    grams = grams[order]
+    del order
+    first = np.append(True, grams[1:] != grams[:-1])[: len(grams)]
+    del grams
+    common = ~(first & np.append(first[1:], True)[: len(first)])
+    owner, gram = owner[common], np.cumsum(first[common], dtype=np.int32) - 1
     total = np.zeros((len(sets), len(sets)), np.float32)
     for first in range(0, int(gram[-1]) + 1 if len(gram) else 0, MATRIX_COLUMNS):
         part = slice(*np.searchsorted(gram, (first, first + MATRIX_COLUMNS)))
