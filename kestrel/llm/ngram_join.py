@@ -39,6 +39,7 @@ COUNTERS = 1 << 22
 SEGMENTS = 64
 BLOCK_SETS = 4096
 CLUSTER_BLOCK_SETS = 1024
+CLUSTER_BLOCK_GRAMS = 1 << 21
 MATRIX_COLUMNS = 4096
 MIX = np.uint64(0x9E3779B97F4A7C15)
 ORDERS = (np.uint64(0xD1B54A32D192ED03), np.uint64(0x2545F4914F6CDD1D))
@@ -268,11 +269,13 @@ def linked_sets(sets: list[np.ndarray], similarity: int) -> tuple[np.ndarray, np
 
 
 def _links(docs: DataFrame, clusters: DataFrame, words: int, similarity: int) -> DataFrame:
-    """Links (a, b) that hold together the similar documents of each cluster (doc_id, cluster)."""
-    sizes = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / CLUSTER_BLOCK_SETS).alias("blocks"))
+    """Links (a, b) that hold together the similar documents of each cluster (doc_id, size, cluster)."""
+    blocks = F.greatest(F.count("*") / CLUSTER_BLOCK_SETS, F.sum("size") / CLUSTER_BLOCK_GRAMS)
+    sizes = clusters.groupBy("cluster").agg(F.ceil(blocks).alias("blocks"))
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
     others = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
-    # Every two blocks of a cluster meet in one cell.
+    others = F.filter(others, lambda other: (other != own) | (F.col("blocks") == 1))
+    # Every two blocks of a cluster meet in one cell, where the sets of each also meet each other.
     cells = F.transform(others, lambda other: F.xxhash64("cluster", F.least(own, other), F.greatest(own, other)))
     placed = materialise(clusters.join(sizes, "cluster").select("doc_id", cells.alias("cells")), "cluster-cells")
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -355,10 +358,13 @@ def join_similar_documents(
     levels = docs.sparkSession.sparkContext.broadcast(_rarity(summaries))
     members = summaries.where("segment is null").select("doc_id", "size", "node")
     reps = materialise(
-        members.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("rep")), "distinct-sets"
+        members.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("rep"), F.max("size").alias("size")),
+        "distinct-sets",
     )
     clusters = connected_components(_candidates(_postings(docs, levels, words, similarity), similarity))
-    clusters = clusters.join(reps, "node").select(F.col("rep").alias("doc_id"), F.col("component").alias("cluster"))
+    clusters = clusters.join(reps, "node").select(
+        F.col("rep").alias("doc_id"), "size", F.col("component").alias("cluster")
+    )
     links = _links(docs, materialise(clusters, "clusters"), words, similarity)
     components = connected_components(links).withColumnRenamed("node", "rep")
     placed = materialise(

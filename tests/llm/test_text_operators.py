@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from kestrel.llm import ngram_join
 from kestrel.llm.decontamination import find_contamination
 from kestrel.llm.line_dedup import drop_repeated_lines
 from kestrel.llm.ngram_join import join_similar_documents
@@ -62,7 +63,9 @@ def test_repeated_lines_stay_only_in_the_smallest_document(docs):
     assert Counter((r.doc_id, r._kept_text, r.n_lines, r.n_dropped) for r in out.collect()) == want
 
 
-def test_similar_documents_have_the_components_of_all_pairs(docs):
+@pytest.mark.parametrize("block_grams", [ngram_join.CLUSTER_BLOCK_GRAMS, 100])
+def test_similar_documents_have_the_components_of_all_pairs(docs, monkeypatch, block_grams):
+    monkeypatch.setattr(ngram_join, "CLUSTER_BLOCK_GRAMS", block_grams)
     rows = {row.doc_id: row.text for row in docs.collect() if row.doc_id is not None}
     sets = {}
     for doc, text in rows.items():
