@@ -3,8 +3,8 @@
 Two documents link when their sets of n-grams overlap by at least ``similarity`` per
 cent.  Under any fixed order of all n-grams, two such sets share one among the first
 few of each set, its prefix.  Candidates come from prefixes under the order of rarity,
-where common passages sort last, with bounds on size and position.  Candidates that
-hang together form a cluster.  Within it, pairs must also share a prefix under two
+where common passages sort last, with bounds on size, position and the parity of the
+n-grams in each of 256 hash classes.  Candidates that hang together form a cluster.  Within it, pairs must also share a prefix under two
 hashed orders before the sets themselves are compared, all pairs at once as a matrix
 of shared n-grams.  What leaves a task is never a list of pairs, only for each set the
 smallest one that it hangs together with.
@@ -41,6 +41,7 @@ BLOCK_SETS = 4096
 CLUSTER_BLOCK_SETS = 1024
 CLUSTER_BLOCK_GRAMS = 1 << 21
 MATRIX_COLUMNS = 4096
+PARITY_CLASSES = 256
 MIX = np.uint64(0x9E3779B97F4A7C15)
 ORDERS = (np.uint64(0xD1B54A32D192ED03), np.uint64(0x2545F4914F6CDD1D))
 
@@ -68,6 +69,15 @@ def _fingerprint(grams: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(grams.tobytes()) >> 1
 
 
+def _parities(grams: np.ndarray) -> np.ndarray:
+    """One bit per hash class: whether the set has an odd number of n-grams there.
+
+    Each bit in which two sets differ stands for at least one n-gram that only one has.
+    """
+    number = np.bincount((grams & np.uint64(PARITY_CLASSES - 1)).astype(np.int64), minlength=PARITY_CLASSES)
+    return np.packbits((number & 1).astype(bool)).view(np.int64)
+
+
 def _counter(grams: np.ndarray) -> np.ndarray:
     return (grams >> np.uint64(64 - COUNTERS.bit_length() + 1)).astype(np.int64)
 
@@ -139,7 +149,8 @@ def _rarity(summaries: DataFrame) -> np.ndarray:
 
 
 def _postings(docs: DataFrame, levels, words: int, similarity: int) -> DataFrame:
-    """Prefix of each distinct set under the order of rarity: gram, cell, node, size, place, block."""
+    """Prefix of each distinct set under the order of rarity: gram, node, size, place, parities."""
+    columns = ["gram", "node", "size", "place", *(f"parity_{at}" for at in range(PARITY_CLASSES // 64))]
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
@@ -161,19 +172,21 @@ def _postings(docs: DataFrame, levels, words: int, similarity: int) -> DataFrame
                 place, own = np.repeat(np.arange(length), blocks), np.repeat(own, blocks)
                 cell = np.minimum(own, other) << 32 | np.maximum(own, other)
                 key = grams[first][place] + cell.astype(np.uint64) * MIX
-                found.append((key.view(np.int64), np.full(len(place), node), np.full(len(place), len(grams)), place, own))
+                whole = np.array([node, len(grams), *_parities(grams)])
+                node_column, size, *parities = np.repeat(whole[:, None], len(place), axis=1)
+                found.append((key.view(np.int64), node_column, size, place, *parities))
             if found:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(column)) for column in zip(*found)],
-                    names=["gram", "node", "size", "place", "block"],
+                    [pa.array(np.concatenate(column)) for column in zip(*found)], names=columns
                 )
 
-    return docs.select("text").mapInArrow(prefixes, "gram long, node long, size long, place long, block long")
+    return docs.select("text").mapInArrow(prefixes, ", ".join(f"{name} long" for name in columns))
 
 
 def _pairs_of(rows: np.ndarray, similarity: int) -> np.ndarray:
     """Pairs of nodes that share a gram and may be similar enough; rows sorted by gram and size."""
-    gram, node, size, place, block = rows
+    gram, node, size, place = rows[:4]
+    parities = rows[4:]
     pairs = [np.zeros((2, 0), np.int64)]
     left = np.arange(len(gram))
     distance = 1
@@ -185,7 +198,10 @@ def _pairs_of(rows: np.ndarray, similarity: int) -> np.ndarray:
         shared = np.minimum(size[left] - place[left], size[right] - place[right])
         enough = (100 + similarity) * shared >= similarity * (size[left] + size[right])
         enough &= node[left] != node[right]
-        found = np.stack((node[left[enough]], node[right[enough]]))
+        one, other = left[enough], right[enough]
+        apart = np.bitwise_count(parities[:, one] ^ parities[:, other]).sum(axis=0, dtype=np.int64)
+        close = (100 + similarity) * apart <= (100 - similarity) * (size[one] + size[other])
+        found = np.stack((node[one[close]], node[other[close]]))
         pairs.append(np.sort(found, axis=0))
         distance += 1
     return np.unique(np.concatenate(pairs, axis=1), axis=1)
@@ -211,9 +227,10 @@ def _smallest_reached(one: np.ndarray, other: np.ndarray) -> pa.RecordBatch:
 
 def _candidates(postings: DataFrame, similarity: int) -> DataFrame:
     """Links that hold together the nodes which pass the filters of the rarity order."""
+    width = len(postings.columns)
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = np.zeros((5, 0), np.int64)
+        rest = np.zeros((width, 0), np.int64)
         for batch in _columns(batches):
             rows = np.concatenate((rest, batch), axis=1)
             complete = np.searchsorted(rows[0], rows[0, -1])
