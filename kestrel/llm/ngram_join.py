@@ -199,7 +199,9 @@ def _pairs_of(rows: np.ndarray, similarity: int) -> np.ndarray:
         enough = (100 + similarity) * shared >= similarity * (size[left] + size[right])
         enough &= node[left] != node[right]
         one, other = left[enough], right[enough]
-        apart = np.bitwise_count(parities[:, one] ^ parities[:, other]).sum(axis=0, dtype=np.int64)
+        # Of a negative number bitwise_count takes the absolute value, so the bits are counted unsigned.
+        differing = (parities[:, one] ^ parities[:, other]).view(np.uint64)
+        apart = np.bitwise_count(differing).sum(axis=0, dtype=np.int64)
         close = (100 + similarity) * apart <= (100 - similarity) * (size[one] + size[other])
         found = np.stack((node[one[close]], node[other[close]]))
         pairs.append(np.sort(found, axis=0))

@@ -83,6 +83,28 @@ def test_similar_documents_have_the_components_of_all_pairs(docs, monkeypatch, b
     assert got == {doc: (len(sets[doc]), group[doc]) for doc in sets}
 
 
+@pytest.mark.parametrize(("words", "similarity"), [(3, 90), (5, 80)])
+def test_long_texts_with_several_replaced_words_are_linked(spark, words, similarity):
+    rng = random.Random(5)
+    texts = []
+    for _ in range(60):
+        # Made-up text, and a copy with words replaced away from its ends.
+        text = [f"w{rng.randrange(2000)}" for _ in range(rng.randint(100, 500))]
+        copy = list(text)
+        for at in rng.sample(range(10, len(text) - 10), rng.randint(1, len(text) // 60 + 1)):
+            copy[at] = f"new{rng.randrange(2000)}"
+        texts += [text, copy]
+    sets = [{tuple(text[at : at + words]) for at in range(len(text) - words + 1)} for text in texts]
+    want = {}
+    for doc, grams in enumerate(sets):
+        similar = (other for other in range(doc) if 100 * len(grams & sets[other]) >= similarity * len(grams | sets[other]))
+        want[doc] = next((want[other] for other in similar), doc)
+    assert sum(doc != component for doc, component in want.items()) > 40
+    rows = spark.createDataFrame([(doc, " ".join(text)) for doc, text in enumerate(texts)], "doc_id long, text string")
+    got = join_similar_documents(rows, words=words, similarity=similarity)
+    assert {row.doc_id: row.component_id for row in got.collect()} == want
+
+
 def test_benchmark_passages_are_found_word_for_word(spark, docs):
     passage = made_up_docs()[1]
     items = [(1, passage.upper().replace("É", "é")), (2, "one"), (3, None), (4, ""), (5, "never seen here"), (2, "one")]
