@@ -9,7 +9,9 @@ the step of a call twice as far up, so a chain of n calls takes log2(n) rounds.
 Defined results: calls without a conversation or identifier are left out; of calls
 that share an identifier within a conversation the earliest counts, and of results
 the smallest text; a reference to an unknown call is a start of its own; calls in a
-circle have a null step.
+circle have a null step.  A result without a call is a row of its own, with a null turn
+and step and the problem ``no call``; results without a conversation or identifier are
+such rows, one each.
 """
 
 from __future__ import annotations
@@ -89,7 +91,7 @@ def _problems(arguments: Column, parameters: Column) -> Column:
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
-    """One row per call: conv_id, call_id, turn, step, answered, problems and its canonical JSON.
+    """One row per call or result without one: conv_id, call_id, turn, step, answered, problems and canonical JSON.
 
     ``calls`` has conv_id, call_id, turn, name, arguments (JSON text) and after;
     ``results`` has conv_id, call_id and content; ``tools`` has one row per parameter:
@@ -100,9 +102,12 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
         F.min(F.struct("turn", "name", "arguments", "after")).alias("call")
     )
     first = materialise(first.select(*KEY, "call.*"), "tool-calls")
-    answers = results.groupBy(*KEY).agg(F.min("content").alias("content"), F.lit(True).alias("answered"))
+    named = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
+    answers = results.where(named).groupBy(*KEY).agg(F.min("content").alias("content"), F.lit(True).alias("answered"))
+    nameless = results.where(~named).select(*KEY, "content", F.lit(True).alias("answered"))
     schemas = tools.groupBy("name").agg(F.collect_list(F.struct("parameter", "type", "required")).alias("parameters"))
-    linked = first.join(call_steps(first), KEY).join(answers, KEY, "left").join(schemas, "name", "left")
+    checked = first.join(call_steps(first), KEY).join(schemas, "name", "left").withColumn("called", F.lit(True))
+    linked = checked.join(answers, KEY, "full").unionByName(nameless, allowMissingColumns=True)
     parsed = F.try_parse_json("arguments")
     arguments = F.when(parsed.isNotNull(), F.from_json("arguments", "map<string,variant>"))
     canonical = F.to_json(
@@ -114,6 +119,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
         "step",
         F.coalesce("answered", F.lit(False)).alias("answered"),
         # Through the array the arguments are parsed once, not at every use.
-        F.transform(F.array(arguments), lambda parsed: _problems(parsed, F.col("parameters")))[0].alias("problems"),
+        F.when(F.col("called"), F.transform(F.array(arguments), lambda parsed: _problems(parsed, F.col("parameters")))[0])
+        .otherwise(F.array(F.lit("no call")))
+        .alias("problems"),
         canonical.alias("json"),
     )

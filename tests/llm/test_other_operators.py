@@ -66,16 +66,23 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     ]
     linked = link_tool_calls(
         spark.createDataFrame(calls, "conv_id long, call_id string, turn long, name string, arguments string, after string"),
-        spark.createDataFrame([(1, "c", "3.5"), (2, "z", "lost")], "conv_id long, call_id string, content string"),
+        spark.createDataFrame(
+            [(1, "c", "3.5"), (2, "z", "lost"), (2, None, "nameless"), (2, None, "other")],
+            "conv_id long, call_id string, content string",
+        ),
         spark.createDataFrame(
             [("add", "a", "number", True), ("add", "b", "integer", True)],
             "name string, parameter string, type string, required boolean",
         ),
     )
-    rows = {row.call_id: row for row in linked.collect()}
+    found = linked.collect()
+    rows = {row.call_id: row for row in found if row.conv_id == 1}
     assert {key: row.step for key, row in rows.items()} == {"a": 0, "b": 1, "c": 2, "p": None, "q": None}
     assert rows["c"].answered and rows["c"].problems == []
     assert rows["c"].json == '{"arguments":{"a":1.5,"b":2},"id":"c","name":"add","result":"3.5"}'
     assert rows["b"].problems == ["missing b", "a is no number"]
     assert rows["a"].problems == ["arguments are no JSON object"] and rows["p"].problems == ["unknown tool"]
     assert json.loads(rows["b"].json)["id"] == "b"
+    alone = sorted((row for row in found if row.conv_id != 1), key=lambda row: row.json)
+    assert [row.json for row in alone] == ['{"id":"z","result":"lost"}', '{"result":"nameless"}', '{"result":"other"}']
+    assert all((row.turn, row.step, row.answered, row.problems) == (None, None, True, ["no call"]) for row in alone)
