@@ -16,12 +16,12 @@ from kestrel.llm.line_dedup import drop_repeated_lines
 from kestrel.llm.ngram_join import join_similar_documents
 from kestrel.llm.packing import pack_documents
 from kestrel.llm.personal_data import find_personal_data
-from kestrel.llm.sharding import assign_shards
+from kestrel.llm.sharding import write_shards
 from kestrel.llm.toxicity import fit_toxicity_model, score_toxicity
 from kestrel.llm.url_filter import RULES, fit_url_classifier, judge_urls, labelled_urls
 from kestrel.llm.vector_search import nearest_vectors
 from kestrel.llm.words import words
-from kestrel.session import read_table
+from kestrel.session import fresh_folder, read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -60,8 +60,10 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Shard of every document, with the bytes of text that the shard holds."""
-    return assign_shards(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    """Every document as read back from its shard, with its bytes of text and those that the shard holds."""
+    written = write_shards(read_table(spark, tables_dir, "documents"), fresh_folder(spark, "shards"))
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
+    return written.select("doc_id", n_bytes, "shard", "shard_bytes", "oversized")
 
 
 def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

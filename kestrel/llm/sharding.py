@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.llm.tables import materialise
+from kestrel.llm.tables import free_name, materialise
 
 SHARD_BYTES = 32 << 20
 SPARE_BITS = 8
@@ -38,6 +38,39 @@ def assign_shards(
 
     ``shard`` is the string of hash bits that all documents of the shard share.
     """
+    rows, directory, bits = _placed(docs, max_bytes, id_column, text_column)
+    return (
+        rows.withColumn("entry", _prefix(F.col("hashed"), bits))
+        .join(directory, "entry")
+        .select("doc_id", "n_bytes", "shard", "shard_bytes", "oversized")
+    )
+
+
+def write_shards(
+    docs: DataFrame,
+    folder: str,
+    max_bytes: int = SHARD_BYTES,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """Write the whole rows to ``folder``, one subfolder of Parquet files per shard, and read them back.
+
+    The rows gain ``shard``, ``shard_bytes`` and ``oversized``, as in :func:`assign_shards`.
+    A shard of no hash bits, which holds the whole table, is in the subfolder of the null value.
+    """
+    _, directory, bits = _placed(docs, max_bytes, id_column, text_column)
+    entry, *names = (free_name(docs, name) for name in ("entry", "shard_bytes", "oversized", "shard"))
+    directory = directory.select("entry", "shard_bytes", "oversized", "shard").toDF(entry, *names)
+    placed = docs.withColumn(entry, _prefix(F.xxhash64(id_column, text_column), bits)).join(directory, entry)
+    # A shard is a range of entries, so each task writes to few shards and a large shard has several tasks.
+    rows = placed.repartitionByRange(entry).select(*docs.columns, *names)
+    rows.write.partitionBy(names[-1]).parquet(folder)
+    written = docs.sparkSession.read.schema(rows.schema).parquet(folder)
+    return written.withColumn(names[-1], F.coalesce(names[-1], F.lit(""))).select(rows.columns)
+
+
+def _placed(docs: DataFrame, max_bytes: int, id_column: str, text_column: str) -> tuple[DataFrame, DataFrame, int]:
+    """Hash and bytes of each document, the directory of shards, and the hash bits of its entries."""
     rows = materialise(
         docs.select(
             F.col(id_column).alias("doc_id"),
@@ -54,11 +87,7 @@ def assign_shards(
         if bits == MAX_BITS or not directory.where("oversized and divisible").take(1):
             break
         bits = min(bits + SPARE_BITS, MAX_BITS)
-    return (
-        rows.withColumn("entry", _prefix(F.col("hashed"), bits))
-        .join(directory, "entry")
-        .select("doc_id", "n_bytes", "shard", "shard_bytes", "oversized")
-    )
+    return rows, directory, bits
 
 
 def _directory(rows: DataFrame, first: int, bits: int, max_bytes: int) -> DataFrame:
@@ -75,7 +104,7 @@ def _directory(rows: DataFrame, first: int, bits: int, max_bytes: int) -> DataFr
         )
         for depth in range(first, bits + 1)
     ]
-    chosen = F.coalesce(F.filter("sizes", lambda size: size["held"] <= max_bytes)[0], F.element_at("sizes", -1))
+    chosen = F.coalesce(F.get(F.filter("sizes", lambda size: size["held"] <= max_bytes), 0), F.element_at("sizes", -1))
     return (
         entries.withColumn("sizes", F.array(*sizes))
         .withColumn("size", chosen)

@@ -18,7 +18,7 @@ from kestrel.llm.line_dedup import drop_repeated_lines
 from kestrel.llm.ngram_join import join_similar_documents
 from kestrel.llm.packing import pack_documents, pack_lengths
 from kestrel.llm.personal_data import find_personal_data
-from kestrel.llm.sharding import assign_shards
+from kestrel.llm.sharding import assign_shards, write_shards
 from kestrel.llm.toxicity import fit_toxicity_model, score_toxicity
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -63,6 +63,18 @@ def test_repeated_lines_stay_only_in_the_smallest_document(docs):
     assert Counter((r.doc_id, r._kept_text, r.n_lines, r.n_dropped) for r in out.collect()) == want
 
 
+@pytest.mark.parametrize("max_bytes", [4000, 1 << 30])
+def test_shards_hold_the_whole_rows(docs, scratch, max_bytes):
+    folder = os.path.join(scratch, "shards")
+    written = write_shards(docs, folder, max_bytes=max_bytes)
+    assert written.columns == [*docs.columns, "shard_bytes", "oversized", "shard"]
+    rows = written.collect()
+    assert Counter(tuple(row)[:4] for row in rows) == Counter(map(tuple, docs.collect()))
+    labels = assign_shards(docs, max_bytes=max_bytes).collect()
+    assert Counter((r.doc_id, r.shard, r.shard_bytes) for r in rows) == Counter((r.doc_id, r.shard, r.shard_bytes) for r in labels)
+    assert sum(name.startswith("shard=") for name in os.listdir(folder)) == len({row.shard for row in rows})
+
+
 @pytest.mark.parametrize("block_grams", [ngram_join.CLUSTER_BLOCK_GRAMS, 100])
 def test_similar_documents_have_the_components_of_all_pairs(docs, monkeypatch, block_grams):
     monkeypatch.setattr(ngram_join, "CLUSTER_BLOCK_GRAMS", block_grams)
@@ -195,9 +207,10 @@ def test_toxicity_learns_pairs_of_harmless_words(spark):
     assert {r._score for r in score_toxicity(spark.createDataFrame([(1, None, "x", 1.0)], SCHEMA), None).collect()} == {0.0}
 
 
-def test_empty_tables(spark):
+def test_empty_tables(spark, scratch):
     empty = spark.createDataFrame([], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id long, text string")
     assert drop_repeated_lines(empty).count() == join_similar_documents(empty).count() == 0
     assert find_contamination(empty, items).count() == find_personal_data(empty).count() == assign_shards(empty).count() == 0
+    assert write_shards(empty, os.path.join(scratch, "shards")).count() == 0
     assert fit_toxicity_model(empty, spark.createDataFrame([], "doc_id long, toxic int")) is None
