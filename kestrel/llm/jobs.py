@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.llm.byte_pairs import decode_ids, encode_texts
 from kestrel.llm.decontamination import find_contamination
 from kestrel.llm.line_dedup import drop_repeated_lines
 from kestrel.llm.ngram_join import join_similar_documents
@@ -24,6 +25,7 @@ from kestrel.llm.words import words
 from kestrel.session import fresh_folder, read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
 def read_tokenizer(folder: str | None = None, name: str = TOKENIZER_FILE) -> str:
@@ -32,6 +34,24 @@ def read_tokenizer(folder: str | None = None, name: str = TOKENIZER_FILE) -> str
         return file.read()
 
 
+def read_rank_file(folder: str | None = None, name: str = RANK_FILE) -> bytes:
+    """Content of a byte-pair rank file, from ``folder`` or the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
+def byte_pair_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its number of byte-pair tokens, a digest of their ids, and one of the bytes they decode to."""
+    ranks = read_rank_file()
+    encoded = encode_texts(read_table(spark, tables_dir, "documents").select("doc_id", "text"), ranks)
+    return decode_ids(encoded.drop("text"), ranks).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def lines_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its lines, how many repeat an earlier document, and a digest of the rest."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from kestrel.session import fresh_folder
@@ -35,3 +37,17 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.Re
     for batch in batches:
         for at in range(0, len(batch), rows):
             yield batch.slice(at, rows)
+
+
+def portions(batches: Iterator[pa.RecordBatch], column: int, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """Arrow batches in parts whose text or list ``column`` holds about ``size`` bytes or items, one row at least."""
+    for batch in batches:
+        values = batch.column(column)
+        measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+        ends = np.cumsum(pc.fill_null(measure(values), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        at = 0
+        while at < len(batch):
+            before = ends[at - 1] if at else 0
+            upto = max(int(np.searchsorted(ends, before + size, "right")), at + 1)
+            yield batch.slice(at, upto - at)
+            at = upto
