@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from kestrel.llm.byte_pairs import decode_ids, encode_texts
 from kestrel.llm.decontamination import find_contamination
+from kestrel.llm.hard_negatives import mine_hard_negatives
+from kestrel.llm.lexical_search import rank_documents
 from kestrel.llm.line_dedup import drop_repeated_lines
 from kestrel.llm.ngram_join import join_similar_documents
 from kestrel.llm.packing import pack_documents
@@ -99,6 +101,21 @@ def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"))
 
 
+def hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives of every fiftieth embedding.
+
+    Every seventh embedding has the next of the ten labels first, so that some labels are wrong.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding", moved.alias("label"))
+    return mine_hard_negatives(vectors, F.col("vec_id") % 50 == 0)
+
+
+def benchmark_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best."""
+    return rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its words, those inside benchmark passages, and the items they come from."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
