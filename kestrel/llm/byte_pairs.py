@@ -35,9 +35,12 @@ from kestrel.llm.tables import portions
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-# Unicode white space.  No word of SPLIT reaches over the end of a match of UNIT.
-SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-UNIT = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
+WORD = regex.compile(SPLIT)
+
+# No word reaches over the end of a unit, and units are found and looked up faster.
+UNIT = re.compile(r" ?\S+|\s+(?!\S)|\s")
+# White space for ``re`` but not for SPLIT.
+SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 REMEMBERED = 400_000
 QUERY_BYTES = 600_000
@@ -119,13 +122,13 @@ class BytePairCoder:
         """The ids of each text."""
         if len(self.known) > REMEMBERED:
             self.known, self.older = {}, self.known
-        units = [UNIT.findall(text) for text in texts]
+        units = [(WORD if any(map(text.__contains__, SEPARATORS)) else UNIT).findall(text) for text in texts]
         new = {}
         for unit in set().union(*units) - self.known.keys():
             if unit in self.older:
                 self.known[unit] = self.older[unit]
             else:
-                new[unit] = regex.findall(SPLIT, unit)
+                new[unit] = WORD.findall(unit)
         self._learn({word for words in new.values() for word in words} - self.known.keys())
         get = self.known.__getitem__
         self.known.update({unit: b"".join(map(get, words)) for unit, words in new.items() if len(words) > 1})
