@@ -80,10 +80,13 @@ WITH RECURSIVE parts AS (
 SELECT parts.* FROM parts JOIN (SELECT word, max(round) AS round FROM parts GROUP BY word) USING (word, round)
 """
 
+# One thread aggregates rows in the order that the subquery gives them.
 DECODE = """
-SELECT text, string_agg(piece, '' ORDER BY place) AS bytes
-FROM (SELECT text, unnest(ids) AS token, generate_subscripts(ids, 1) AS place FROM encoded)
-JOIN vocabulary USING (token) GROUP BY text
+SELECT text, string_agg(piece, '') AS bytes FROM (
+    SELECT text, piece
+    FROM (SELECT text, unnest(ids) AS token, generate_subscripts(ids, 1) AS place FROM encoded)
+    JOIN vocabulary USING (token) ORDER BY text, place
+) GROUP BY text
 """
 
 
