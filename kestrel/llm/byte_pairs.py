@@ -42,9 +42,10 @@ UNIT = re.compile(r" ?\S+|\s+(?!\S)|\s")
 # White space for ``re`` but not for SPLIT.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 
-REMEMBERED = 400_000
-QUERY_BYTES = 600_000
+REMEMBERED = 250_000
+QUERY_BYTES = 200_000
 ROUNDS = 24
+PORTION = 2_000_000
 
 CONTRACT = """
 WITH RECURSIVE parts AS (
@@ -104,7 +105,7 @@ class BytePairCoder:
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
         self.half = 4 * max(map(len, self.ranks))
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
         pairs = [
             (self.ranks[token[:cut]] << 32 | self.ranks[token[cut:]], rank)
             for token, rank in self.ranks.items()
@@ -209,7 +210,7 @@ def encode_texts(docs: DataFrame, ranks: bytes, text_column: str = "text", ids_c
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(shared.value)
-        for part in portions(batches, at):
+        for part in portions(batches, at, PORTION):
             found = coder.encode([text or "" for text in part.column(at).to_pylist()])
             ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
             ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)))
@@ -229,7 +230,7 @@ def decode_ids(tokens: DataFrame, ranks: bytes, ids_column: str = "ids", bytes_c
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(shared.value)
-        for part in portions(batches, at):
+        for part in portions(batches, at, PORTION):
             data = pa.array(coder.decode(part.column(at)), pa.binary())
             yield pa.RecordBatch.from_arrays([*part.columns, data], names=[*part.schema.names, bytes_column])
 
