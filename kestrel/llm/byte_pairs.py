@@ -37,10 +37,10 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 
 WORD = regex.compile(SPLIT)
 
-# No word reaches over the end of a unit, and units are found and looked up faster.
-UNIT = re.compile(r" ?\S+|\s+(?!\S)|\s")
-# White space for ``re`` but not for SPLIT.
-SEPARATORS = "\x1c\x1d\x1e\x1f"
+# White space at the end or beside other white space.
+LOOSE_SPACE = re.compile(r"\s(?:\s|\Z)|\0")
+# In the keys of remembered ids a leading space is left out, and its absence is marked.
+BARE = "\0"
 
 REMEMBERED = 250_000
 QUERY_BYTES = 200_000
@@ -126,36 +126,45 @@ class BytePairCoder:
         """The ids of each text."""
         if len(self.known) > REMEMBERED:
             self.known, self.older = {}, self.known
-        units = [(WORD if any(map(text.__contains__, SEPARATORS)) else UNIT).findall(text) for text in texts]
+        units = [self._units(text) for text in texts]
         new = {}
         for unit in set().union(*units) - self.known.keys():
             if unit in self.older:
                 self.known[unit] = self.older[unit]
             else:
-                new[unit] = WORD.findall(unit)
-        self._learn({word for words in new.values() for word in words} - self.known.keys())
+                new[unit] = WORD.findall(unit[1:] if unit[:1] == BARE else f" {unit}")
+        learnt = self._learn({word for words in new.values() for word in words})
+        self.known.update({unit: b"".join([learnt[word] for word in words]) for unit, words in new.items()})
         get = self.known.__getitem__
-        self.known.update({unit: b"".join(map(get, words)) for unit, words in new.items() if len(words) > 1})
         return [np.frombuffer(b"".join(map(get, own)), np.int32) for own in units]
 
-    def _learn(self, words: set[str]) -> None:
-        """Find the ids of new words: whole tokens at once, the others by contraction."""
+    @staticmethod
+    def _units(text: str) -> list[str]:
+        """Keys of parts of ``text`` over whose ends no word reaches."""
+        if LOOSE_SPACE.search(text):
+            return [BARE + word for word in WORD.findall(text)]
+        return f"{BARE}{text}".replace("\n", f" {BARE}\n {BARE}").split(" ")
+
+    def _learn(self, words: set[str]) -> dict[str, bytes]:
+        """The ids of new words: whole tokens at once, the others by contraction."""
+        learnt: dict[str, bytes] = {}
         waiting: list[tuple[str, bytes]] = []
         size = 0
         for word in words:
             data = word.encode()
             if data in self.ranks:
-                self.known[word] = np.int32(self.ranks[data]).tobytes()
+                learnt[word] = np.int32(self.ranks[data]).tobytes()
                 continue
             waiting.append((word, data))
             size += len(data)
             if size >= QUERY_BYTES:
-                self._contract(waiting)
+                self._contract(waiting, learnt)
                 waiting, size = [], 0
         if waiting:
-            self._contract(waiting)
+            self._contract(waiting, learnt)
+        return learnt
 
-    def _contract(self, words: list[tuple[str, bytes]]) -> None:
+    def _contract(self, words: list[tuple[str, bytes]], learnt: dict[str, bytes]) -> None:
         sizes = np.array([len(data) for _, data in words])
         token = self.single[np.frombuffer(b"".join(data for _, data in words), np.uint8)]
         last = np.cumsum(sizes) - 1
@@ -181,7 +190,7 @@ class BytePairCoder:
             word, data = word[order], token[order].astype(np.int32).tobytes()
             starts = np.flatnonzero(np.diff(word, prepend=-1))
             for own, start, end in zip(word[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), len(word)]):
-                self.known[words[own][0]] = data[4 * start : 4 * end]
+                learnt[words[own][0]] = data[4 * start : 4 * end]
             rows = found.filter(pa.array(~done)).drop_columns(["round"])
 
     def decode(self, ids: pa.Array) -> list[bytes]:
