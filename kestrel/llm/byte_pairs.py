@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import base64
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import duckdb
@@ -42,7 +42,7 @@ LOOSE_SPACE = re.compile(r"\s(?:\s|\Z)|\0")
 # In the keys of remembered ids a leading space is left out, and its absence is marked.
 BARE = "\0"
 
-REMEMBERED = 250_000
+REMEMBERED = 400_000
 QUERY_BYTES = 200_000
 ROUNDS = 24
 PORTION = 2_000_000
@@ -209,24 +209,34 @@ def _coder(content: bytes) -> BytePairCoder:
     return BytePairCoder(content)
 
 
+def _with_coder(
+    rows: DataFrame, ranks: bytes, column: str, added: dict[str, str], convert: Callable[[BytePairCoder, pa.Array], list[pa.Array]]
+) -> DataFrame:
+    """``rows`` with the columns that ``convert`` makes of ``column``."""
+    at = rows.columns.index(column)
+    shared = rows.sparkSession.sparkContext.broadcast(ranks)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = _coder(shared.value)
+        for part in portions(batches, at, PORTION):
+            made = convert(coder, part.column(at))
+            yield pa.RecordBatch.from_arrays([*part.columns, *made], names=[*part.schema.names, *added])
+
+    return rows.mapInArrow(run, rows.withColumns({name: F.lit(None).cast(kind) for name, kind in added.items()}).schema)
+
+
+def _encoded(coder: BytePairCoder, texts: pa.Array) -> pa.Array:
+    found = coder.encode([text or "" for text in texts.to_pylist()])
+    ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)))
+
+
 def encode_texts(docs: DataFrame, ranks: bytes, text_column: str = "text", ids_column: str = "ids") -> DataFrame:
     """``docs`` with the token ids of each text as one more column.
 
     ``ranks`` is the content of a rank file that holds a token for every single byte.
     """
-    at = docs.columns.index(text_column)
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _coder(shared.value)
-        for part in portions(batches, at, PORTION):
-            found = coder.encode([text or "" for text in part.column(at).to_pylist()])
-            ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)))
-            yield pa.RecordBatch.from_arrays([*part.columns, ids], names=[*part.schema.names, ids_column])
-
-    schema = docs.withColumn(ids_column, F.lit(None).cast("array<int>")).schema
-    return docs.mapInArrow(encode, schema)
+    return _with_coder(docs, ranks, text_column, {ids_column: "array<int>"}, lambda coder, texts: [_encoded(coder, texts)])
 
 
 def decode_ids(tokens: DataFrame, ranks: bytes, ids_column: str = "ids", bytes_column: str = "decoded") -> DataFrame:
@@ -234,14 +244,18 @@ def decode_ids(tokens: DataFrame, ranks: bytes, ids_column: str = "ids", bytes_c
 
     Unknown and null ids stand for nothing.
     """
-    at = tokens.columns.index(ids_column)
-    shared = tokens.sparkSession.sparkContext.broadcast(ranks)
+    return _with_coder(
+        tokens, ranks, ids_column, {bytes_column: "binary"}, lambda coder, ids: [pa.array(coder.decode(ids), pa.binary())]
+    )
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _coder(shared.value)
-        for part in portions(batches, at, PORTION):
-            data = pa.array(coder.decode(part.column(at)), pa.binary())
-            yield pa.RecordBatch.from_arrays([*part.columns, data], names=[*part.schema.names, bytes_column])
 
-    schema = tokens.withColumn(bytes_column, F.lit(None).cast("binary")).schema
-    return tokens.mapInArrow(decode, schema)
+def encode_and_decode(
+    docs: DataFrame, ranks: bytes, text_column: str = "text", ids_column: str = "ids", bytes_column: str = "decoded"
+) -> DataFrame:
+    """Both of the above in one pass, to check that no text is changed."""
+
+    def both(coder: BytePairCoder, texts: pa.Array) -> list[pa.Array]:
+        ids = _encoded(coder, texts)
+        return [ids, pa.array(coder.decode(ids), pa.binary())]
+
+    return _with_coder(docs, ranks, text_column, {ids_column: "array<int>", bytes_column: "binary"}, both)

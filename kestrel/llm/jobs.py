@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.byte_pairs import decode_ids, encode_texts
+from kestrel.llm.byte_pairs import encode_and_decode
 from kestrel.llm.decontamination import find_contamination
 from kestrel.llm.hard_negatives import mine_hard_negatives
 from kestrel.llm.lexical_search import rank_documents
@@ -44,9 +44,8 @@ def read_rank_file(folder: str | None = None, name: str = RANK_FILE) -> bytes:
 
 def byte_pair_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its number of byte-pair tokens, a digest of their ids, and one of the bytes they decode to."""
-    ranks = read_rank_file()
-    encoded = encode_texts(read_table(spark, tables_dir, "documents").select("doc_id", "text"), ranks)
-    return decode_ids(encoded.drop("text"), ranks).select(
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return encode_and_decode(docs, read_rank_file()).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),

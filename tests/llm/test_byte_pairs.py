@@ -7,7 +7,7 @@ import random
 import pytest
 import tiktoken
 
-from kestrel.llm.byte_pairs import SPLIT, BytePairCoder, decode_ids, encode_texts, read_ranks
+from kestrel.llm.byte_pairs import SPLIT, BytePairCoder, decode_ids, encode_and_decode, encode_texts, read_ranks
 from kestrel.llm.jobs import read_rank_file
 
 
@@ -23,10 +23,11 @@ def library(ranks):
 
 def test_ids_equal_the_library(spark, ranks, library):
     texts = [None, "", " ", "We'll  see\n\n x\x00", "a\x1cb \x1c c\x85 d", "mañana 漢字 \U0001f600", "We'll  see\n\n x\x00"]
-    table = spark.createDataFrame(list(enumerate(texts)), "ids_ long, text string").withColumnRenamed("ids_", "word")
+    table = spark.createDataFrame(list(enumerate(texts)), "ids_ long, text string")
     encoded = encode_texts(table, ranks)
     rows = decode_ids(encoded, ranks).collect()
     assert len(rows) == len(texts)
+    assert {row.ids_: row for row in rows} == {row.ids_: row for row in encode_and_decode(table, ranks).collect()}
     for row in rows:
         assert row.ids == library.encode_ordinary(row.text or "")
         assert bytes(row.decoded) == (row.text or "").encode()
