@@ -9,7 +9,7 @@ documents (``max_training_documents``); every document is then scored in
 parallel from its whole text.
 
 Defined results: a null or empty text has no terms and gets the score of the
-intercept; labelled rows whose document is missing, and labels that are null,
+intercept; a document whose id is repeated is learnt and scored once for each row; labelled rows whose document is missing, and labels that are null,
 are not used; when the labels do not hold both kinds every score is 0.
 """
 
@@ -28,11 +28,12 @@ from kestrel.llm.tables import free_name, slices
 
 TERM_BITS = 20
 STEM_LETTERS = 5
-WORD_LETTERS = 12
-MIN_WORD_LETTERS = 3
 MAX_TRAINING_DOCUMENTS = 20_000
 CHUNK_CHARACTERS = 1_000_000
 
+# Letters of scripts without spaces between words: Thai and Lao, Burmese, Khmer, East Asian.
+UNSPACED = ((0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x2E80, 0xABFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF))
+
 
 @dataclass
 class Terms:
@@ -60,30 +61,45 @@ def _letter_codes() -> np.ndarray:
     return codes
 
 
+def _run_hashes(letters: np.ndarray, begin: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A hash of ``sizes[i]`` letters from ``begin[i]`` on, order included."""
+    if not len(begin):
+        return np.zeros(0, np.uint64)
+    starts = np.cumsum(sizes) - sizes
+    place = np.arange(sizes.sum()) - np.repeat(starts, sizes)
+    powers = np.cumprod(np.full(sizes.max(), 0x9E3779B97F4A7C15, np.uint64))
+    mixed = np.add.reduceat(letters[np.repeat(begin, sizes) + place] * powers[place], starts)
+    mixed ^= mixed >> np.uint64(31)
+    return mixed * np.uint64(0xBF58476D1CE4E5B9)
+
+
 def hashed_terms(texts: list[str]) -> Terms:
-    """Hashed words and word stems of each text, with dampened, length-normalised counts.
+    """Hashed terms of each whole text, with dampened, length-normalised counts.
 
-    A word is told apart by its first ``WORD_LETTERS`` letters, a stem by
-    ``STEM_LETTERS``.
+    Terms are whole words, stems (the first ``STEM_LETTERS`` letters of longer words),
+    and pairs of neighbouring letters in scripts that put no spaces between words.
     """
     codes = _letter_codes()[np.frombuffer(("\n".join(texts) + "\n").encode("utf-32-le", "replace"), "<u4")]
     edges = np.flatnonzero(np.diff(codes != 0, prepend=False, append=False))
-    begin, end = edges[::2], edges[1::2]
-    long_enough = end - begin >= MIN_WORD_LETTERS
-    begin, end = begin[long_enough], end[long_enough]
-    document = np.searchsorted(np.cumsum([len(text) + 1 for text in texts]), begin, side="right")
-
-    mixed, stems = np.zeros(len(begin), np.uint64), None
-    for letter in range(WORD_LETTERS):
-        at = begin + letter
-        code = np.where(at < end, codes[np.minimum(at, len(codes) - 1)], 0)
-        mixed = (mixed + code + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
-        mixed ^= mixed >> np.uint64(31)
-        if letter + 1 == STEM_LETTERS:
-            stems = mixed
+    begin, sizes = edges[::2], edges[1::2] - edges[::2]
+    stem = begin[sizes > STEM_LETTERS]
+    unspaced = np.zeros(len(codes), bool)
+    if codes.max(initial=0) >= UNSPACED[0][0]:
+        for first, last in UNSPACED:
+            unspaced |= (codes >= first) & (codes <= last)
+    pair = np.flatnonzero(unspaced[:-1] & unspaced[1:])
+    at = np.concatenate((begin, stem, pair))
+    document = np.searchsorted(np.cumsum([len(text) + 1 for text in texts]), at, side="right")
+
+    letters = (codes + np.uint64(1)) * np.uint64(0xD1B54A32D192ED03)
+    letters ^= letters >> np.uint64(29)
+    hashes = [
+        _run_hashes(letters, begin, sizes),
+        _run_hashes(letters, stem, np.full(len(stem), STEM_LETTERS)) + np.uint64(1 << 63),
+        _run_hashes(letters, pair, np.full(len(pair), 2)) + np.uint64(1 << 62),
+    ]
     shift = np.uint64(64 - TERM_BITS)
-    terms = np.concatenate((mixed, stems * np.uint64(0xD1B54A32D192ED03))) >> shift
-    keys = np.concatenate((document, document)) << TERM_BITS | terms.astype(np.int64)
+    keys = document << TERM_BITS | (np.concatenate(hashes) >> shift).astype(np.int64)
     keys, counts = np.unique(keys, return_counts=True)
 
     row = keys >> TERM_BITS
@@ -257,8 +273,8 @@ def fit_toxicity_model(
     sizes = ids.value_lengths().to_numpy()
     terms = Terms(
         np.concatenate(([0], np.cumsum(sizes))),
-        ids.flatten().to_numpy().astype(np.int32),
-        values.flatten().to_numpy().astype(np.float32),
+        ids.flatten().to_numpy().astype(np.int32, copy=False),
+        values.flatten().to_numpy().astype(np.float32, copy=False),
     )
     return fit_factorization_machine(terms, kinds)
 
