@@ -15,6 +15,8 @@ _FRACTION = _BEFORE + r"|-?[0-9]++(?![.eE]))*+)-?[0-9]++[.eE][0-9.eE+-]*+"
 # array's second element, which proves nothing followed the first value.
 _END_MARK = "\u0001end"
 
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def is_one_json_object(body: Column) -> Column:
     """True when the text is exactly one JSON object (it may span lines).
@@ -24,14 +26,14 @@ def is_one_json_object(body: Column) -> Column:
     truncated text, stray characters (or a closing bracket) after the object
     and several values in a row.  The first non-blank character must open an
     object, which rules out bare arrays, scalars and empty text.  The strict
-    parser must accept it too, which rejects single quotes and raw control
-    characters in strings.  Never null.
+    parser must accept it too, which rejects single quotes, ``NaN`` and raw control
+    characters in strings.  A key may be repeated.  Never null.
     """
     wrapped = F.concat(F.lit("["), body, F.lit(',"\\u0001end"]'))
     two = F.coalesce(F.json_array_length(wrapped) == 2, F.lit(False))
     marker_second = F.coalesce(F.get_json_object(wrapped, "$[1]") == F.lit(_END_MARK), F.lit(False))
     opens_object = F.coalesce(body.rlike(r"^\s*\{"), F.lit(False))
-    strict = F.try_parse_json(wrapped).isNotNull()
+    strict = F.from_json(wrapped, "array<string>", STRICT).isNotNull()
     return two & marker_second & opens_object & strict
 
 

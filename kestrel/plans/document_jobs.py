@@ -8,7 +8,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.operators import accounts, documents
+from kestrel.functions.jsondocs import is_one_json_object
+from kestrel.operators import accounts, documents, mixed_json
 from kestrel.session import checkpoint_root, fresh_folder, table_path
 from kestrel.sources.documents import compact_documents, scan_documents, write_documents
 from kestrel.sources.text import write_pairs_text
@@ -206,3 +207,20 @@ def append_local_records(spark: SparkSession, tables_dir: str, records=LOCAL_REC
     write_documents(account_docs(spark, tables_dir).drop("_id"), target)
     write_documents(records_frame(spark, records, "name string, age bigint"), target)
     return scan_documents(spark, target).select("name", *ACCOUNT_DOC_COLUMNS[1:])
+
+
+def load_json_documents(documents: DataFrame, table: str, rejected: str) -> DataFrame:
+    """Load JSON documents of any structure into one table; returns each path with its types.
+
+    The schema comes from every valid document.  Texts that are not one JSON object go
+    to ``rejected``, unchanged.
+    """
+    profile = mixed_json.profile_documents(documents)
+    mixed_json.mixed_table(documents, profile.schema).write.parquet(table)
+    documents.where(~is_one_json_object(F.col("body"))).write.parquet(rejected)
+    return profile.paths
+
+
+def deduplicate_json_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first of all equal records of the accounts export, and how often each occurs."""
+    return mixed_json.distinct_records(account_json(spark, tables_dir))
