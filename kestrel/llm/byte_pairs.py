@@ -42,7 +42,7 @@ LOOSE_SPACE = re.compile(r"\s(?:\s|\Z)|\0")
 # In the keys of remembered ids a leading space is left out, and its absence is marked.
 BARE = "\0"
 
-REMEMBERED = 400_000
+REMEMBERED = 800_000
 QUERY_BYTES = 200_000
 ROUNDS = 24
 PORTION = 2_000_000
