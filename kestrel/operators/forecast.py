@@ -209,7 +209,8 @@ def _grid(grid: dict) -> list[dict]:
 
 
 def linear_candidate(params: dict) -> LinearRegression:
-    return LinearRegression(featuresCol="features", labelCol="label", **params)
+    """An elastic-net fit, iterated until it stands still whatever the number of features."""
+    return LinearRegression(featuresCol="features", labelCol="label", maxIter=2000, tol=1e-9, **params)
 
 
 def forest_candidate(params: dict, seed: int = 7) -> RandomForestRegressor:

@@ -35,6 +35,11 @@ def as_int(c: str) -> Column:
     return F.col(c).try_cast("int")
 
 
+def as_position(value: Column) -> Column:
+    """``value`` where it can be a position in a one-hot layout: a whole number from 0 to the largest INT."""
+    return F.when((value >= 0) & (value <= 2**31 - 1) & (value == F.floor(value)), value)
+
+
 def day_of_month(date_text: Column) -> Column:
     """Third number of the first n-n-n run, as DOUBLE; no calendar check."""
     return F.regexp_extract(date_text, DATE_RUN, 3).try_cast("double")
@@ -53,12 +58,12 @@ def lenient_sales_casts(raw: DataFrame) -> DataFrame:
 
 def _typed_features() -> list[Column]:
     return [
-        as_double("Store").alias("Store"),
+        as_position(as_double("Store")).alias("Store"),
         as_int("Open").alias("Open"),
-        as_double("DayOfWeek").alias("DayOfWeek"),
+        as_position(as_double("DayOfWeek")).alias("DayOfWeek"),
         F.col("StateHoliday"),
         F.col("SchoolHoliday"),
-        day_of_month(F.col("Date")).alias("DayOfMonth"),
+        as_position(day_of_month(F.col("Date"))).alias("DayOfMonth"),
     ]
 
 
@@ -82,6 +87,8 @@ def _all_present(columns) -> Column:
 def prepare_training(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
     """Typed training rows; rows with any of the seven columns null are dropped.
 
+    A store or day that is no whole number from 0 on counts as unreadable.
+
     With ``keep_raw`` the raw ``Store`` and ``Date`` texts ride along as
     ``raw_Store`` and ``raw_Date`` (used for the repeatable split).
     """
@@ -161,12 +168,12 @@ def _failed(names_and_cols) -> Column:
 def rows_dropped(raw_train: DataFrame, raw_test: DataFrame) -> DataFrame:
     """Every raw row that cleaning drops, with the typed columns that came out null."""
     feature_checks = [
-        ("Store", as_double("Store")),
+        ("Store", as_position(as_double("Store"))),
         ("Open", as_int("Open")),
-        ("DayOfWeek", as_double("DayOfWeek")),
+        ("DayOfWeek", as_position(as_double("DayOfWeek"))),
         ("StateHoliday", F.col("StateHoliday")),
         ("SchoolHoliday", F.col("SchoolHoliday")),
-        ("DayOfMonth", day_of_month(F.col("Date"))),
+        ("DayOfMonth", as_position(day_of_month(F.col("Date")))),
     ]
     train_checks = [("label", sales_label())] + feature_checks
     test_checks = [("Id", F.col("Id"))] + feature_checks

@@ -6,6 +6,7 @@ import logging
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -175,6 +176,15 @@ def _refit(inputs: SalesModelInputs, kind: str, tuning: forecast.Tuning):
     return make(tuning.best).fit(forecast.train_side(inputs.vectors).select("features", "label"))
 
 
+def tuned_pipeline(train_raw: DataFrame) -> PipelineModel:
+    """Encoding and tuned linear model of the raw rows' training side as one model."""
+    inputs = model_inputs(train_raw)
+    try:
+        return PipelineModel([*inputs.encoding.stages, _refit(inputs, "linear", _tune(inputs, "linear"))])
+    finally:
+        inputs.release()
+
+
 def sales_holdout_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     inputs = model_inputs(raw_train(spark, tables_dir))
     try:
@@ -221,19 +231,29 @@ def sales_backtest(spark: SparkSession, tables_dir: str, first_date: str = FIRST
     holiday code that first appears later adds nothing to its prediction.  Logs
     the holdout metrics.  Rows without a real yyyy-MM-dd date are left out.
     """
+    rows = dated_training_rows(raw_train(spark, tables_dir))
+    past, later = rows.where(F.col("day") < first_date), rows.where(F.col("day") >= first_date)
+    predicted = fit_sales_pipeline(past).transform(later)
+    log.info("backtest metrics %s", forecast.holdout_metrics(predicted).first().asDict())
+    return predicted.select(F.col("raw_Store").alias("Store"), F.col("raw_Date").alias("Date"), "label", "prediction")
+
+
+def dated_training_rows(train_raw: DataFrame) -> DataFrame:
+    """Prepared training rows with a real yyyy-MM-dd date, as ``day``."""
     day = F.when(F.col("raw_Date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.col("raw_Date").try_cast("date"))
-    rows = sales.prepare_training(raw_train(spark, tables_dir), keep_raw=True).where(day.isNotNull())
-    past, later = rows.where(day < F.lit(first_date).cast("date")), rows.where(day >= F.lit(first_date).cast("date"))
-    encoding = forecast.fit_features(past, unseen="keep")
-    vectors = forecast.with_split_side(past.withColumn("side", F.lit(sales.TRAIN)), encoding)
+    return sales.prepare_training(train_raw, keep_raw=True).withColumn("day", day).where("day IS NOT NULL")
+
+
+def fit_sales_pipeline(rows: DataFrame) -> PipelineModel:
+    """Encoding and tuned linear model of prepared rows as one model; values it never saw have no effect."""
+    encoding = forecast.fit_features(rows, unseen="keep")
+    vectors = forecast.with_split_side(rows.withColumn("side", F.lit(sales.TRAIN)), encoding)
     inputs = SalesModelInputs(encoding, vectors.persist(StorageLevel.MEMORY_AND_DISK))
     try:
         model = _refit(inputs, "linear", _tune(inputs, "linear"))
     finally:
         inputs.release()
-    predicted = model.transform(forecast.encode(encoding, later))
-    log.info("backtest metrics %s", forecast.holdout_metrics(predicted).first().asDict())
-    return predicted.select(F.col("raw_Store").alias("Store"), F.col("raw_Date").alias("Date"), "label", "prediction")
+    return PipelineModel([*encoding.stages, model])
 
 
 # Trading days and sales of each store, with and without promotion.

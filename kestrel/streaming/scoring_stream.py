@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from kestrel.operators import sales
-from kestrel.plans.sales_jobs import score_rows
+from kestrel.plans.sales_models import score_with
 
 SCORING_SCHEMA = (
     "Id STRING, Store STRING, DayOfWeek STRING, Date STRING, Open STRING, Promo STRING, "
@@ -16,18 +17,19 @@ SCORING_SCHEMA = (
 
 def score_stream(
     raw_rows: DataFrame,
-    encoding,
-    model,
+    model: PipelineModel,
     table_dir: str,
     checkpoint_dir: str,
     trigger_once: bool = True,
 ) -> StreamingQuery:
     """Clean, encode and score each micro-batch; append (PredId, Sales) exactly once.
 
+    ``model`` holds encoding and regressor; a restart loads the stored one again.
+
     Cleaning and scoring are per-row, so the stream needs no state; the file
     sink's metadata log makes a replayed batch invisible to readers.
     """
-    scored = score_rows(encoding, model, sales.prepare_scoring(raw_rows))
+    scored = score_with(model, sales.prepare_scoring(raw_rows))
     writer = (
         scored.writeStream.format("parquet")
         .option("path", table_dir)
