@@ -212,12 +212,13 @@ def hourly_requests_by_status(lines: DataFrame, strict_host: bool = False) -> Da
 
 def daily_requests_by_client(lines: DataFrame, strict_host: bool = False) -> DataFrame:
     """Lines per (calendar day of the server's wall clock, client)."""
+    return dated_clients(lines, strict_host).groupBy("log_date", "client").agg(F.count(F.lit(1)).alias("requests"))
+
+
+def dated_clients(lines: DataFrame, strict_host: bool = False) -> DataFrame:
+    """The calendar day of the server's wall clock and the client of every parsed line with a time."""
     timed = _timed(lines, ["client"], strict_host=strict_host).where(F.col("local_time").isNotNull())
-    return (
-        timed.select(F.to_date("local_time").alias("log_date"), "client")
-        .groupBy("log_date", "client")
-        .agg(F.count(F.lit(1)).alias("requests"))
-    )
+    return timed.select(F.to_date("local_time").alias("log_date"), "client")
 
 
 def access_log_report(lines: DataFrame, code: str = "401", strict_host: bool = False) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.accesslog import ACCESS_FIELDS, with_access_fields, with_log_times
-from kestrel.operators import errorlogs, weblogs
+from kestrel.operators import active_clients, errorlogs, weblogs
 from kestrel.session import fresh_folder, read_table
 from kestrel.sources.snapshots import latest_snapshot, new_snapshot
 from kestrel.sources.text import read_text_folder
@@ -188,13 +188,13 @@ def ingest_access_log(lines: DataFrame, out_dir: str, strict_host: bool = False)
     run writes a new snapshot (see :mod:`kestrel.sources.snapshots`) and
     readers take the latest completed one, so running the job again on the
     same input leaves the same rows, not twice as many, without deleting
-    anything; typed rows and quarantine become visible together.  There is no
-    shuffle: each task writes one file per (kind, log_date) found in its split
-    (log files are per day, so that is usually one or two), which keeps a busy
-    day spread over many writers instead of one.  Returns the snapshot name.
+    anything; typed rows and quarantine become visible together.  The rows are
+    rebalanced by day before the write: quiet days get one file, and adaptive
+    execution splits a busy day over many writers.  Returns the snapshot name.
     """
     snapshot = new_snapshot(out_dir)
-    ingest_rows(lines, strict_host).write.mode("errorifexists").partitionBy("kind", "log_date").parquet(snapshot)
+    rows = ingest_rows(lines, strict_host).hint("rebalance", "kind", "log_date")
+    rows.write.mode("errorifexists").partitionBy("kind", "log_date").parquet(snapshot)
     return snapshot.rsplit("/", 1)[1]
 
 
@@ -261,3 +261,10 @@ def error_log_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     timed = with_log_times(parsed.where("parsed")).where("local_time is not null")
     requests = timed.select(F.col("line_id").alias("request_line_id"), server, "client", "local_time", "method", "url", "status")
     return errorlogs.latest_requests(errors, requests)
+
+
+def weekly_active_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct clients per day and running week, from stored daily summaries alone."""
+    summaries = fresh_folder(spark, "client_summaries")
+    active_clients.add_lines(access_lines(spark, tables_dir), summaries)
+    return active_clients.weekly_clients(spark, summaries)
