@@ -35,9 +35,14 @@ def as_int(c: str) -> Column:
     return F.col(c).try_cast("int")
 
 
+def is_position(value: Column) -> Column:
+    """Whether ``value`` can be a position in a one-hot layout: a whole number from 0 to the largest INT."""
+    return (value >= 0) & (value <= 2**31 - 1) & (value == F.floor(value))
+
+
 def as_position(value: Column) -> Column:
-    """``value`` where it can be a position in a one-hot layout: a whole number from 0 to the largest INT."""
-    return F.when((value >= 0) & (value <= 2**31 - 1) & (value == F.floor(value)), value)
+    """``value`` where it is a position, else null; computed once however it is checked."""
+    return F.get(F.filter(F.array(value), is_position), F.lit(0))
 
 
 def day_of_month(date_text: Column) -> Column:
@@ -58,12 +63,12 @@ def lenient_sales_casts(raw: DataFrame) -> DataFrame:
 
 def _typed_features() -> list[Column]:
     return [
-        as_position(as_double("Store")).alias("Store"),
+        as_double("Store").alias("Store"),
         as_int("Open").alias("Open"),
-        as_position(as_double("DayOfWeek")).alias("DayOfWeek"),
+        as_double("DayOfWeek").alias("DayOfWeek"),
         F.col("StateHoliday"),
         F.col("SchoolHoliday"),
-        as_position(day_of_month(F.col("Date"))).alias("DayOfMonth"),
+        day_of_month(F.col("Date")).alias("DayOfMonth"),
     ]
 
 
@@ -84,6 +89,10 @@ def _all_present(columns) -> Column:
     return cond
 
 
+def _positions() -> Column:
+    return is_position(F.col("Store")) & is_position(F.col("DayOfWeek")) & is_position(F.col("DayOfMonth"))
+
+
 def prepare_training(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
     """Typed training rows; rows with any of the seven columns null are dropped.
 
@@ -94,7 +103,7 @@ def prepare_training(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
     """
     extra = [F.col("Store").alias("raw_Store"), F.col("Date").alias("raw_Date")] if keep_raw else []
     typed = _typed_once(raw, [sales_label().alias("label"), *_typed_features(), *extra])
-    return typed.where(_all_present(TRAINING_COLUMNS)).select(
+    return typed.where(_all_present(TRAINING_COLUMNS) & _positions()).select(
         *TRAINING_COLUMNS, *(["raw_Store", "raw_Date"] if keep_raw else [])
     )
 
@@ -107,7 +116,7 @@ def scoring_required_rows(raw: DataFrame) -> DataFrame:
 def prepare_scoring(raw: DataFrame) -> DataFrame:
     """Typed scoring rows keyed by Id; incomplete rows are dropped."""
     typed = _typed_once(scoring_required_rows(raw), [F.col("Id"), *_typed_features()])
-    return typed.where(_all_present(SCORING_COLUMNS)).select(*SCORING_COLUMNS)
+    return typed.where(_all_present(SCORING_COLUMNS) & _positions()).select(*SCORING_COLUMNS)
 
 
 def drop_incomplete_rows(raw: DataFrame) -> DataFrame:
