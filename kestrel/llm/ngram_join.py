@@ -4,10 +4,13 @@ Two documents link when their sets of n-grams overlap by at least ``similarity``
 cent.  Under any fixed order of all n-grams, two such sets share one among the first
 few of each set, its prefix.  Candidates come from prefixes under the order of rarity,
 where common passages sort last, with bounds on size, position and the parity of the
-n-grams in each of 256 hash classes.  Candidates that hang together form a cluster.  Within it, pairs must also share a prefix under two
-hashed orders before the sets themselves are compared, all pairs at once as a matrix
-of shared n-grams.  What leaves a task is never a list of pairs, only for each set the
-smallest one that it hangs together with.
+n-grams in each of 256 hash classes.  Sets of many n-grams are split by hash into parts
+small enough for these bounds to tell unrelated ones apart: if two sets are similar,
+at least one of their parts is at least as similar.  Candidates that hang together form
+a cluster.  Within it, pairs must also share a prefix under two hashed orders before the
+sets themselves are compared, all pairs at once as a matrix of shared n-grams.  What
+leaves a task is never a list of pairs, only for each set the smallest one that it hangs
+together with.
 
 Rarity is read from a table of counters over all documents, merged from all tasks.
 Equal sets are one node of the join, so exact copies are never paired.  N-grams that
@@ -42,6 +45,7 @@ CLUSTER_BLOCK_SETS = 1024
 CLUSTER_BLOCK_GRAMS = 1 << 21
 MATRIX_COLUMNS = 4096
 PARITY_CLASSES = 256
+PART_GRAMS = 192
 MIX = np.uint64(0x9E3779B97F4A7C15)
 ORDERS = (np.uint64(0xD1B54A32D192ED03), np.uint64(0x2545F4914F6CDD1D))
 
@@ -69,13 +73,31 @@ def _fingerprint(grams: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(grams.tobytes()) >> 1
 
 
-def _parities(grams: np.ndarray) -> np.ndarray:
-    """One bit per hash class: whether the set has an odd number of n-grams there.
+def _parities(grams: np.ndarray, part: np.ndarray, parts: int) -> np.ndarray:
+    """Per part one bit for each hash class: whether the part has an odd number of n-grams there.
 
-    Each bit in which two sets differ stands for at least one n-gram that only one has.
+    Each bit in which two parts differ stands for at least one n-gram that only one has.
     """
-    number = np.bincount((grams & np.uint64(PARITY_CLASSES - 1)).astype(np.int64), minlength=PARITY_CLASSES)
-    return np.packbits((number & 1).astype(bool)).view(np.int64)
+    classes = part * PARITY_CLASSES + (grams & np.uint64(PARITY_CLASSES - 1)).astype(np.int64)
+    number = np.bincount(classes, minlength=parts * PARITY_CLASSES)
+    return np.packbits((number & 1).astype(bool)).view(np.int64).reshape(parts, -1)
+
+
+def _part_numbers(size: int, similarity: int) -> list[int]:
+    """Into how many parts a set is split, once for each number that a similar set may have."""
+    fewest, most = (max(number // PART_GRAMS, 1).bit_length() - 1 for number in (_needed(size, similarity), size))
+    return [1 << power for power in range(fewest, most + 1)]
+
+
+def _prefixes(grams: np.ndarray, level: np.ndarray, parts: int, similarity: int) -> tuple[np.ndarray, ...]:
+    """Positions of the n-grams in the prefixes of all parts, with part, size and place; and the parts' parities."""
+    part = (grams // np.uint64(PARITY_CLASSES) & np.uint64(parts - 1)).astype(np.int64)
+    sizes = np.bincount(part, minlength=parts)
+    order = np.lexsort((grams, level, part))
+    part_of = part[order]
+    place = np.arange(len(grams)) - (np.cumsum(sizes) - sizes)[part_of]
+    first = place <= (sizes - _needed(sizes, similarity))[part_of]
+    return order[first], part_of[first], sizes[part_of[first]], place[first], _parities(grams, part, parts)
 
 
 def _counter(grams: np.ndarray) -> np.ndarray:
@@ -149,7 +171,7 @@ def _rarity(summaries: DataFrame) -> np.ndarray:
 
 
 def _postings(docs: DataFrame, levels, words: int, similarity: int) -> DataFrame:
-    """Prefix of each distinct set under the order of rarity: gram, node, size, place, parities."""
+    """Prefix of each part of each distinct set under the order of rarity: gram, node, size, place, parities."""
     columns = ["gram", "node", "size", "place", *(f"parity_{at}" for at in range(PARITY_CLASSES // 64))]
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,18 +185,16 @@ def _postings(docs: DataFrame, levels, words: int, similarity: int) -> DataFrame
                     continue
                 seen.add(node)
                 level = levels.value[_counter(grams)]
-                length = len(grams) - _needed(len(grams), similarity) + 1
-                first = np.lexsort((grams, level))[:length]
-                blocks = (np.exp2(level[first] / 8) / BLOCK_SETS).astype(np.int64) + 1
-                own = node % blocks
-                # A gram of several blocks goes to every cell that pairs its own block with another.
-                other = np.arange(blocks.sum()) - np.repeat(np.cumsum(blocks) - blocks, blocks)
-                place, own = np.repeat(np.arange(length), blocks), np.repeat(own, blocks)
-                cell = np.minimum(own, other) << 32 | np.maximum(own, other)
-                key = grams[first][place] + cell.astype(np.uint64) * MIX
-                whole = np.array([node, len(grams), *_parities(grams)])
-                node_column, size, *parities = np.repeat(whole[:, None], len(place), axis=1)
-                found.append((key.view(np.int64), node_column, size, place, *parities))
+                for parts in _part_numbers(len(grams), similarity):
+                    first, part, size, place, parities = _prefixes(grams, level, parts, similarity)
+                    blocks = (np.exp2(level[first] / 8) / BLOCK_SETS).astype(np.int64) + 1
+                    own = node % blocks
+                    # A gram of several blocks goes to every cell that pairs its own block with another.
+                    other = np.arange(blocks.sum()) - np.repeat(np.cumsum(blocks) - blocks, blocks)
+                    row, own = np.repeat(np.arange(len(first)), blocks), np.repeat(own, blocks)
+                    cell = np.minimum(own, other) << 32 | np.maximum(own, other)
+                    key = (grams[first][row] ^ np.uint64(parts - 1)) + cell.astype(np.uint64) * MIX
+                    found.append((key.view(np.int64), np.full(len(row), node), size[row], place[row], *parities[part[row]].T))
             if found:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(column)) for column in zip(*found)], names=columns

@@ -95,8 +95,9 @@ def test_similar_documents_have_the_components_of_all_pairs(docs, monkeypatch, b
     assert got == {doc: (len(sets[doc]), group[doc]) for doc in sets}
 
 
-@pytest.mark.parametrize(("words", "similarity"), [(3, 90), (5, 80)])
-def test_long_texts_with_several_replaced_words_are_linked(spark, words, similarity):
+@pytest.mark.parametrize(("words", "similarity", "part_grams"), [(3, 90, ngram_join.PART_GRAMS), (5, 80, 20)])
+def test_long_texts_with_several_replaced_words_are_linked(spark, monkeypatch, words, similarity, part_grams):
+    monkeypatch.setattr(ngram_join, "PART_GRAMS", part_grams)
     rng = random.Random(5)
     texts = []
     for _ in range(60):
