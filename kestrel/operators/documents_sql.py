@@ -65,6 +65,25 @@ SELECT *, count(*) AS occurrences FROM typed
 GROUP BY ALL
 """
 
+IMPORT_ACCOUNT_EXPORT_SQL = f"""
+WITH checked AS (SELECT body, coalesce({_VALID}, false) AS v FROM account_json),
+typed AS (SELECT DISTINCT {_typed_select()} FROM checked WHERE v),
+numbered AS (
+  SELECT * REPLACE (CASE WHEN regexp_full_match(account_number, '-?[0-9]+') THEN TRY_CAST(account_number AS BIGINT) END AS account_number,
+                    CASE WHEN regexp_full_match(age, '-?[0-9]+') THEN TRY_CAST(age AS BIGINT) END AS age)
+  FROM typed
+), stored AS (
+  SELECT * FROM numbered WHERE account_number IS NOT NULL
+  QUALIFY count(*) OVER (PARTITION BY account_number) = 1
+)
+SELECT account_number, firstname, lastname, age, gender, balance, email, employer, phone,
+       [{{'street': address, 'city': city, 'state': state, 'postcode': CAST(NULL AS VARCHAR)}}] AS address
+FROM stored
+UNION ALL
+SELECT account_number, firstname, lastname, age, gender, balance, email, employer, NULL, address
+FROM account_docs d WHERE NOT EXISTS (SELECT 1 FROM stored s WHERE s.account_number = d.account_number)
+"""
+
 ACCOUNTS_AS_STRINGS_SQL = f"""
 WITH checked AS (SELECT line_id, body, coalesce({_VALID}, false) AS v FROM account_json)
 SELECT line_id,

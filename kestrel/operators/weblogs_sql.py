@@ -160,6 +160,38 @@ SELECT client, min(t) AS started, max(t) AS ended, count(*) AS requests,
 FROM numbered GROUP BY client, visit
 """
 
+PAGE_TRANSITIONS_SQL = PARSED_ACCESS_CTE + """, used AS (
+  SELECT client, line_id, url, local_time - to_seconds(offset_seconds) AS t
+  FROM timed_access WHERE parsed AND local_time IS NOT NULL
+), marked AS (
+  SELECT *, CASE WHEN t - lag(t) OVER (PARTITION BY client ORDER BY t, line_id) <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS first
+  FROM used
+), numbered AS (
+  SELECT *, sum(first) OVER (PARTITION BY client ORDER BY t, line_id) AS visit FROM marked
+), pages AS (
+  SELECT client, visit, t, line_id, split_part(url, '?', 1) AS page FROM numbered WHERE url IS NOT NULL
+), steps AS (
+  SELECT page AS from_page, lead(page) OVER (PARTITION BY client, visit ORDER BY t, line_id) AS to_page FROM pages
+)
+SELECT from_page, to_page, count(*) AS moves, count(*) / sum(count(*)) OVER (PARTITION BY from_page) AS share
+FROM steps WHERE to_page IS NOT NULL GROUP BY 1, 2
+"""
+
+GUESSED_PASSWORDS_SQL = PARSED_ACCESS_CTE + """, used AS (
+  SELECT *, local_time - to_seconds(offset_seconds) AS t
+  FROM timed_access WHERE parsed AND local_time IS NOT NULL
+), numbered AS (
+  SELECT *, count(*) FILTER (WHERE status <> '401') OVER (
+              PARTITION BY client ORDER BY t, line_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS run
+  FROM used
+), runs AS (
+  SELECT client, run, min(t) AS first_refused, count(*) AS refusals FROM numbered WHERE status = '401' GROUP BY 1, 2
+)
+SELECT n.line_id, client, first_refused, refusals, n.t AS accepted_at, n.remote_user, n.url
+FROM runs JOIN numbered n USING (client, run)
+WHERE refusals >= 3 AND n.status LIKE '2%'
+"""
+
 _ENTRY = r"\[([^\]]+)\] (\[([^\] ]+)\] )?(\[client ([^\]]+)\] )?([\s\S]*)"
 
 ERROR_LOG_ENTRIES_SQL = f"""

@@ -5,13 +5,15 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.jsondocs import is_one_json_object
-from kestrel.operators import accounts, documents, mixed_json
+from kestrel.operators import account_import, accounts, documents, mixed_json
 from kestrel.session import checkpoint_root, fresh_folder, table_path
 from kestrel.sources.documents import compact_documents, scan_documents, write_documents
+from kestrel.sources.responses import read_search_hits
+from kestrel.sources.snapshots import latest_snapshot, new_snapshot
 from kestrel.sources.text import write_pairs_text
 from kestrel.sources.views import records_frame
 
@@ -24,6 +26,10 @@ LOG_MESSAGE_COLUMNS = (
     "send_email", "customer_settings", "input", "output", "gl2_source_input", "gl2_source_node",
     "streams",
 )
+LOG_MESSAGE_FIELDS = ", ".join(
+    f"`{name}` {({'level': 'bigint', 'line': 'bigint', 'pid': 'bigint', 'streams': 'array<string>'}).get(name, 'string')}"
+    for name in LOG_MESSAGE_COLUMNS[1:]
+)
 ACCOUNT_DOC_COLUMNS = (
     "_id", "account_number", "firstname", "lastname", "age", "gender", "balance", "email",
     "employer", "address",
@@ -152,6 +158,33 @@ def profile_account_files(spark: SparkSession, folder: str, view: str = "account
     return accounts.record_frequencies(records)
 
 
+def import_account_files(spark: SparkSession, folder: str, collection: str, quarantine: str) -> DataFrame:
+    """Import an accounts export in JSON Lines files into a collection of snapshots.
+
+    Logs the inferred schema.  Each record replaces the stored documents of its account
+    number; the new state of the collection becomes visible at once, and importing the
+    same files again changes nothing.  Lines that cannot be stored go to a new snapshot of
+    ``quarantine`` as they are, with the reason.
+    """
+    lines = spark.read.option("lineSep", "\n").text(folder).select(F.col("value").alias("body"))
+    _report_schema(lines)
+    checkpoint_root(spark)
+    numbers = account_import.records_by_number(lines).checkpoint()
+    account_import.rejected_lines(lines, numbers).write.parquet(new_snapshot(quarantine))
+    stored = latest_snapshot(spark, collection)
+    records = account_import.storable_documents(numbers)
+    if stored is not None:
+        records = account_import.replace_by_number(spark.read.parquet(stored), records)
+    snapshot = new_snapshot(collection)
+    records.write.parquet(snapshot)
+    return spark.read.schema(records.schema).parquet(snapshot)
+
+
+def load_search_responses(spark: SparkSession, folder: str, where: Column | None = None) -> DataFrame:
+    """The log messages in saved search responses that meet ``where``, each once."""
+    return read_search_hits(spark, folder, LOG_MESSAGE_FIELDS, where)
+
+
 def account_write_readback(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append every account (without its id) to a new collection; count it back."""
     target = fresh_folder(spark, "accounts_collection")

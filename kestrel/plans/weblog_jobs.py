@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.accesslog import ACCESS_FIELDS, with_access_fields, with_log_times
-from kestrel.operators import active_clients, errorlogs, weblogs
+from kestrel.operators import active_clients, errorlogs, visits, weblogs
 from kestrel.session import fresh_folder, read_table
 from kestrel.sources.snapshots import latest_snapshot, new_snapshot
 from kestrel.sources.text import read_text_folder
@@ -239,6 +239,14 @@ def client_sessions(spark: SparkSession, tables_dir: str, idle_seconds: int = 18
     )
 
 
+def page_transitions(spark: SparkSession, tables_dir: str, idle_seconds: int = 1800) -> DataFrame:
+    return visits.page_transitions(access_lines(spark, tables_dir), idle_seconds)
+
+
+def guessed_passwords(spark: SparkSession, tables_dir: str, refusals: int = 3) -> DataFrame:
+    return visits.guessed_passwords(access_lines(spark, tables_dir), refusals)
+
+
 # ---------------------------------------------------------------- error logs
 
 

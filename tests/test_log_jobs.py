@@ -19,6 +19,8 @@ CASES = [
     ("error_log_requests", S.ERROR_LOG_REQUESTS_SQL),
     ("client_sessions", S.CLIENT_SESSIONS_SQL),
     ("strict_host_rejects", S.STRICT_HOST_REJECTS_SQL),
+    ("page_transitions", S.PAGE_TRANSITIONS_SQL),
+    ("guessed_passwords", S.GUESSED_PASSWORDS_SQL),
 ]
 
 
