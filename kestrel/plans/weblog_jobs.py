@@ -223,9 +223,9 @@ def access_log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_ingested(spark, out)
 
 
-def ingest_text_logs(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+def ingest_text_logs(spark: SparkSession, folder: str, out_dir: str, strict_host: bool = False) -> DataFrame:
     """Ingest a folder of log text files (LF or CRLF) and read the typed table back."""
-    ingest_access_log(read_text_folder(spark, folder), out_dir)
+    ingest_access_log(read_text_folder(spark, folder), out_dir, strict_host)
     return read_ingested(spark, out_dir).drop("line_id")
 
 
@@ -257,7 +257,7 @@ def error_log_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return errorlogs.error_log_entries(lines)
 
 
-def error_log_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+def error_log_requests(spark: SparkSession, tables_dir: str, strict_host: bool = False) -> DataFrame:
     """Each error with the latest request of its client to the same server."""
     server = F.regexp_extract("log_file", r"(?s)^(.*)/", 1).alias("server")
     entries = errorlogs.error_log_entries(read_table(spark, tables_dir, "error_log"))
@@ -265,7 +265,7 @@ def error_log_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("line_id").alias("error_line_id"), server, "client", "logged_at", "message"
     )
     fields = ("parsed", "client", "time_text", "method", "url", "status")
-    parsed = with_access_fields(access_lines(spark, tables_dir), fields=fields, keep=["line_id", "log_file"])
+    parsed = with_access_fields(access_lines(spark, tables_dir), fields=fields, keep=["line_id", "log_file"], strict_host=strict_host)
     timed = with_log_times(parsed.where("parsed")).where("local_time is not null")
     requests = timed.select(F.col("line_id").alias("request_line_id"), server, "client", "local_time", "method", "url", "status")
     return errorlogs.latest_requests(errors, requests)

@@ -1,6 +1,7 @@
 """Streaming ingest and running breakdowns over access-log lines.
 
-The source is a folder receiving files of (line_id, log_file, line) rows.
+The source is a folder receiving files of (line_id, log_file, line) rows.  With
+``strict_host`` only dotted names and addresses are clients, as in the batch jobs.
 """
 
 from __future__ import annotations
@@ -67,6 +68,7 @@ def ingest_access_stream(
     output_dir: str,
     checkpoint_dir: str,
     trigger_once: bool = True,
+    strict_host: bool = False,
 ) -> StreamingQuery:
     """Parse each micro-batch once; append typed rows and quarantined lines.
 
@@ -78,7 +80,7 @@ def ingest_access_stream(
     to one kind.  Late lines are kept; nothing depends on event-time order.
     """
     writer = (
-        ingest_rows(lines).writeStream.format("parquet")
+        ingest_rows(lines, strict_host).writeStream.format("parquet")
         .partitionBy("kind", "log_date")
         .option("path", output_dir)
         .option("checkpointLocation", checkpoint_dir)
@@ -126,19 +128,23 @@ def read_counts(spark: SparkSession, result_dir: str) -> DataFrame:
     return spark.read.parquet(snapshot)
 
 
-def status_counts_stream(lines: DataFrame, result_dir: str, checkpoint_dir: str, trigger_once: bool = True) -> StreamingQuery:
+def status_counts_stream(
+    lines: DataFrame, result_dir: str, checkpoint_dir: str, trigger_once: bool = True, strict_host: bool = False
+) -> StreamingQuery:
     """Running requests per status (unparsed lines under "0")."""
-    return _complete_to_table(weblogs.requests_by_status(lines), result_dir, checkpoint_dir, trigger_once)
+    return _complete_to_table(weblogs.requests_by_status(lines, strict_host=strict_host), result_dir, checkpoint_dir, trigger_once)
 
 
-def hourly_status_stream(lines: DataFrame, result_dir: str, checkpoint_dir: str, trigger_once: bool = True) -> StreamingQuery:
+def hourly_status_stream(
+    lines: DataFrame, result_dir: str, checkpoint_dir: str, trigger_once: bool = True, strict_host: bool = False
+) -> StreamingQuery:
     """Running requests per (UTC event hour, status); late lines always counted.
 
     No watermark is set, so no line is ever too late; the state holds one
     row per hour and status, which grows with the time span covered, not with
     the number of lines.
     """
-    counts = weblogs.hourly_requests_by_status(lines)
+    counts = weblogs.hourly_requests_by_status(lines, strict_host=strict_host)
     return _complete_to_table(counts, result_dir, checkpoint_dir, trigger_once)
 
 

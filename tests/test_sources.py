@@ -93,3 +93,11 @@ def test_command_line_runner_writes_parquet(spark, small_dir, scratch):
     main(["weblog_jobs.requests_by_status", small_dir, "--out", out])
     rows = spark.read.parquet(out).collect()
     assert sum(r.requests for r in rows) == spark.read.parquet(os.path.join(small_dir, "access_log.parquet")).count()
+
+
+def test_csv_fields_keep_quoted_line_breaks(spark, scratch):
+    # Made-up cells for the test.
+    rows = [("1", "two\nlines"), ("2", 'a "quoted", \r\n one'), ("3", None)]
+    out = os.path.join(scratch, "csv")
+    write_csv(spark.createDataFrame(rows, "id string, note string"), out)
+    assert sorted(tuple(row) for row in read_csv_text(spark, out).collect()) == rows

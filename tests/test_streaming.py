@@ -140,3 +140,12 @@ def test_line_stream_takes_all_new_files_unless_bounded(spark, scratch):
         got = {r.status: r.requests for r in access_stream.read_counts(spark, result).collect()}
         assert got == {"200": 6, "0": 3}
     assert batches == {None: 1, 1: 3}
+
+
+def test_strict_hosts_in_running_counts(spark, scratch):
+    source, result = os.path.join(scratch, "src"), os.path.join(scratch, "out")
+    rows = [(at, "f", f'{client} - - [05/Jan/2024:16:05:49 -0800] "GET / HTTP/1.1" 200 1') for at, client in enumerate(("a", "a.b"))]
+    spark.createDataFrame(rows, access_stream.LINE_SCHEMA).write.parquet(source)
+    lines = access_stream.read_line_stream(spark, source)
+    access_stream.status_counts_stream(lines, result, os.path.join(scratch, "ckpt"), strict_host=True).awaitTermination()
+    assert {r.status: r.requests for r in access_stream.read_counts(spark, result).collect()} == {"200": 1, "0": 1}
