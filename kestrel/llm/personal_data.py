@@ -69,16 +69,44 @@ def _let(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def _blocks(items: Column) -> Column:
+    """The array cut into arrays of about the root of its length; none if it is empty."""
+    length = F.ceil(F.sqrt(F.size(items))).cast("int")
+    starts = F.when(F.size(items) > 0, F.sequence(F.lit(1), F.size(items), length)).otherwise(F.expr("cast(array() as array<int>)"))
+    return F.transform(starts, lambda first: F.slice(items, first, length))
+
+
+def _apart(spans: Column, base: Column) -> Column:
+    """The spans that overlap none of ``base``, which is in order of start."""
+    blocks = F.transform(
+        _blocks(base),
+        lambda block: F.struct(
+            block[0]["start"].alias("start"), F.array_max(F.transform(block, lambda b: b["end"])).alias("end"), block.alias("spans")
+        ),
+    )
+
+    def overlap(one: Column, other: Column) -> Column:
+        return (one["start"] < other["end"]) & (other["start"] < one["end"])
+
+    return _let(
+        blocks,
+        lambda held: F.filter(
+            spans,
+            lambda s: ~F.exists(held, lambda block: overlap(block, s) & F.exists(block["spans"], lambda b: overlap(b, s))),
+        ),
+    )
+
+
 def _spans(text: Column, kind: str, pattern: str) -> Column:
     """Every match with its position and the word before it."""
     number = KINDS.index(kind)
     empty = F.expr("cast(array() as array<struct<start:int,kind:int,end:int,value:string,before:string>>)")
 
-    def placed(matches: Column) -> Column:
-        pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), matches.alias("value"))
-        folded = F.aggregate(
-            F.slice(pairs, F.lit(1), F.size(matches)),
-            F.struct(F.lit(0).alias("at"), empty.alias("found")),
+    def placed(block: Column, at: Column) -> Column:
+        """The matches of one block, which starts at position ``at``, and where it ends."""
+        return F.aggregate(
+            block,
+            F.struct(at.alias("at"), empty.alias("found")),
             lambda done, pair: F.struct(
                 (done["at"] + F.length(pair["gap"]) + F.length(pair["value"])).alias("at"),
                 F.concat(
@@ -95,10 +123,24 @@ def _spans(text: Column, kind: str, pattern: str) -> Column:
                 ).alias("found"),
             ),
         )
-        return F.when(F.size(matches) > 0, folded["found"]).otherwise(empty)
+
+    def joined(pairs: Column) -> Column:
+        # Appending copies the array, so it is done within blocks of about the root of their number.
+        return F.aggregate(
+            _blocks(pairs),
+            F.struct(F.lit(0).alias("at"), empty.alias("found")),
+            lambda done, block: _let(
+                placed(block, done["at"]),
+                lambda part: F.struct(part["at"].alias("at"), F.concat(done["found"], part["found"]).alias("found")),
+            ),
+        )["found"]
+
+    def found(matches: Column) -> Column:
+        pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), matches.alias("value"))
+        return F.when(F.size(matches) > 0, _let(F.slice(pairs, F.lit(1), F.size(matches)), joined)).otherwise(empty)
 
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    return F.when(text.rlike(MARKS[kind]), _let(matches, placed)).otherwise(empty)
+    return F.when(text.rlike(MARKS[kind]), _let(matches, found)).otherwise(empty)
 
 
 def _strict_spans(text: Column, kind: str) -> Column:
@@ -155,13 +197,7 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
             F.array_sort(F.concat(*strict)).alias("base"),
             F.concat(*loose).alias("loose"),
         )
-        .withColumn(
-            "loose",
-            F.filter(
-                "loose",
-                lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])),
-            ),
-        )
+        .withColumn("loose", _apart(F.col("loose"), F.col("base")))
     )
     found = materialise(found, "personal-data")
     mentions = found.select(F.inline("base"), F.lit(1).alias("known")).unionByName(

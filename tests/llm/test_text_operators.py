@@ -151,6 +151,15 @@ def test_personal_data_positions_and_learnt_contexts(spark):
     assert rows[22].spans == rows[23].base_spans == ""
 
 
+def test_very_many_addresses_in_one_text(spark):
+    # Made-up addresses for the test.
+    text = "".join(f"\U0001f600 a{at}@example.org" for at in range(16000))
+    pattern = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"
+    want = ",".join(f"email:{match.start()}:{match.end()}" for match in re.finditer(pattern, text))
+    row = find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert (row.n_email, row.base_spans) == (16000, want)
+
+
 def test_packing_gives_back_every_token(docs):
     definition = open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8").read()
     tokenizer = Tokenizer.from_str(definition)
