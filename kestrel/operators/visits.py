@@ -45,9 +45,8 @@ def page_transitions(lines: DataFrame, idle_seconds: int = 1800, strict_host: bo
     placed = requests.withColumn("break", _break_before("event_time", "event_time", order, idle_seconds))
     placed = placed.withColumn("part", F.sum("break").over(order))
     within = Window.partitionBy(*SLICE, "part").orderBy("event_time", "line_id")
-    later = within.rowsBetween(1, Window.unboundedFollowing)
-    inner = placed.select(
-        F.col("page").alias("from_page"), F.first("page", ignorenulls=True).over(later).alias("to_page")
+    inner = placed.where("page is not null").select(
+        F.col("page").alias("from_page"), F.lead("page").over(within).alias("to_page")
     )
     # Of each part only its ends can belong to a move that crosses into another hour.
     at = F.when(F.col("page").isNotNull(), F.struct("event_time", "line_id"))

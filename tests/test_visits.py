@@ -47,3 +47,12 @@ def test_refusals_add_up_over_hours(spark):
     )
     got = [(r.line_id, r.client, r.refusals, r.remote_user, r.url) for r in guessed_passwords(logged).collect()]
     assert got == [(3, "a", 3, "amy", "/in")]
+
+
+def test_moves_skip_requests_without_a_page_within_linear_frames(spark):
+    logged = lines(spark, ("a", "09:00:00", "/a", 200), ("a", "09:00:02", "/b", 200), ("a", "09:00:03", "/a", 200))
+    odd = spark.createDataFrame([(9, 'a - - [01/Jan/2024:09:00:01 +0000] "-" 408 0')], logged.schema)
+    moves = page_transitions(logged.unionAll(odd))
+    assert {(r.from_page, r.to_page, r.moves) for r in moves.collect()} == {("/a", "/b", 1), ("/b", "/a", 1)}
+    # A frame that ends with the visit would be read again for each of its requests.
+    assert "unboundedfollowing" not in moves._jdf.queryExecution().optimizedPlan().toString().lower()
