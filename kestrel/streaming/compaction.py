@@ -47,15 +47,19 @@ def compact_table(spark: SparkSession, table_dir: str, max_rows: int = MAX_ROWS)
     written by many tasks and a quiet one by a single task.
     """
     rows = table_rows(spark, table_dir)
+    # One row per day, and as many shuffle partitions as files: a task's share does not grow with the table.
     sizes = rows.groupBy(F.col("kind").alias("of_kind"), F.col("log_date").alias("of_date")).agg(
         F.ceil(F.count("*") / max_rows).alias("writers")
     )
+    found = sizes.collect()
+    files = max(1, sum(day.writers for day in found))
+    sizes = spark.createDataFrame(found, sizes.schema)
     same_day = (F.col("kind") == F.col("of_kind")) & F.col("log_date").eqNullSafe(F.col("of_date"))
     writer = F.pmod(F.xxhash64("line_id", "log_file"), "writers").alias("writer")
-    dealt = rows.drop("file").join(sizes, same_day).select(*[name for name in rows.columns if name != "file"], writer)
+    dealt = rows.drop("file").join(F.broadcast(sizes), same_day).select(*[name for name in rows.columns if name != "file"], writer)
     folder = new_snapshot(f"{table_dir}-compacted/rows")
     merged = {*rows.inputFiles()} | _compacted(spark, table_dir)[1]
-    even = dealt.repartition(*KEYS, "writer").drop("writer")
+    even = dealt.repartition(files, *KEYS, "writer").drop("writer")
     even.write.option("maxRecordsPerFile", max_rows).partitionBy(*KEYS).parquet(folder)
     listed = spark.createDataFrame([(folder, file) for file in sorted(merged)], "folder string, file string")
     listed.coalesce(1).write.parquet(new_snapshot(f"{table_dir}-compacted/merged"))
