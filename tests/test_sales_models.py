@@ -76,3 +76,17 @@ def test_wide_features_converge(spark):
     model = forecast.linear_candidate({"regParam": 0.01, "elasticNetParam": 0.0, "fitIntercept": True}).fit(vectors)
     assert model.numFeatures > 4096 and model.summary.totalIterations < 2000
     assert model.summary.r2 > 0.99
+
+
+def test_linear_fits_see_one_row_per_store_and_find_the_same_model(spark, medium_dir):
+    inputs = sales_jobs.model_inputs(sales_jobs.raw_train(spark, medium_dir))
+    rows = forecast.train_side(inputs.vectors)
+    params = {"regParam": 0.1, "elasticNetParam": 0.5, "fitIntercept": True}
+    whole = forecast.linear_candidate(params).fit(rows)
+    with inputs.condensed(rows) as few:
+        model = forecast.weighted_candidate(params).fit(few)
+        assert few.count() < 200 < rows.count()
+        assert abs(forecast.rmse(whole.transform(few)) / forecast.rmse(whole.transform(rows)) - 1) < 1e-9
+    inputs.release()
+    assert max(abs(whole.coefficients.toArray() - model.coefficients.toArray())) < 0.01
+    assert abs(whole.intercept - model.intercept) < 0.01
