@@ -62,3 +62,17 @@ def test_weeks_come_from_daily_summaries(spark, scratch):
     assert found.keys() == exact.keys()
     for day, numbers in exact.items():
         assert all(abs(got - want) <= 0.05 * want for got, want in zip(found[day], numbers)), (day, found[day])
+
+
+def test_compaction_spreads_files_over_tasks_whatever_the_shuffle_setting(spark, scratch):
+    ingest(spark, log_lines(spark, range(3), range(90)), scratch, "first")
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "1")
+    try:
+        compaction.compact_table(spark, f"{scratch}/table", max_rows=20)
+    finally:
+        spark.conf.set(setting, before)
+    files = compaction.table_rows(spark, f"{scratch}/table").select("file").distinct().collect()
+    # File names start with the number of the task that wrote them.
+    assert len({row.file.rsplit("/", 1)[1][:10] for row in files}) > 3
