@@ -7,6 +7,7 @@ import datetime
 from pyspark.sql import functions as F
 
 from kestrel.operators import forecast, sales
+from kestrel.operators.store_effects import fit_store_models
 from kestrel.plans import sales_jobs, sales_models
 
 
@@ -90,3 +91,27 @@ def test_linear_fits_see_one_row_per_store_and_find_the_same_model(spark, medium
     inputs.release()
     assert max(abs(whole.coefficients.toArray() - model.coefficients.toArray())) < 0.01
     assert abs(whole.intercept - model.intercept) < 0.01
+
+
+def test_models_with_a_coefficient_per_store_are_fitted_together(spark, medium_dir):
+    """As good as Spark's own fits, each of which needs its own steps over all features."""
+    inputs = sales_jobs.model_inputs(sales_jobs.raw_train(spark, medium_dir))
+    store_slots, others = forecast.feature_slots(inputs.encoding)
+    settings = [{"regParam": 0.1, "elasticNetParam": share, "fitIntercept": fit} for share in (0.0, 0.5) for fit in (True, False)]
+    with inputs.condensed(forecast.train_side(inputs.vectors)) as few:
+        models = fit_store_models(few, store_slots, len(others), settings)
+        for params, model in zip(settings, models):
+            whole = forecast.weighted_candidate(params).fit(few)
+            assert abs(forecast.rmse(model.transform(few)) / forecast.rmse(whole.transform(few)) - 1) < 1e-5
+            if params["elasticNetParam"] == 0:
+                assert max(abs(whole.coefficients.toArray() - model.coefficients.toArray())) < 0.001
+    inputs.release()
+
+
+def test_wide_models_are_fitted_together_only(spark, monkeypatch):
+    monkeypatch.setattr(sales_jobs, "MAX_ONE_PASS_FEATURES", 10)
+    monkeypatch.setattr(forecast, "weighted_candidate", None)
+    rows = raw_rows(spark, 1, stores=12, days=40)
+    prepared = sales.prepare_training(rows, keep_raw=True)
+    scored = sales_jobs.fit_sales_pipeline(prepared).transform(prepared)
+    assert forecast.holdout_metrics(scored).first().r2 > 0.99
