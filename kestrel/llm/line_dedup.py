@@ -200,6 +200,8 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
             names=["kept", "lines", "dropped"],
         )
 
+    # Spark repeats a deterministic function for a later filter on its result, with a second Python process per task.
+    without = without.asNondeterministic()
     columns = docs.columns
     names = [free_name(docs, name) for name in ("kept_text", "n_lines", "n_dropped")]
     joined = docs.alias("d").join(losing.alias("l"), F.col(f"d.`{id_column}`") == F.col("l.losing_id"), "left")

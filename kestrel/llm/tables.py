@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame
 
 from kestrel.session import fresh_folder
 
+# Each task holds one row group in memory while it writes or reads long texts.
+ROW_GROUP_BYTES = 16 << 20
+
 
 def materialise(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` as Parquet to the shared job folder and read it back.
@@ -19,7 +22,7 @@ def materialise(df: DataFrame, purpose: str) -> DataFrame:
     no more than the step it was running.
     """
     folder = fresh_folder(df.sparkSession, purpose)
-    df.write.parquet(folder)
+    df.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

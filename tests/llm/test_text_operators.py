@@ -224,3 +224,10 @@ def test_empty_tables(spark, scratch):
     assert find_contamination(empty, items).count() == find_personal_data(empty).count() == assign_shards(empty).count() == 0
     assert write_shards(empty, os.path.join(scratch, "shards")).count() == 0
     assert fit_toxicity_model(empty, spark.createDataFrame([], "doc_id long, toxic int")) is None
+
+
+def test_lines_are_dropped_once_however_the_result_is_filtered(spark):
+    docs = spark.createDataFrame([(1, "a line of some length"), (2, "a line of some length\nother")], "doc_id long, text string")
+    left = drop_repeated_lines(docs).where("n_dropped = 0 or trim(kept_text) != ''")
+    assert left._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert {(row.doc_id, row.kept_text) for row in left.collect()} == {(1, "a line of some length"), (2, "other")}
