@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,10 +81,14 @@ def sales_model_refresh(
 ) -> DataFrame:
     """A first run stores a model, a later one refreshes it and scores the scoring rows with the better one."""
     root = fresh_folder(spark, "sales_model")
-    rows = dated_training_rows(raw_train(spark, tables_dir))
-    first = train_until(rows, stored_until)
-    store_model(first[0], root, *first[1:])
-    results = refresh_model(rows, root, new_until)
+    # Both fits and every count and score read the rows as typed once, on all cores.
+    rows = dated_training_rows(raw_train(spark, tables_dir).repartition("Store", "Date")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        first = train_until(rows, stored_until)
+        store_model(first[0], root, *first[1:])
+        results = refresh_model(rows, root, new_until)
+    finally:
+        rows.unpersist()
     scored = score_with(current_model(spark, root)[0], sales.prepare_scoring(raw_test(spark, tables_dir)))
     scored.write.parquet(new_snapshot(f"{root}/scores"))
     return results
