@@ -7,7 +7,7 @@ import datetime
 from pyspark.sql import functions as F
 
 from kestrel.operators import forecast, sales
-from kestrel.operators.store_effects import fit_store_models
+from kestrel.operators.store_effects import fit_store_models, store_model_errors
 from kestrel.plans import sales_jobs, sales_models
 
 
@@ -108,6 +108,20 @@ def test_models_with_a_coefficient_per_store_are_fitted_together(spark, medium_d
     inputs.release()
 
 
+def test_errors_of_all_settings_are_those_of_their_models(spark, medium_dir):
+    """Also on stores that the fitted rows lack, and without building a model per setting."""
+    inputs = sales_jobs.model_inputs(sales_jobs.raw_train(spark, medium_dir))
+    store_slots, others = forecast.feature_slots(inputs.encoding)
+    settings = [{"regParam": 0.1, "elasticNetParam": share, "fitIntercept": fit} for share, fit in ((0.0, True), (0.5, False))]
+    rows = forecast.train_side(inputs.vectors)
+    with inputs.condensed(rows.where("Store < 7")) as few, inputs.condensed(rows) as every:
+        errors = store_model_errors(few, every, store_slots, len(others), settings)
+        models = fit_store_models(few, store_slots, len(others), settings)
+        for error, model in zip(errors, models):
+            assert abs(error / forecast.rmse(model.transform(every)) - 1) < 1e-6
+    inputs.release()
+
+
 def test_wide_models_are_fitted_together_only(spark, monkeypatch):
     monkeypatch.setattr(sales_jobs, "MAX_ONE_PASS_FEATURES", 10)
     monkeypatch.setattr(forecast, "weighted_candidate", None)
