@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import forecast, sales
-from kestrel.plans.sales_jobs import FIRST_HOLDOUT_DATE, dated_training_rows, fit_sales_pipeline, raw_test, raw_train
+from kestrel.plans.sales_jobs import FIRST_HOLDOUT_DATE, dated_training_rows, dealt, fit_sales_pipeline, raw_test, raw_train
 from kestrel.session import fresh_folder
 from kestrel.sources.snapshots import latest_snapshot, new_snapshot
 
@@ -82,7 +82,7 @@ def sales_model_refresh(
     """A first run stores a model, a later one refreshes it and scores the scoring rows with the better one."""
     root = fresh_folder(spark, "sales_model")
     # Both fits and every count and score read the rows as typed once, on all cores.
-    rows = dated_training_rows(raw_train(spark, tables_dir).repartition("Store", "Date")).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = dated_training_rows(dealt(raw_train(spark, tables_dir))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         first = train_until(rows, stored_until)
         store_model(first[0], root, *first[1:])

@@ -7,7 +7,8 @@ import datetime
 from pyspark.sql import functions as F
 
 from kestrel.operators import forecast, sales
-from kestrel.operators.store_effects import fit_store_models, store_model_errors
+from kestrel.operators.condensing import condensed_parts
+from kestrel.operators.store_effects import fit_store_models, merged, store_model_errors
 from kestrel.plans import sales_jobs, sales_models
 
 
@@ -122,6 +123,36 @@ def test_errors_of_all_settings_are_those_of_their_models(spark, medium_dir):
     inputs.release()
 
 
+def test_both_sides_are_summed_in_the_same_passes(spark, medium_dir):
+    """Errors and models from the sums are those from the condensed rows of either side."""
+    inputs = sales_jobs.model_inputs(sales_jobs.raw_train(spark, medium_dir))
+    store_slots, others = forecast.feature_slots(inputs.encoding)
+    width, settings = (store_slots, len(others)), [{"regParam": 0.1, "elasticNetParam": 0.5, "fitIntercept": True}]
+    rows, side = forecast.train_side(inputs.vectors), F.col(forecast.INNER_FRACTION) < 0.75
+    with condensed_parts(rows, [side, ~side], store_slots, others, forecast.ASSEMBLY_ORDER[1:], as_sums=True) as sums:
+        assert [one.products[-2, -2] for one in sums] == [rows.where(side).count(), rows.where(~side).count()]
+        errors = store_model_errors(*sums, *width, settings)
+        model = fit_store_models(merged(*sums), *width, settings)[0]
+    with inputs.condensed(rows.where(side)) as fitting, inputs.condensed(rows.where(~side)) as validation:
+        assert abs(errors[0] / store_model_errors(fitting, validation, *width, settings)[0] - 1) < 1e-6
+        other = fit_store_models(fitting.unionAll(validation), *width, settings)[0]
+    inputs.release()
+    assert max(abs(model.coefficients.toArray() - other.coefficients.toArray())) < 0.01
+
+
+def test_few_tasks_share_the_rows_of_a_store(spark):
+    rows = raw_rows(spark, 1, stores=2, days=400).repartition(100)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        tasks = sales_jobs.dealt(rows).groupBy("Store").agg(F.count_distinct(F.spark_partition_id()).alias("tasks"))
+        assert all(1 < row.tasks <= sales_jobs.STORE_SHARES for row in tasks.collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_wide_models_are_fitted_together_only(spark, monkeypatch):
     monkeypatch.setattr(sales_jobs, "MAX_ONE_PASS_FEATURES", 10)
     monkeypatch.setattr(forecast, "weighted_candidate", None)
