@@ -6,7 +6,7 @@ import datetime
 
 from pyspark.sql import functions as F
 
-from kestrel.operators import forecast, sales
+from kestrel.operators import forecast, sales, store_effects
 from kestrel.operators.condensing import condensed_parts
 from kestrel.operators.store_effects import fit_store_models, merged, store_model_errors
 from kestrel.plans import sales_jobs, sales_models
@@ -140,6 +140,20 @@ def test_both_sides_are_summed_in_the_same_passes(spark, medium_dir):
     assert max(abs(model.coefficients.toArray() - other.coefficients.toArray())) < 0.01
 
 
+def test_search_ends_soon_where_every_store_has_a_coefficient(spark, medium_dir, monkeypatch):
+    """Then features add up to others, and only the penalties tell equal predictions apart."""
+    inputs = sales_jobs.model_inputs(sales_jobs.raw_train(spark, medium_dir), unseen="keep")
+    store_slots, others = forecast.feature_slots(inputs.encoding)
+    settings = [{"regParam": 0.01, "elasticNetParam": share, "fitIntercept": True} for share in (0.25, 1.0)]
+    with inputs.condensed(forecast.train_side(inputs.vectors)) as few:
+        errors = []
+        for steps in (25, 200):
+            monkeypatch.setattr(store_effects, "MAX_STEPS", steps)
+            errors.append(store_model_errors(few, few, store_slots, len(others), settings))
+    inputs.release()
+    assert errors[0] == errors[1]
+
+
 def test_few_tasks_share_the_rows_of_a_store(spark):
     rows = raw_rows(spark, 1, stores=2, days=400).repartition(100)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
