@@ -160,7 +160,7 @@ def test_few_tasks_share_the_rows_of_a_store(spark):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "200")
     try:
-        tasks = sales_jobs.dealt(rows).groupBy("Store").agg(F.count_distinct(F.spark_partition_id()).alias("tasks"))
+        tasks = sales_jobs.dealt(rows).withColumn("task", F.spark_partition_id()).groupBy("Store").agg(F.count_distinct("task").alias("tasks"))
         assert all(1 < row.tasks <= sales_jobs.STORE_SHARES for row in tasks.collect())
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
